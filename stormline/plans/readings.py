@@ -110,8 +110,9 @@ def station_completeness(checked: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("hours_present"),
         F.coalesce(F.max("gap"), F.lit(0)).cast("bigint").alias("longest_gap_hours"))
     values = (valid_hourly_readings(checked)
+              .select("station_id", "measure", "value").distinct()
               .groupBy("station_id", "measure")
-              .agg(F.count_distinct("value").alias("distinct_values")))
+              .agg(F.count(F.lit(1)).alias("distinct_values")))
     expected = (hours_between("first_ts", "last_ts") + 1).alias("hours_expected")
     return (spans.join(values, ["station_id", "measure"])
             .select("station_id", "measure", "first_ts", "last_ts", expected,
@@ -137,17 +138,28 @@ def series_gaps(checked: DataFrame) -> DataFrame:
 
 
 def ingest_audit(checked: DataFrame) -> DataFrame:
-    """Rows, copies, invalid and late readings per (measure, batch)."""
-    invalid_id = F.when(F.col("reason").isNotNull(), F.col("reading_id"))
-    late = F.col("received_at") > F.timestamp_add("HOUR", F.lit(1), F.col("observed_at"))
-    late_id = F.when(F.col("observed_at").isNotNull() & late, F.col("reading_id"))
-    out = checked.groupBy("measure", "batch").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("reading_id").alias("distinct_readings"),
-        F.count_distinct(invalid_id).alias("invalid"),
-        F.count_distinct(late_id).alias("late"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"))
+    """Rows, copies, invalid and late readings per (measure, batch).
+
+    Two grouped passes instead of several distinct counts: first one row per
+    (measure, batch, reading_id) with its copy count and flags, keyed by the
+    reading so a busy batch is spread, then per-batch sums of those rows after
+    map-side partial aggregation.
+    """
+    late = (F.col("observed_at").isNotNull()
+            & (F.col("received_at") > F.timestamp_add("HOUR", F.lit(1), F.col("observed_at"))))
+    per_reading = checked.groupBy("measure", "batch", "reading_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(F.col("reason").isNotNull().cast("int")).alias("_invalid"),
+        F.max(late.cast("int")).alias("_late"),
+        F.min("received_at").alias("_first"),
+        F.max("received_at").alias("_last"))
+    out = per_reading.groupBy("measure", "batch").agg(
+        F.sum("_rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("distinct_readings"),
+        F.sum("_invalid").cast("bigint").alias("invalid"),
+        F.sum("_late").cast("bigint").alias("late"),
+        F.min("_first").alias("first_received"),
+        F.max("_last").alias("last_received"))
     return out.select("measure", "batch", "n_rows", "distinct_readings",
                       (F.col("n_rows") - F.col("distinct_readings")).alias("copies"),
                       "invalid", "late", "first_received", "last_received")
@@ -163,20 +175,23 @@ def positional_index(rows: DataFrame, keys: list[str], order: list[str],
     bucket only, so a key holding a large share of the rows is still spread over
     many tasks.
     """
-    counts = rows.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    inner = Window.partitionBy(*keys, bucket).orderBy(*order)
+    local = rows.withColumn("_rn", F.row_number().over(inner))
+    counts = local.groupBy(*keys, bucket).agg(F.max("_rn").alias("_n"))
     w = (Window.partitionBy(*keys).orderBy(bucket)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     offsets = counts.select(*keys, bucket, (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
-    inner = Window.partitionBy(*keys, bucket).orderBy(*order)
-    numbered = rows.join(offsets, [*keys, bucket])
-    return numbered.select(*rows.columns,
-                           (F.col("_offset") + F.row_number().over(inner) - 1).alias(name))
+    numbered = local.join(offsets, [*keys, bucket])
+    return numbered.select(*rows.columns, (F.col("_offset") + F.col("_rn") - 1).alias(name))
 
 
 def station_positional_pairs(checked: DataFrame) -> DataFrame:
     """Pair each station's i-th valid temperature and i-th valid humidity reading."""
+    # Copies share every column: deduplicate inside the (station, measure, hour)
+    # hashing that the numbering needs anyway.
     valid = (valid_hourly_readings(checked)
-             .dropDuplicates(["measure", "reading_id"]))
+             .repartition("station_id", "measure", "ts")
+             .dropDuplicates(["station_id", "measure", "ts", "reading_id"]))
     numbered = positional_index(valid, ["station_id", "measure"], ["observed_at", "reading_id"],
                                 "ts")
     temp = numbered.filter(F.col("measure") == "temp").select(
