@@ -8,8 +8,9 @@ observations in the first 80% of the window.  Daily (4 harmonics) and weekly
 (3 harmonics) seasonality are used when the window spans two of their periods;
 their phase is taken from absolute time, so forecasts repeat them.  The
 estimate is the posterior mode under a Laplace(0.05) prior on ``delta`` and
-Normal(0, 10^2) on the seasonal coefficients, found by coordinate descent on
-the Gram matrix with the noise variance re-estimated between sweeps.
+Normal(0, 10^2) on the seasonal coefficients, solved on the Gram matrix (ADMM,
+then an exact active-set step) with the noise variance re-estimated between
+solves.
 """
 
 from __future__ import annotations
@@ -53,34 +54,68 @@ def changepoint_positions(t: np.ndarray) -> np.ndarray:
     return t[idx]
 
 
+def _l1_quadratic(A: np.ndarray, b: np.ndarray, lam: np.ndarray, iters: int = 200) -> np.ndarray:
+    """Minimise 0.5 x'Ax - b'x + sum lam_j |x_j| for positive definite A.
+
+    ADMM with one cached inverse brings x near the optimum; an active-set step
+    then solves the optimality conditions exactly on the non-zero coordinates.
+    """
+    k = len(b)
+    l1 = lam > 0
+    rho = max(float(np.mean(np.diag(A))), 1e-9)
+    M = np.linalg.inv(A + rho * np.eye(k))
+    z = np.zeros(k)
+    u = np.zeros(k)
+    thr = lam / rho
+    for _ in range(iters):
+        x = M @ (b + rho * (z - u))
+        v = x + u
+        z_new = np.where(l1, np.sign(v) * np.maximum(np.abs(v) - thr, 0.0), v)
+        u += x - z_new
+        done = np.max(np.abs(z_new - z)) < 1e-11 and np.max(np.abs(x - z_new)) < 1e-11
+        z = z_new
+        if done:
+            break
+    x = z
+    for _ in range(4 * k + 10):
+        active = ~l1 | (x != 0)
+        sign = np.where(l1, np.sign(x), 0.0)
+        idx = np.flatnonzero(active)
+        sol = np.zeros(k)
+        if len(idx):
+            sol[idx] = np.linalg.solve(A[np.ix_(idx, idx)], b[idx] - lam[idx] * sign[idx])
+        flipped = l1 & active & (np.sign(sol) != sign)
+        if np.any(flipped):
+            x = np.where(flipped, 0.0, sol)
+            continue
+        grad = b - A @ sol
+        violate = l1 & ~active & (np.abs(grad) > lam * (1 + 1e-9) + 1e-15)
+        if not np.any(violate):
+            return sol
+        j = np.flatnonzero(violate)[np.argmax(np.abs(grad[violate]) - lam[violate])]
+        x = sol.copy()
+        x[j] = np.sign(grad[j]) * 1e-300
+    return x
+
+
 def _map_fit(X: np.ndarray, y: np.ndarray, l2: np.ndarray, l1: np.ndarray,
-             sweeps: int = 300, outer: int = 4) -> tuple[np.ndarray, float]:
+             outer: int = 6) -> tuple[np.ndarray, float]:
+    """Posterior mode for fixed noise variance, re-estimating the variance between solves."""
     G = X.T @ X
     b = X.T @ y
-    k = X.shape[1]
-    beta = np.linalg.solve(G + np.diag(l2 + l1 * 1e-3 + 1e-9), b)
-    resid = y - X @ beta
     floor = 1e-8
+    beta = np.linalg.solve(G + np.diag(l2 + 1e-9), b)
+    resid = y - X @ beta
     s2 = max(float(resid @ resid) / len(y), floor)
     for _ in range(outer):
-        for _ in range(sweeps):
-            max_change = 0.0
-            for j in range(k):
-                gjj = G[j, j]
-                if gjj <= 0:
-                    continue
-                r = b[j] - G[j] @ beta + gjj * beta[j]
-                if l1[j] > 0:
-                    thr = s2 * l1[j]
-                    new = np.sign(r) * max(abs(r) - thr, 0.0) / gjj
-                else:
-                    new = r / (gjj + s2 * l2[j])
-                max_change = max(max_change, abs(new - beta[j]))
-                beta[j] = new
-            if max_change < 1e-10:
-                break
+        A = G + s2 * np.diag(l2)
+        beta = _l1_quadratic(A, b, s2 * l1)
         resid = y - X @ beta
-        s2 = max(float(resid @ resid) / len(y), floor)
+        new = max(float(resid @ resid) / len(y), floor)
+        if abs(new - s2) <= 1e-10 * s2:
+            s2 = new
+            break
+        s2 = new
     return beta, s2
 
 

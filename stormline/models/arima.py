@@ -77,6 +77,10 @@ def differencing_order(x: np.ndarray, max_d: int = MAX_D) -> int:
             break
         res = adf_statistic(x)
         if res is None:
+            # The regression is degenerate; a series that one difference makes
+            # constant (a straight line) still needs that difference.
+            if len(x) > 1 and is_constant(np.diff(x)):
+                d += 1
             break
         stat, nobs = res
         if stat < adf_critical_value(nobs):
@@ -89,25 +93,38 @@ def differencing_order(x: np.ndarray, max_d: int = MAX_D) -> int:
 def _ma_impulse(theta: np.ndarray, n: int, tol: float = 1e-13) -> np.ndarray:
     """Weights of 1 / (1 + theta_1 B + ... + theta_q B^q), up to n of them.
 
-    For an invertible model the weights decay geometrically; they are cut once
-    the last q of them are all below ``tol``, which changes results by less
-    than rounding.
+    The weights follow h_k = -sum_j theta_j h_{k-j}; they are generated in
+    blocks by powers of the recursion's companion matrix.  For an invertible
+    model they decay geometrically and are cut once a whole block is below
+    ``tol``, which changes results by less than rounding.
     """
     if n == 0:
         return np.zeros(0)
     q = len(theta)
-    th = [float(t) for t in theta]
-    hl = [1.0]
-    small = 0
-    for k in range(1, n):
-        s = 0.0
-        for j in range(1, min(k, q) + 1):
-            s -= th[j - 1] * hl[k - j]
-        hl.append(s)
-        small = small + 1 if abs(s) < tol else 0
-        if small >= max(q, 1) or abs(s) > 1e150:
+    if q == 0:
+        return np.ones(1)
+    C = np.zeros((q, q))
+    C[0, :] = -np.asarray(theta, dtype=float)
+    if q > 1:
+        C[1:, :-1] = np.eye(q - 1)
+    block = 64
+    powers = [np.eye(q)]
+    for _ in range(block - 1):
+        powers.append(C @ powers[-1])
+    P = np.stack(powers)
+    step = C @ powers[-1]
+    state = np.zeros(q)
+    state[0] = 1.0
+    out = []
+    total = 0
+    while total < n:
+        vals = P[:, 0, :] @ state
+        out.append(vals)
+        total += block
+        if np.max(np.abs(vals)) < tol or np.max(np.abs(vals)) > 1e150:
             break
-    return np.asarray(hl)
+        state = step @ state
+    return np.concatenate(out)[:n]
 
 
 def _ma_filter_many(U: np.ndarray, h: np.ndarray) -> np.ndarray:
@@ -136,13 +153,23 @@ def _lag_matrix(w: np.ndarray, start: int, lags: int) -> np.ndarray:
     return np.column_stack([w[start - i:n - i] for i in range(1, lags + 1)])
 
 
-def _roots_ok(coefs: np.ndarray, sign: float) -> bool:
-    """True when 1 + sign*sum(c_i z^i) has all roots outside the unit circle."""
-    if len(coefs) == 0 or not np.any(coefs):
-        return True
-    poly = np.concatenate([[1.0], sign * np.asarray(coefs)])
-    roots = np.roots(poly[::-1])
-    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+def _roots_ok(coefs: np.ndarray, sign: float, margin: float = 1e-6) -> bool:
+    """True when 1 + sign*sum(c_i z^i) has all roots outside the unit circle.
+
+    Schur-Cohn step-down: the polynomial is stable exactly when every
+    reflection coefficient of the recursion has magnitude below one.
+    """
+    a = [sign * float(c) for c in coefs]
+    while a and a[-1] == 0.0:
+        a.pop()
+    while a:
+        k = a[-1]
+        if abs(k) >= 1.0 - margin:
+            return False
+        m = len(a)
+        scale = 1.0 - k * k
+        a = [(a[i] - k * a[m - 2 - i]) / scale for i in range(m - 1)]
+    return True
 
 
 @dataclass
@@ -249,7 +276,7 @@ def fit_css(w: np.ndarray, p: int, q: int, const: bool, aic_start: int,
                 improved = True
                 break
             lam *= 10.0
-        if not improved or rel < 1e-9:
+        if not improved or rel < 1e-8:
             break
     if not np.isfinite(sse):
         return None
