@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from stormline.functions.expressions import keyed_uniform
 from stormline.operators.metrics import binary_auc
 from stormline.plans import classify as cl
-from stormline.session import job_dir
+from stormline.session import ensure_checkpoint_dir, job_dir
 from stormline.sources.tables import write_table
 
 SEED = cl.SEED
@@ -165,6 +165,7 @@ def tune(spark: SparkSession, preset: str, split: Split, parallelism: int = 8) -
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; expected one of {sorted(PRESETS)}")
     cands = grid(preset)
+    ensure_checkpoint_dir(spark)
 
     def evaluate(i: int) -> tuple[int, dict, float | None]:
         model = estimator(preset, cands[i]).fit(split.fit)

@@ -41,16 +41,22 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     read each other's outputs, and by a layout version, so a changed table layout
     never reads an old one.
     """
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
+    where = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    key = hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:12]
+    name = where.rstrip("/").rsplit("/", 1)[-1] or "tables"
     return f"{shared_dir(spark)}/stormline-v1/{name}-{key}/{job}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.setCheckpointDir`` at the shared folder if unset."""
+    """Give ``SparkContext`` a checkpoint folder when it has none.
+
+    Iterative MLlib estimators checkpoint through it to cut long lineages.  The
+    session's ``spark.checkpoint.dir`` is used when set, else the shared folder.
+    """
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+        base = spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark)
+        sc.setCheckpointDir(f"{base.rstrip('/')}/rdd-checkpoints")
     return sc.getCheckpointDir()
 
 
