@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stormline.functions.expressions import cast_outcome, text_to_int
 from stormline.operators import sampling
 from stormline.operators.metrics import binary_auc
+from stormline.operators.tables import drop_missing
 from stormline.sources.tables import read_table
 
 KEY = "sample_id"
@@ -42,7 +43,7 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     """
     distinct = samples.dropDuplicates([KEY])
     cast = distinct.withColumn(TEXT_FEATURE, text_to_int(TEXT_FEATURE))
-    kept = cast.dropna("any", subset=[*FEATURES, LABEL]).filter(F.col(LABEL).isin(*CLASSES))
+    kept = drop_missing(cast, [*FEATURES, LABEL]).filter(F.col(LABEL).isin(*CLASSES))
     return kept.select(KEY, *FEATURES, LABEL)
 
 

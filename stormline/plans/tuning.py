@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.functions.expressions import keyed_uniform
-from stormline.operators.metrics import binary_auc
+from stormline.operators.metrics import accuracy_pct, binary_auc
+from stormline.operators.tables import round_labels
 from stormline.plans import classify as cl
 from stormline.session import ensure_checkpoint_dir, job_dir
 from stormline.sources.tables import write_table
@@ -180,9 +181,8 @@ def tune(spark: SparkSession, preset: str, split: Split, parallelism: int = 8) -
 
 
 def evaluation_row(t: Tuned) -> dict:
-    m = t.scored_test.agg(
-        F.round(F.lit(100.0) * F.avg((F.col("prediction") == F.col("label")).cast("double")), 3)
-        .alias("accuracy_pct")).first()
+    labels = round_labels(t.scored_test, ["prediction", "label"])
+    m = accuracy_pct(labels, "prediction", "label").first()
     return {"preset": t.preset, "best_params": json.dumps(t.best_params),
             "validation_auc": t.validation_auc, "accuracy_pct": m["accuracy_pct"],
             "auc": _auc(t.scored_test), "n_train": t.n_train, "n_test": t.n_test}

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormline.functions.expressions import present, strip_ws
+from stormline.operators.tables import align_by_position
 from stormline.session import job_dir
 from stormline.sources.tables import read_table, scan_table, table_path, with_file_order, write_csv, write_table
 
@@ -94,7 +95,7 @@ def wide_alignment_check(humidity: DataFrame, temperature: DataFrame) -> DataFra
     """Line positions where the two exports' datetimes differ, or only one has a line."""
     h = humidity.select("row_idx", F.col(TIME_COLUMN).alias("humidity_datetime"))
     t = temperature.select("row_idx", F.col(TIME_COLUMN).alias("temperature_datetime"))
-    j = h.join(t, "row_idx", "full")
+    j = align_by_position(h, t, "row_idx")
     differ = (F.col("humidity_datetime").isNull() | F.col("temperature_datetime").isNull()
               | (strip_ws("humidity_datetime") != strip_ws("temperature_datetime")))
     return j.filter(differ).select("row_idx", "humidity_datetime", "temperature_datetime")

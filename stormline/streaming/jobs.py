@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,9 +53,10 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, columns: list[
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     try:
         spark.read.parquet(posixpath.join(path, "*"))
-        return reader.parquet(path).select(*columns)
-    except Exception:
+    except AnalysisException:
+        # A single file: watch its folder for files of that name.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir).select(*columns)
+    return reader.parquet(path).select(*columns)
 
 
 def stream_folder(spark: SparkSession, folder: str, like: DataFrame,
@@ -74,7 +76,7 @@ def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batch contributions under ``path``; empty when the stream has seen nothing."""
     try:
         return spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(path)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} long")
 
 
