@@ -189,7 +189,7 @@ class Fit:
 
 
 def _residuals(w: np.ndarray, p: int, q: int, const: bool, params: np.ndarray):
-    """CSS residuals e[p:] and their Jacobian with respect to ``params``."""
+    """CSS residuals e[p:], with the MA weights and lag matrix used to get them."""
     n = len(w)
     c = params[0] if const else 0.0
     off = 1 if const else 0
@@ -198,17 +198,21 @@ def _residuals(w: np.ndarray, p: int, q: int, const: bool, params: np.ndarray):
     lags = _lag_matrix(w, p, p)
     e_in = w[p:] - c - (lags @ phi if p else 0.0)
     h = _ma_impulse(theta, n - p) if q else np.ones(1)
-    e = _ma_filter(e_in, h)
+    return _ma_filter(e_in, h), h, lags
+
+
+def _jacobian(e: np.ndarray, h: np.ndarray, lags: np.ndarray, p: int, q: int,
+              const: bool) -> np.ndarray:
+    """Derivatives of the residuals with respect to (constant, AR, MA) parameters."""
+    m = len(e)
     cols = []
     if const:
-        cols.append(-np.ones(n - p))
+        cols.append(-np.ones(m))
     for i in range(p):
         cols.append(-lags[:, i])
     for j in range(1, q + 1):
-        shifted = np.concatenate([np.zeros(j), e[:-j]]) if j < len(e) else np.zeros(len(e))
-        cols.append(-shifted)
-    J = _ma_filter_many(np.column_stack(cols), h) if cols else np.zeros((n - p, 0))
-    return e, J
+        cols.append(-np.concatenate([np.zeros(j), e[:-j]]) if j < m else np.zeros(m))
+    return _ma_filter_many(np.column_stack(cols), h) if cols else np.zeros((m, 0))
 
 
 def _hannan_rissanen(w: np.ndarray, p: int, q: int, const: bool) -> np.ndarray:
@@ -251,7 +255,8 @@ def fit_css(w: np.ndarray, p: int, q: int, const: bool, aic_start: int,
     if n - max(p, aic_start) < k + 2:
         return None
     params = _hannan_rissanen(w, p, q, const)
-    e, J = _residuals(w, p, q, const, params)
+    e, h, lags = _residuals(w, p, q, const, params)
+    J = _jacobian(e, h, lags, p, q, const)
     sse = float(e @ e)
     lam = 1e-3
     for _ in range(max_iter):
@@ -267,11 +272,12 @@ def fit_css(w: np.ndarray, p: int, q: int, const: bool, aic_start: int,
             if not (_roots_ok(cand[off:off + p], -1.0) and _roots_ok(cand[off + p:], 1.0)):
                 lam *= 10.0
                 continue
-            e2, J2 = _residuals(w, p, q, const, cand)
+            e2, h2, lags2 = _residuals(w, p, q, const, cand)
             sse2 = float(e2 @ e2)
             if np.isfinite(sse2) and sse2 <= sse:
                 rel = (sse - sse2) / max(sse, 1e-300)
-                params, e, J, sse = cand, e2, J2, sse2
+                params, sse, e = cand, sse2, e2
+                J = _jacobian(e2, h2, lags2, p, q, const)
                 lam = max(lam / 10.0, 1e-12)
                 improved = True
                 break
