@@ -129,3 +129,18 @@ def family_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backtest_by_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.backtest_by_step(backtest_pairs(spark, tables_dir))
+
+
+def recent_window_forecast(spark: SparkSession, tables_dir: str, periods: int = 72) -> DataFrame:
+    """Both families fitted on each series' latest 1,000 hours, forecast past the data's end.
+
+    The training-window jobs fit the earliest hours, as the service's models do;
+    this is the operational variant that forecasts the hours right after the
+    latest observation.  One row per (station, measure, family, step).
+    """
+    window = ser.latest_window(ser.observation_series(observations_plan(spark, tables_dir)))
+    models = fc.fit_models(window)
+    parts = [fc.forecast(models, family, periods).withColumn("family", F.lit(family))
+             for family in fc.FAMILIES]
+    out = parts[0].unionByName(parts[1])
+    return out.select("station_id", "measure", "family", "step", "ts", "yhat", "lower", "upper")

@@ -108,6 +108,17 @@ def incident_summary(counts: DataFrame, slots: DataFrame) -> DataFrame:
                     "busiest_slot_n"))
 
 
+def daily_counts(incidents: DataFrame) -> DataFrame:
+    """Distinct valid-time incidents per calendar day and normalised category.
+
+    Null and empty categories form one null group, as in the category totals.
+    """
+    rows = valid_time_incidents(incidents, ["category"])
+    return (rows.groupBy(F.to_date("occurred_ts").alias("day"),
+                         normalise_category("category").alias("category"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 INCIDENT_COLUMNS = ["incident_id", "occurred", "category", "district"]
 
 
@@ -141,6 +152,10 @@ def busiest_slots_by_district_job(spark: SparkSession, tables_dir: str, slot_hou
     return busiest_slots_by_district(load_incidents(spark, tables_dir), slot_hours, k)
 
 
+def incident_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_counts(load_incidents(spark, tables_dir))
+
+
 def incident_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole incident job: quarantine bad times, write counts and busiest slots.
 

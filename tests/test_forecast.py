@@ -206,3 +206,16 @@ def test_backtest_laws(spark, trained):
         .filter(F.col("a.yhat").isNull() | F.col("b.yhat").isNull()
                 | (F.abs(F.col("a.yhat") - F.col("b.yhat")) > 1e-9))
     assert diff.count() == 0
+
+
+def test_recent_window_forecast_continues_after_the_data(spark, trained):
+    d, _ = trained
+    out = fj.recent_window_forecast(spark, d, 24).cache()
+    last = (fj.ser.observation_series(fj.observations_plan(spark, d))
+            .groupBy("station_id", "measure").agg(F.max("ts").alias("last")))
+    joined = out.join(last, ["station_id", "measure"])
+    bad = joined.filter(F.col("ts") != F.timestamp_add("HOUR", F.col("step"), F.col("last")))
+    assert bad.count() == 0
+    per = out.groupBy("station_id", "measure", "family").count().filter("count != 24")
+    assert per.count() == 0
+    out.unpersist()

@@ -14,6 +14,7 @@ CASES = [
     ("busiest_slots_by_category", inc.busiest_slots_by_category_job),
     ("busiest_slots_by_district", inc.busiest_slots_by_district_job),
     ("incident_report", inc.incident_report_job),
+    ("incident_daily_counts", inc.incident_daily_counts_job),
 ]
 
 
