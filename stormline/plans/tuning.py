@@ -161,6 +161,12 @@ class Tuned:
         return self.candidates[self.best_index][2]
 
 
+def _cost(params: dict[str, int]) -> float:
+    """Relative fitting cost of a candidate: trees grown times their depth."""
+    trees = params.get("numTrees", 1) * params.get("maxIter", 1)
+    return trees * min(params.get("maxDepth", 5), 12) * (1 + params.get("maxBins", 32) / 256)
+
+
 def tune(spark: SparkSession, preset: str, split: Split, parallelism: int = 8) -> Tuned:
     """Fit every candidate, pick the best by validation AUC, refit on all training rows."""
     if preset not in PRESETS:
@@ -172,8 +178,10 @@ def tune(spark: SparkSession, preset: str, split: Split, parallelism: int = 8) -
         model = estimator(preset, cands[i]).fit(split.fit)
         return i, cands[i], _auc(score(model, split.validation))
 
+    # Start the costliest candidates first so the slowest fits do not trail at the end.
+    order = sorted(range(len(cands)), key=lambda i: -_cost(cands[i]))
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(cands)))) as pool:
-        results = sorted(pool.map(evaluate, range(len(cands))), key=lambda r: r[0])
+        results = sorted(pool.map(evaluate, order), key=lambda r: r[0])
     best = max(results, key=lambda r: (r[2] if r[2] is not None else float("-inf"), -r[0]))[0]
     model = estimator(preset, cands[best]).fit(split.train)
     return Tuned(preset, results, best, model, score(model, split.test), split.n_train,
