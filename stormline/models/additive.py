@@ -157,7 +157,7 @@ def fit_series(hours: np.ndarray, y: np.ndarray) -> dict:
 
 
 def predict(row: dict, first_hours: float, last_hours: float, hours: np.ndarray) -> np.ndarray:
-    """Evaluate a fitted row at absolute hours (reference implementation)."""
+    """Evaluate a fitted row at absolute hours in NumPy (the Spark jobs do this in the JVM)."""
     span = last_hours - first_hours
     t = (hours - first_hours) / span if span > 0 else np.zeros_like(hours)
     v = row["offset"] + row["slope"] * t

@@ -25,6 +25,7 @@ def test_matches_reference_sql(spark, name, job, sf):
 
 
 def test_six_hour_slots_share_rank(spark):
+    # Made-up incident times for the test.
     rows = [Row(incident_id=i, occurred=o, category="A", district=1)
             for i, o in enumerate(["1/1/24 0:00", "1/1/24 5:59", "1/1/24 6:00", "1/1/24 11:59",
                                    "1/1/24 23:59", None])]
@@ -33,6 +34,7 @@ def test_six_hour_slots_share_rank(spark):
 
 
 def test_time_parse_rejects_impossible(spark):
+    # Made-up log texts for the test, some deliberately impossible.
     texts = [" 3/7/24 9:05 ", "13/45/24 27:61", "2/30/24 1:00", "2/29/24 23:59", "", "N/A", None,
              "1/1/24 24:00", "1/1/24 9:5"]
     rows = [Row(incident_id=i, occurred=t) for i, t in enumerate(texts)]

@@ -14,6 +14,7 @@ from stormline.sources.tables import scan_csv, scan_csv_columns, write_csv
 def test_csv_names_with_space_and_hyphen_survive(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "in.csv")
+    # A made-up export for the test, with a space and a hyphen in column names.
     with open(path, "w") as fh:
         fh.write("datetime,San Francisco,PredRCH_r1_-4\n2024-01-01 00:00:00,281.5,3\n"
                  "2024-01-01 01:00:00,NA,4\n")
