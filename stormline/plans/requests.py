@@ -22,9 +22,16 @@ HORIZONS = {"24horas": 24, "48horas": 48, "72horas": 72}
 REQUEST_COLUMNS = ["request_id", "station_id", "api_version", "horizon", "requested_at"]
 
 
-def validate_requests(requests: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per distinct request with ``accepted``, ``reason``, ``hours`` and ``family``."""
-    distinct = requests.select(*REQUEST_COLUMNS).dropDuplicates(["request_id"])
+def validate_requests(requests: DataFrame, stations: DataFrame,
+                      deduplicate: bool = True) -> DataFrame:
+    """One row per distinct request with ``accepted``, ``reason``, ``hours`` and ``family``.
+
+    Retries are copies of a request; pass ``deduplicate=False`` when the input
+    already holds one row per request_id.
+    """
+    distinct = requests.select(*REQUEST_COLUMNS)
+    if deduplicate:
+        distinct = distinct.dropDuplicates(["request_id"])
     known = stations.select("station_id", F.lit(True).alias("_known")).dropDuplicates(["station_id"])
     joined = distinct.join(known, "station_id", "left")
     version = F.col("api_version")

@@ -14,11 +14,12 @@ Progress (offsets and deduplication state) lives in a checkpoint under the
 session's shared folder, so a restarted job resumes where it stopped.  Runs use
 ``availableNow``: process everything that has arrived, then stop.
 
-Deduplication state: incidents and requests remember every id seen, because a
-copy may arrive at any distance.  Readings are by far the largest input; their
-copies are exact, so they share ``received_at``, and the readings arrive in
-``received_at`` order.  Their deduplication therefore keeps ids only within a
-watermark on arrival time, which bounds the state.
+Deduplication state: incidents remember every id seen, because a copy may
+arrive at any distance and the log has no reliable time to bound it by.
+Readings and requests are the large inputs; their copies are exact, so they
+share ``received_at`` (``requested_at``), and they arrive in that order.  Their
+deduplication therefore keeps ids only within a watermark on that time, which
+bounds the state.
 """
 
 from __future__ import annotations
@@ -158,10 +159,18 @@ VALIDATED_SCHEMA = ("request_id long, station_id long, api_version string, horiz
                     "family string")
 
 
-def request_validation_stream_run(requests: DataFrame, stations: DataFrame, out_dir: str) -> None:
-    """Validate requests as they arrive; rejected ones also go to a rejection table."""
-    # validate_requests keeps the first copy of each request_id (stateful in a stream).
-    validated = rq.validate_requests(requests, stations)
+def request_validation_stream_run(requests: DataFrame, stations: DataFrame, out_dir: str,
+                                  arrival_disorder: str = ARRIVAL_DISORDER) -> None:
+    """Validate requests as they arrive; rejected ones also go to a rejection table.
+
+    Retries are exact copies, so they share ``requested_at``; with requests
+    arriving in that order, remembering ids within a watermark on it finds every
+    retry while keeping the state bounded.
+    """
+    timed = requests.withColumn("_arrival", F.col("requested_at").cast("timestamp"))
+    distinct = (timed.withWatermark("_arrival", arrival_disorder)
+                .dropDuplicatesWithinWatermark(["request_id"]).drop("_arrival"))
+    validated = rq.validate_requests(distinct, stations, deduplicate=False)
     valid_path = f"{out_dir}/validated"
     rejected_path = f"{out_dir}/rejected"
 
