@@ -100,8 +100,14 @@ def present_hours(checked: DataFrame) -> DataFrame:
 
 
 def station_completeness(checked: DataFrame) -> DataFrame:
-    """Span, present and missing hours, longest gap and distinct values per series."""
-    hours = present_hours(checked)
+    """Span, present and missing hours, longest gap and distinct values per series.
+
+    Present hours and distinct values are two grouped aggregates over the same
+    validated readings, each keyed finer than the station (by hour or by value),
+    so a station with a large share of the readings is still spread out.
+    """
+    base = valid_hourly_readings(checked).select("station_id", "measure", "ts", "value").distinct()
+    hours = base.select("station_id", "measure", "ts").distinct()
     series = Window.partitionBy("station_id", "measure").orderBy("ts")
     gaps = hours.select("station_id", "measure", "ts",
                         (hours_between(F.lag("ts").over(series), F.col("ts")) - 1).alias("gap"))
@@ -109,17 +115,14 @@ def station_completeness(checked: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("hours_present"),
         F.coalesce(F.max("gap"), F.lit(0)).cast("bigint").alias("longest_gap_hours"))
-    values = (valid_hourly_readings(checked)
-              .select("station_id", "measure", "value").distinct()
+    values = (base.select("station_id", "measure", "value").distinct()
               .groupBy("station_id", "measure")
               .agg(F.count(F.lit(1)).alias("distinct_values")))
-    expected = (hours_between("first_ts", "last_ts") + 1).alias("hours_expected")
+    expected = hours_between("first_ts", "last_ts") + 1
     return (spans.join(values, ["station_id", "measure"])
-            .select("station_id", "measure", "first_ts", "last_ts", expected,
-                    "hours_present", "longest_gap_hours", "distinct_values")
-            .select("station_id", "measure", "first_ts", "last_ts", "hours_expected",
-                    "hours_present",
-                    (F.col("hours_expected") - F.col("hours_present")).alias("hours_missing"),
+            .select("station_id", "measure", "first_ts", "last_ts",
+                    expected.alias("hours_expected"), "hours_present",
+                    (expected - F.col("hours_present")).alias("hours_missing"),
                     "longest_gap_hours", "distinct_values"))
 
 
