@@ -160,3 +160,12 @@ def load_export_archives(spark: SparkSession, path: str,
     ddl = ", ".join(f"`{h}` {'string' if h == TIME_COLUMN else 'double'}" for h in header)
     parsed = parse_lines(lines, ddl)
     return parsed.select(TIME_COLUMN, *[F.col(f"`{c}`") for c in chosen], "row_idx")
+
+
+def wide_observations_from_archives(spark: SparkSession, humidity_path: str, temperature_path: str,
+                                    cities: Sequence[str] | None = None) -> DataFrame:
+    """:func:`wide_observations` over exports delivered as zipped CSV archives."""
+    hum = load_export_archives(spark, humidity_path, cities)
+    chosen = list(cities) if cities is not None else city_columns(hum)
+    temp = load_export_archives(spark, temperature_path, chosen)
+    return wide_observations(hum, temp, chosen)

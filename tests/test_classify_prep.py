@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from stormline.functions.expressions import text_to_int
 from stormline.operators import sampling
@@ -64,3 +65,16 @@ def test_split_is_partition_independent(spark):
     assert a.subtract(b).count() == 0 and b.subtract(a).count() == 0
     n = a.count()
     assert abs(n - 3500) <= 4 * (5000 * 0.21) ** 0.5
+
+
+def test_keyed_draws_ignore_partitioning(spark):
+    clean = cl.clean_samples(cl.load_samples(spark, tables("sf0.01")))
+    def keys(df):
+        return sorted(r[0] for r in df.select(cl.KEY).collect())
+    a = cl.balanced_samples(clean.repartition(3))
+    b = cl.balanced_samples(clean.repartition(11).orderBy(F.rand(1)))
+    assert keys(a) == keys(b)
+    s1 = cl.split_samples(a).filter("split = 'train'")
+    s2 = cl.split_samples(b.repartition(5)).filter("split = 'train'")
+    assert keys(s1) == keys(s2)
+    assert keys(cl.bernoulli_sample(clean.repartition(2), 0.3)) == keys(cl.bernoulli_sample(clean.repartition(9), 0.3))

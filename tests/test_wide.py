@@ -90,3 +90,21 @@ def test_exports_read_from_zipped_csv(spark, tmp_path):
     a = wide.to_long(loaded, cities).select("entity", "ts", "y")
     b = wide.to_long(table, cities).select("entity", "ts", "y")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_observations_from_archives_equal_tables(spark, tmp_path):
+    d = tables("odd")
+    folders = {}
+    for name in ("humidity_wide", "temperature_wide"):
+        df = pd.read_parquet(os.path.join(d, f"{name}.parquet"))
+        folder = tmp_path / name
+        folder.mkdir()
+        with zipfile.ZipFile(folder / f"{name}.zip", "w") as zf:
+            zf.writestr(f"{name}.csv", df.to_csv(index=False))
+        folders[name] = str(folder)
+    got = wide.wide_observations_from_archives(spark, folders["humidity_wide"],
+                                               folders["temperature_wide"])
+    want = wide.wide_observations(wide.load_export(spark, d, wide.HUMIDITY),
+                                  wide.load_export(spark, d, wide.TEMPERATURE))
+    cols = ["entity", "ts", "temp", "hum"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
