@@ -14,6 +14,28 @@ WAREHOUSE_CONF = "stormline.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 _shipped: set[str] = set()
+_fingerprint: list[str] = []
+
+
+def code_fingerprint() -> str:
+    """A short hash of the package's own source files.
+
+    Job folders include it, so stored models, tables and stream checkpoints
+    written by one version of the code are never read by another.
+    """
+    if not _fingerprint:
+        root = os.path.dirname(os.path.abspath(__file__))
+        digest = hashlib.sha1()
+        for base, dirs, files in sorted(os.walk(root)):
+            dirs.sort()
+            for f in sorted(files):
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    digest.update(os.path.relpath(full, root).encode())
+                    with open(full, "rb") as fh:
+                        digest.update(fh.read())
+        _fingerprint.append(digest.hexdigest()[:10])
+    return _fingerprint[0]
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,13 +60,13 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     """A stable output folder for one job over one set of input tables.
 
     The folder is keyed by the input location, so runs over different inputs never
-    read each other's outputs, and by a layout version, so a changed table layout
-    never reads an old one.
+    read each other's outputs, and by the code fingerprint, so changed code never
+    reads what older code wrote.
     """
     where = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
     key = hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:12]
     name = where.rstrip("/").rsplit("/", 1)[-1] or "tables"
-    return f"{shared_dir(spark)}/stormline-v1/{name}-{key}/{job}"
+    return f"{shared_dir(spark)}/stormline-{code_fingerprint()}/{name}-{key}/{job}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
