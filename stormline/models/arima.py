@@ -247,14 +247,34 @@ def _hannan_rissanen(w: np.ndarray, p: int, q: int, const: bool) -> np.ndarray:
     return b
 
 
+def _warm_start(best: Fit, w: np.ndarray, p: int, q: int, const: bool) -> np.ndarray:
+    """Start a neighbouring order from the best fit so far, padded or truncated."""
+    ar = np.zeros(p)
+    ar[:min(p, best.p)] = best.ar[:min(p, best.p)]
+    ma = np.zeros(q)
+    ma[:min(q, best.q)] = best.ma[:min(q, best.q)]
+    parts = [ar, ma]
+    if const:
+        c = best.intercept if best.const else float(np.mean(w)) * (1.0 - float(np.sum(ar)))
+        parts.insert(0, np.array([c]))
+    return np.concatenate(parts)
+
+
 def fit_css(w: np.ndarray, p: int, q: int, const: bool, aic_start: int,
-            max_iter: int = 40) -> Fit | None:
-    """Estimate one ARMA(p, q) on the (differenced) series ``w`` by CSS."""
+            max_iter: int = 40, start: np.ndarray | None = None) -> Fit | None:
+    """Estimate one ARMA(p, q) on the (differenced) series ``w`` by CSS.
+
+    ``start`` gives initial parameters; by default a Hannan-Rissanen estimate.
+    """
     n = len(w)
     k = (1 if const else 0) + p + q
     if n - max(p, aic_start) < k + 2:
         return None
-    params = _hannan_rissanen(w, p, q, const)
+    off = 1 if const else 0
+    if start is not None and _roots_ok(start[off:off + p], -1.0) and _roots_ok(start[off + p:], 1.0):
+        params = np.array(start, dtype=float)
+    else:
+        params = _hannan_rissanen(w, p, q, const)
     e, h, lags = _residuals(w, p, q, const, params)
     J = _jacobian(e, h, lags, p, q, const)
     sse = float(e @ e)
@@ -306,11 +326,12 @@ def stepwise_search(w: np.ndarray, d: int, max_p: int = MAX_P, max_q: int = MAX_
     allow_const = d < 2
     cache: dict[tuple[int, int, bool], Fit | None] = {}
 
-    def get(p: int, q: int, c: bool) -> Fit | None:
+    def get(p: int, q: int, c: bool, near: Fit | None = None) -> Fit | None:
         key = (p, q, c)
         if key not in cache:
+            start = _warm_start(near, w, p, q, c) if near is not None else None
             try:
-                cache[key] = fit_css(w, p, q, c, aic_start=max_p)
+                cache[key] = fit_css(w, p, q, c, aic_start=max_p, start=start)
             except (np.linalg.LinAlgError, ValueError, FloatingPointError):
                 cache[key] = None
         return cache[key]
@@ -336,7 +357,7 @@ def stepwise_search(w: np.ndarray, d: int, max_p: int = MAX_P, max_q: int = MAX_
         for p, q, c in options:
             if not (0 <= p <= max_p and 0 <= q <= max_q):
                 continue
-            f = get(p, q, c)
+            f = get(p, q, c, near=best)
             if f is not None and f.aic < best.aic - 1e-9:
                 best = f
                 moved = True
