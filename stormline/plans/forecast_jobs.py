@@ -114,9 +114,20 @@ def forecast_report(spark: SparkSession, tables_dir: str, version: str = "v1",
     return report_rows(stored_models(spark, tables_dir, family), family, hours)
 
 
+def stored_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation table the training run wrote, built first if missing."""
+    path = job_dir(spark, tables_dir, "hourly_observations")
+    try:
+        return scan_table(spark, path)
+    except AnalysisException:
+        return scan_table(spark, build_observations(spark, tables_dir))
+
+
 def backtest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    series = ser.observation_series(observations_plan(spark, tables_dir))
-    return fc.backtest_pairs(stored_models(spark, tables_dir), series)
+    """Forecasts of the stored models paired with the observations they were trained beside."""
+    models = stored_models(spark, tables_dir)
+    series = ser.observation_series(stored_observations(spark, tables_dir))
+    return fc.backtest_pairs(models, series)
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
