@@ -67,6 +67,7 @@ def busiest_time_slots(incidents: DataFrame, slot_hours: int = 1, k: int | None
     # The slots of a day: at most 24 rows, so broadcasting them is always cheap.
     spine = spark.range(0, 24, slot_hours).select(F.col("id").cast("int").alias("slot_start"))
     full = F.broadcast(spine).join(counts, "slot_start", "left").fillna(0, ["n"])
+    # At most 24 slots, so ranking them in one window partition is cheap.
     ranked = full.select("slot_start", (F.col("slot_start") + slot_hours).alias("slot_end"), "n",
                          F.rank().over(Window.orderBy(F.col("n").desc())).cast("int").alias("rank"))
     return ranked if k is None else ranked.filter(F.col("rank") <= k)
