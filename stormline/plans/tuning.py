@@ -20,13 +20,14 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, RandomForestClassifier,
 )
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.functions.expressions import keyed_uniform
-from stormline.operators.metrics import accuracy_pct, binary_auc
+from stormline.operators.metrics import accuracy_pct
 from stormline.operators.tables import round_labels
 from stormline.plans import classify as cl
 from stormline.session import ensure_checkpoint_dir, job_dir
@@ -138,8 +139,19 @@ def score(model, df: DataFrame) -> DataFrame:
 
 
 def _auc(scored: DataFrame) -> float | None:
-    row = binary_auc(scored, "score", "label").first()
-    return None if row is None else row["auc"]
+    """Exact area under the ROC curve of ``score``, ties counting one half.
+
+    MLlib's evaluator with ``numBins=0`` sorts the distinct scores with a range
+    partitioning, so it stays distributed; it is null when a class is missing.
+    """
+    counts = scored.agg(F.count(F.when(F.col("label") == 1, 1)).alias("pos"),
+                        F.count(F.when(F.col("label") == 0, 1)).alias("neg")).first()
+    if not counts["pos"] or not counts["neg"]:
+        return None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
+                                              metricName="areaUnderROC", numBins=0)
+    return evaluator.evaluate(scored.select(F.col("score").cast("double"),
+                                            F.col("label").cast("double")))
 
 
 @dataclass
