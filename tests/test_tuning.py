@@ -67,6 +67,8 @@ def test_scored_rows_and_metrics(spark, tuned):
     exact = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                           numBins=0).evaluate(t.model.transform(split.test))
     assert abs(exact - row["auc"]) < 1e-9
+    rank_sum = binary_auc(scored, "score", "label").first()["auc"]
+    assert abs(rank_sum - row["auc"]) < 1e-9
     hits = scored.filter(F.col("prediction") == F.col("label")).count()
     assert round(100.0 * hits / split.n_test, 3) == row["accuracy_pct"]
     scored.unpersist()
