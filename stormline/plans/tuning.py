@@ -84,11 +84,6 @@ class Split:
             df.unpersist()
 
 
-def _features(df: DataFrame) -> DataFrame:
-    assembled = VectorAssembler(inputCols=cl.FEATURES, outputCol="features").transform(df)
-    return assembled.select(cl.KEY, "features", F.col(cl.LABEL).cast("double").alias("label"))
-
-
 def _pinned(df: DataFrame, parts: int) -> DataFrame:
     """Cache rows in a fixed partitioning and order, so seeded MLlib sampling repeats."""
     out = df.repartition(parts, cl.KEY).sortWithinPartitions(cl.KEY)
@@ -101,8 +96,11 @@ def prepare_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Spl
     clean = cl.clean_samples(samples)
     balanced = cl.balanced_samples(clean, seed)
     split = cl.split_samples(balanced, seed=seed)
-    feats = _features(split).join(split.select(cl.KEY, "split"), cl.KEY)
-    counts = split.groupBy("split").count().collect()
+    assembled = VectorAssembler(inputCols=cl.FEATURES, outputCol="features").transform(split)
+    # The balanced, split rows are computed once and reused for every subset below.
+    feats = assembled.select(cl.KEY, "features", F.col(cl.LABEL).cast("double").alias("label"),
+                             "split").persist(StorageLevel.MEMORY_AND_DISK)
+    counts = feats.groupBy("split").count().collect()
     n = {r["split"]: r["count"] for r in counts}
     n_train, n_test = n.get("train", 0), n.get("test", 0)
     parts = partitions_for(spark, n_train + n_test)
@@ -111,6 +109,9 @@ def prepare_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Spl
     held = keyed_uniform("tune", seed, cl.KEY) < F.lit(TUNE_SHARE)
     fit = _pinned(train.filter(held), parts)
     validation = _pinned(train.filter(~held), parts)
+    for df in (train, test, fit, validation):
+        df.count()
+    feats.unpersist()
     return Split(train, test, fit, validation, n_train, n_test)
 
 
