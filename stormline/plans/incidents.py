@@ -8,7 +8,7 @@ windows run over at most one row per (group, time-of-day slot).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormline.functions.expressions import normalise_category, parse_incident_time
@@ -73,11 +73,16 @@ def busiest_time_slots(incidents: DataFrame, slot_hours: int = 1, k: int | None
     return ranked if k is None else ranked.filter(F.col("rank") <= k)
 
 
-def busiest_slots_by(incidents: DataFrame, group: str, group_expr, slot_hours: int = 1,
-                     k: int | None = 3) -> DataFrame:
-    """Per group, its time-of-day slots with incidents ranked by count."""
+def busiest_slots_by(incidents: DataFrame, group: str, group_expr: Column, source: str,
+                     slot_hours: int = 1, k: int | None = 3) -> DataFrame:
+    """Per group, its time-of-day slots with incidents ranked by count.
+
+    ``group_expr`` derives the group from the ``source`` column; incidents whose
+    group is null are skipped.  Counts are partially aggregated per (group,
+    slot) before the shuffle, so a group holding most incidents stays cheap.
+    """
     _check_slot_hours(slot_hours)
-    rows = valid_time_incidents(incidents, [c for c in {"category", "district"} if c in incidents.columns])
+    rows = valid_time_incidents(incidents, [source])
     rows = rows.withColumn(group, group_expr).filter(F.col(group).isNotNull())
     counts = rows.groupBy(group, _slot(slot_hours).alias("slot_start")).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(group).orderBy(F.col("n").desc())
@@ -87,11 +92,12 @@ def busiest_slots_by(incidents: DataFrame, group: str, group_expr, slot_hours: i
 
 
 def busiest_slots_by_category(incidents: DataFrame, slot_hours: int = 1, k: int | None = 3) -> DataFrame:
-    return busiest_slots_by(incidents, "category", normalise_category("category"), slot_hours, k)
+    return busiest_slots_by(incidents, "category", normalise_category("category"), "category",
+                            slot_hours, k)
 
 
 def busiest_slots_by_district(incidents: DataFrame, slot_hours: int = 1, k: int | None = 3) -> DataFrame:
-    return busiest_slots_by(incidents, "district", F.col("district"), slot_hours, k)
+    return busiest_slots_by(incidents, "district", F.col("district"), "district", slot_hours, k)
 
 
 def incident_summary(counts: DataFrame, slots: DataFrame) -> DataFrame:
