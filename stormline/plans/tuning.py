@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import itertools
 import json
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -180,27 +181,41 @@ def _cost(params: dict[str, int]) -> float:
     return trees * min(params.get("maxDepth", 5), 12) * (1 + params.get("maxBins", 32) / 256)
 
 
-def tune(spark: SparkSession, preset: str, split: Split, parallelism: int = 8) -> Tuned:
-    """Fit every candidate, pick the best by validation AUC, refit on all training rows."""
-    if preset not in PRESETS:
-        raise ValueError(f"unknown preset {preset!r}; expected one of {sorted(PRESETS)}")
-    cands = grid(preset)
+def tune_grid(spark: SparkSession, make_estimator: Callable[[dict], object],
+              candidates: list[dict], split: Split, name: str = "custom",
+              parallelism: int = 8) -> Tuned:
+    """Hold-out grid search for any MLlib classifier.
+
+    ``make_estimator`` builds an estimator (features in ``features``, label in
+    ``label``) from one candidate's parameters.  Every candidate is fitted on
+    the split's fit rows and scored by exact validation AUC; the best, first in
+    grid order on ties, is refitted on all training rows and scores the test
+    rows.
+    """
     ensure_checkpoint_dir(spark)
 
     def evaluate(i: int) -> tuple[int, dict, float | None]:
-        model = estimator(preset, cands[i]).fit(split.fit)
-        return i, cands[i], _auc(score(model, split.validation))
+        model = make_estimator(candidates[i]).fit(split.fit)
+        return i, candidates[i], _auc(score(model, split.validation))
 
     # Start the costliest candidates first so the slowest fits do not trail at the end.
-    order = sorted(range(len(cands)), key=lambda i: -_cost(cands[i]))
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(cands)))) as pool:
+    order = sorted(range(len(candidates)), key=lambda i: -_cost(candidates[i]))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
         results = sorted(pool.map(evaluate, order), key=lambda r: r[0])
     best = max(results, key=lambda r: (r[2] if r[2] is not None else float("-inf"), -r[0]))[0]
-    model = estimator(preset, cands[best]).fit(split.train)
-    return Tuned(preset, results, best, model, score(model, split.test), split.n_train,
+    model = make_estimator(candidates[best]).fit(split.train)
+    return Tuned(name, results, best, model, score(model, split.test), split.n_train,
                  split.n_test)
 
 
+def tune(spark: SparkSession, preset: str, split: Split, parallelism: int = 8) -> Tuned:
+    """Tune one of the named presets (its estimator and grid)."""
+    if preset not in PRESETS:
+        raise ValueError(f"unknown preset {preset!r}; expected one of {sorted(PRESETS)}")
+    return tune_grid(spark, lambda params: estimator(preset, params), grid(preset), split,
+                     preset, parallelism)
+
+
 def evaluation_row(t: Tuned) -> dict:
     labels = round_labels(t.scored_test, ["prediction", "label"])
     m = accuracy_pct(labels, "prediction", "label").first()

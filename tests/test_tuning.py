@@ -80,3 +80,14 @@ def test_auc_is_rank_invariant(spark):
     a = binary_auc(df, "score", "label").first()["auc"]
     b = binary_auc(df.withColumn("score", -F.col("score")), "score", "label").first()["auc"]
     assert abs(a + b - 1.0) < 1e-12
+
+
+def test_any_estimator_and_grid_can_be_tuned(spark, tuned):
+    from pyspark.ml.classification import LogisticRegression
+    split, _ = tuned
+    grid = [{"regParam": 0.0}, {"regParam": 0.1}]
+    t = tuning.tune_grid(spark, lambda p: LogisticRegression(featuresCol="features",
+                                                             labelCol="label", **p),
+                         grid, split, name="logistic")
+    assert [c[1] for c in t.candidates] == grid
+    assert t.scored_test.count() == split.n_test
