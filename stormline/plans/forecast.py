@@ -165,36 +165,41 @@ def arima_forecast(models: DataFrame, periods: int = 72, z: float = Z_975) -> Da
     """Step-ahead ARIMA forecasts with 95% intervals, computed in the JVM.
 
     The model is kept in integrated form ``y_t = c + sum phi*_i y_{t-i} +
-    sum theta_j e_{t-j}``.  Forecasts recurse from the stored last values with
-    future shocks at zero; the step-h variance is ``sigma2 * sum_{j<h} psi_j^2``.
-    Series that are too short give no rows.
+    sum theta_j e_{t-j}``.  One ``aggregate`` over the steps carries the series
+    (history then forecasts, future shocks at zero), the moving-average weights
+    ``psi`` and the running ``sum psi_j^2``, so each model row costs
+    O(periods * (p + d + q)).  The step-h variance is
+    ``sigma2 * sum_{j<h} psi_j^2``.  Series that are too short give no rows.
     """
     periods = _check_periods(periods)
     ok = models.filter(F.col("family") == "arima").filter(F.col("status").isin("ok", "constant"))
     H = periods
-    path = F.expr(
-        f"aggregate(sequence(1, {H}), last_values, (acc, h) -> concat(acc, array("
-        f"intercept"
-        f" + {_sum('transform(phi_star, (f, i) -> f * acc[size(acc) - 1 - i])')}"
-        f" + {_sum('transform(ma, (t, j) -> IF(j + 1 >= h, t * last_residuals[size(last_residuals) - 1 - (j + 1 - h)], 0D))')}"
-        f")))")
-    psi = F.expr(
-        f"aggregate(sequence(1, {H}), array(1D), (acc, j) -> concat(acc, array("
-        f"IF(j <= size(ma), ma[j - 1], 0D)"
-        f" + {_sum('transform(phi_star, (f, i) -> IF(i + 1 <= j, f * acc[j - 1 - i], 0D))')}"
-        f")))")
-    staged = ok.select(*SERIES_KEYS, "last_ts", "sigma2",
-                       F.slice(path, F.size("last_values") + 1, H).alias("_yhat"),
-                       psi.alias("_psi"))
-    var = F.expr(f"transform(sequence(1, {H}), h -> sigma2 * "
-                 f"aggregate(slice(_psi, 1, h), 0D, (acc_v, x_v) -> acc_v + x_v * x_v))")
-    staged = staged.select(*SERIES_KEYS, "last_ts",
-                           F.arrays_zip(F.col("_yhat").alias("yhat"), var.alias("var")).alias("_z"))
-    exploded = staged.select(*SERIES_KEYS, "last_ts", F.posexplode("_z").alias("_pos", "_v"))
-    step = (F.col("_pos") + 1).cast("int")
+    ar_term = _sum("transform(phi_star, (f, i) -> f * acc.hist[size(acc.hist) - 1 - i])")
+    ma_term = _sum("transform(ma, (t, j) -> IF(j + 1 >= h, "
+                   "t * last_residuals[size(last_residuals) - 1 - (j + 1 - h)], 0D))")
+    psi_next = ("IF(h <= size(ma), ma[h - 1], 0D) + "
+                + _sum("transform(phi_star, (f, i) -> IF(i + 1 <= h, f * acc.psi[h - 1 - i], 0D))"))
+    last_psi_sq = "acc.psi[h - 1] * acc.psi[h - 1]"
+    start = ("named_struct('hist', last_values, 'psi', array(1D), 'cum', 0D, "
+             "'vars', cast(array() as array<double>))")
+    step = (f"(acc, h) -> named_struct("
+            f"'hist', concat(acc.hist, array(intercept + {ar_term} + {ma_term})), "
+            f"'psi', concat(acc.psi, array({psi_next})), "
+            f"'cum', acc.cum + {last_psi_sq}, "
+            f"'vars', concat(acc.vars, array(sigma2 * (acc.cum + {last_psi_sq}))))")
+    run = F.expr(f"aggregate(sequence(1, {H}), {start}, {step})")
+    staged = ok.select(*SERIES_KEYS, "last_ts", F.size("last_values").alias("_p"), run.alias("_r"))
+    zipped = staged.select(*SERIES_KEYS, "last_ts", F.arrays_zip(
+        F.slice(F.col("_r.hist"), F.col("_p") + 1, H).alias("yhat"),
+        F.col("_r.vars").alias("var")).alias("_z"))
+    # The arrays always hold ``periods`` entries; the outer form keeps Spark from
+    # re-evaluating them in an inferred non-empty filter.
+    exploded = zipped.select(*SERIES_KEYS, "last_ts", F.posexplode_outer("_z").alias("_pos", "_v"))
+    step_col = (F.col("_pos") + 1).cast("int")
     yhat = F.col("_v.yhat")
     half = F.lit(z) * F.sqrt(F.col("_v.var"))
-    return exploded.select(*SERIES_KEYS, step.alias("step"), add_hours("last_ts", step).alias("ts"),
+    return exploded.select(*SERIES_KEYS, step_col.alias("step"),
+                           add_hours("last_ts", step_col).alias("ts"),
                            yhat.alias("yhat"), (yhat - half).alias("lower"),
                            (yhat + half).alias("upper"))
 
@@ -227,7 +232,7 @@ def additive_forecast(models: DataFrame, periods: int = 72) -> DataFrame:
     """The fitted curve at the ``periods`` hours after each window; future hours only."""
     periods = _check_periods(periods)
     ok = models.filter(F.col("family") == "additive").filter(F.col("status").isin("ok", "constant"))
-    steps = ok.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(periods))))
+    steps = ok.withColumn("step", F.explode_outer(F.sequence(F.lit(1), F.lit(periods))))
     steps = steps.withColumn("step", F.col("step").cast("int"))
     steps = steps.withColumn("ts", add_hours("last_ts", F.col("step")))
     return steps.select(*SERIES_KEYS, "step", "ts", additive_curve(F.col("ts")).alias("yhat"),
