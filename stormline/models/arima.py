@@ -93,16 +93,34 @@ def differencing_order(x: np.ndarray, max_d: int = MAX_D) -> int:
 def _ma_impulse(theta: np.ndarray, n: int, tol: float = 1e-13) -> np.ndarray:
     """Weights of 1 / (1 + theta_1 B + ... + theta_q B^q), up to n of them.
 
-    The weights follow h_k = -sum_j theta_j h_{k-j}; they are generated in
-    blocks by powers of the recursion's companion matrix.  For an invertible
-    model they decay geometrically and are cut once a whole block is below
-    ``tol``, which changes results by less than rounding.
+    For an invertible model the weights decay geometrically.  They are taken
+    from one FFT inversion of the polynomial when its tail shows they have
+    decayed below ``tol`` (so the periodic wrap-around is below rounding);
+    otherwise, for roots close to the unit circle, they are generated exactly by
+    the recursion h_k = -sum_j theta_j h_{k-j}.  Either way they are cut once
+    negligible.
     """
     if n == 0:
         return np.zeros(0)
     q = len(theta)
     if q == 0:
         return np.ones(1)
+    size = max(256, 1 << int(math.ceil(math.log2(n + 256))))
+    poly = np.zeros(size)
+    poly[0] = 1.0
+    poly[1:q + 1] = theta
+    with np.errstate(divide="ignore", invalid="ignore"):
+        h = np.fft.irfft(1.0 / np.fft.rfft(poly), size)
+    if np.all(np.isfinite(h)) and np.max(np.abs(h[-256:])) < tol:
+        big = np.flatnonzero(np.abs(h[:n]) >= tol)
+        keep = int(big[-1]) + 1 if len(big) else 1
+        return h[:max(keep, 1)]
+    return _ma_impulse_exact(theta, n, tol)
+
+
+def _ma_impulse_exact(theta: np.ndarray, n: int, tol: float) -> np.ndarray:
+    """The recursion for the weights, in blocks by powers of its companion matrix."""
+    q = len(theta)
     C = np.zeros((q, q))
     C[0, :] = -np.asarray(theta, dtype=float)
     if q > 1:
