@@ -16,7 +16,7 @@ from stormline.plans import forecast as fc
 from stormline.plans import series as ser
 from stormline.plans.observation_jobs import build_observations, observations_plan
 from stormline.session import job_dir
-from stormline.sources.tables import scan_table, write_table
+from stormline.sources.tables import read_table, scan_table, write_table
 
 # The forecast service's version and horizon tokens.
 VERSION_FAMILY = {"v1": "arima", "v2": "additive"}
@@ -155,3 +155,22 @@ def recent_window_forecast(spark: SparkSession, tables_dir: str, periods: int =
              for family in fc.FAMILIES]
     out = parts[0].unionByName(parts[1])
     return out.select("station_id", "measure", "family", "step", "ts", "yhat", "lower", "upper")
+
+
+def station_forecast_error_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backtest error per station, measure and family beside the station's location.
+
+    Station names are trimmed and title-cased, since the registry spells them
+    inconsistently; stations without a backtest give no rows.
+    """
+    from stormline.functions.expressions import strip_ws
+    stations = read_table(spark, tables_dir, "weather_stations",
+                          ["station_id", "station_code", "name", "latitude", "longitude",
+                           "elevation_m"])
+    named = stations.select("station_id", "station_code",
+                            F.initcap(strip_ws("name")).alias("name"),
+                            "latitude", "longitude", "elevation_m")
+    errors = forecast_backtest(spark, tables_dir)
+    return errors.join(named, "station_id").select(
+        "station_id", "station_code", "name", "latitude", "longitude", "elevation_m",
+        "measure", "family", "n_compared", "mae", "rmse", "coverage")

@@ -219,3 +219,11 @@ def test_recent_window_forecast_continues_after_the_data(spark, trained):
     per = out.groupBy("station_id", "measure", "family").count().filter("count != 24")
     assert per.count() == 0
     out.unpersist()
+
+
+def test_error_map_keeps_every_backtest_row(spark, trained):
+    d, _ = trained
+    bt = fj.forecast_backtest(spark, d)
+    m = fj.station_forecast_error_map(spark, d)
+    assert m.count() == bt.count()
+    assert m.filter("name != trim(name)").count() == 0
