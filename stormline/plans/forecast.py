@@ -198,10 +198,11 @@ def arima_forecast(models: DataFrame, periods: int = 72, z: float = Z_975) -> Da
     step_col = (F.col("_pos") + 1).cast("int")
     yhat = F.col("_v.yhat")
     half = F.lit(z) * F.sqrt(F.col("_v.var"))
-    return exploded.select(*SERIES_KEYS, step_col.alias("step"),
-                           add_hours("last_ts", step_col).alias("ts"),
-                           yhat.alias("yhat"), (yhat - half).alias("lower"),
-                           (yhat + half).alias("upper"))
+    out = exploded.select(*SERIES_KEYS, step_col.alias("step"),
+                          add_hours("last_ts", step_col).alias("ts"),
+                          yhat.alias("yhat"), (yhat - half).alias("lower"),
+                          (yhat + half).alias("upper"))
+    return out.select(*FORECAST_COLUMNS)
 
 
 def _epoch() -> Column:
@@ -235,9 +236,10 @@ def additive_forecast(models: DataFrame, periods: int = 72) -> DataFrame:
     steps = ok.withColumn("step", F.explode_outer(F.sequence(F.lit(1), F.lit(periods))))
     steps = steps.withColumn("step", F.col("step").cast("int"))
     steps = steps.withColumn("ts", add_hours("last_ts", F.col("step")))
-    return steps.select(*SERIES_KEYS, "step", "ts", additive_curve(F.col("ts")).alias("yhat"),
-                        F.lit(None).cast("double").alias("lower"),
-                        F.lit(None).cast("double").alias("upper"))
+    out = steps.select(*SERIES_KEYS, "step", "ts", additive_curve(F.col("ts")).alias("yhat"),
+                       F.lit(None).cast("double").alias("lower"),
+                       F.lit(None).cast("double").alias("upper"))
+    return out.select(*FORECAST_COLUMNS)
 
 
 def forecast(models: DataFrame, family: str, periods: int = 72) -> DataFrame:
