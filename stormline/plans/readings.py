@@ -11,7 +11,9 @@ broadcast (or a sort-merge join with adaptive skew splitting beyond the
 threshold).  One station may hold a large share of all readings, so nothing is
 grouped by station alone: aggregations key on (station, hour) or finer, and the
 positional numbering of a station's readings is done per hour with per-hour
-offsets instead of one window over the whole station.
+offsets instead of one window over the whole station.  Resent copies are
+dropped by a deduplication that aggregates partially in each map task, so a
+reading resent many times never piles up in one task.
 """
 
 from __future__ import annotations
@@ -77,13 +79,13 @@ def valid_hourly_readings(checked: DataFrame) -> DataFrame:
 def hourly_observations(checked: DataFrame) -> DataFrame:
     """Mean temperature and humidity per station and hour.
 
-    Keeps hours with at least one valid reading of each measure.  Copies share
-    every column, so deduplicating within (station, hour) is exact; hashing by
-    (station, hour) once serves both the deduplication and the aggregation.
+    Keeps hours with at least one valid reading of each measure.  Copies are
+    dropped first: the deduplication aggregates partially in every map task,
+    so even a reading resent a huge number of times leaves one row per task
+    before any shuffle.  The hourly means then aggregate by (station, hour).
     """
     valid = valid_hourly_readings(checked)
-    deduped = (valid.repartition("station_id", "ts")
-               .dropDuplicates(["station_id", "ts", "measure", "reading_id"]))
+    deduped = valid.dropDuplicates(["measure", "reading_id"])
     is_t = F.col("measure") == "temp"
     is_h = F.col("measure") == "hum"
     agg = deduped.groupBy("station_id", "ts").agg(
@@ -190,11 +192,8 @@ def positional_index(rows: DataFrame, keys: list[str], order: list[str],
 
 def station_positional_pairs(checked: DataFrame) -> DataFrame:
     """Pair each station's i-th valid temperature and i-th valid humidity reading."""
-    # Copies share every column: deduplicate inside the (station, measure, hour)
-    # hashing that the numbering needs anyway.
-    valid = (valid_hourly_readings(checked)
-             .repartition("station_id", "measure", "ts")
-             .dropDuplicates(["station_id", "measure", "ts", "reading_id"]))
+    # Copies are dropped with map-side partial aggregation before any shuffle.
+    valid = valid_hourly_readings(checked).dropDuplicates(["measure", "reading_id"])
     numbered = positional_index(valid, ["station_id", "measure"], ["observed_at", "reading_id"],
                                 "ts")
     temp = numbered.filter(F.col("measure") == "temp").select(
