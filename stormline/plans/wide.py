@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.functions.expressions import present, strip_ws
@@ -54,10 +54,16 @@ def load_export(spark: SparkSession, tables_dir: str, name: str,
 
 
 def first_lines(export: DataFrame) -> DataFrame:
-    """Lines whose datetime parses, keeping only the first line of a repeated datetime."""
+    """Lines whose datetime parses, keeping only the first line of a repeated datetime.
+
+    ``min_by`` aggregates partially before the shuffle, so a datetime repeated on
+    many lines never gathers them all in one task.
+    """
     parsed = export.withColumn("ts", parse_datetime(TIME_COLUMN)).filter(F.col("ts").isNotNull())
-    w = Window.partitionBy("ts").orderBy("row_idx")
-    return parsed.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).drop("_first")
+    cols = [c for c in parsed.columns if c != "ts"]
+    line = F.struct(*[F.col(f"`{c}`") for c in cols])
+    first = parsed.groupBy("ts").agg(F.min_by(line, F.col("row_idx")).alias("_line"))
+    return first.select("ts", *[F.col("_line").getField(c).alias(c) for c in cols])
 
 
 def to_long(export: DataFrame, cities: Sequence[str], measure: str | None = None) -> DataFrame:
