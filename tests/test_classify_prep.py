@@ -78,3 +78,21 @@ def test_keyed_draws_ignore_partitioning(spark):
     s2 = cl.split_samples(b.repartition(5)).filter("split = 'train'")
     assert keys(s1) == keys(s2)
     assert keys(cl.bernoulli_sample(clean.repartition(2), 0.3)) == keys(cl.bernoulli_sample(clean.repartition(9), 0.3))
+
+
+def test_sampling_laws(spark):
+    clean = cl.clean_samples(cl.load_samples(spark, tables("sf0.01"))).cache()
+    n = clean.count()
+    for f in (0.0, 0.3, 1.0):
+        kept = cl.bernoulli_sample(clean, f).count()
+        assert abs(kept - n * f) <= 4 * (n * f * (1 - f)) ** 0.5
+    counts = {r["class"]: r["count"] for r in clean.groupBy("class").count().collect()}
+    m, big = min(counts.values()), max(counts.values())
+    minority = min(counts, key=counts.get)
+    balanced = cl.balanced_samples(clean)
+    got = {r["class"]: r["count"] for r in balanced.groupBy("class").count().collect()}
+    assert got[minority] == m
+    majority = 1 - minority
+    assert abs(got[majority] - m) <= 4 * (m * (1 - m / big)) ** 0.5
+    assert balanced.join(clean, cl.KEY, "left_anti").count() == 0
+    clean.unpersist()
