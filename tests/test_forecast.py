@@ -227,3 +227,18 @@ def test_error_map_keeps_every_backtest_row(spark, trained):
     m = fj.station_forecast_error_map(spark, d)
     assert m.count() == bt.count()
     assert m.filter("name != trim(name)").count() == 0
+
+
+def test_additive_fits_beat_the_spread_in_sample(spark, trained):
+    d, _ = trained
+    models = fj.stored_models(spark, d, "additive").filter("status = 'ok'")
+    window = fj.training_window_plan(spark, d)
+    joined = window.join(models.drop("n_obs"), ["station_id", "measure"])
+    fitted = joined.withColumn("fit", fc.additive_curve(F.col("ts")))
+    per = fitted.groupBy("station_id", "measure").agg(
+        F.avg(F.abs(F.col("fit") - F.col("y"))).alias("mae"),
+        F.stddev_pop("y").alias("sd"),
+        F.max("ts").alias("hi"), F.min("ts").alias("lo"))
+    two_days = per.filter(F.col("hi") >= F.col("lo") + F.expr("INTERVAL 48 HOURS"))
+    assert two_days.count() > 0
+    assert two_days.filter(F.col("mae") >= F.col("sd")).count() == 0
