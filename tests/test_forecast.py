@@ -242,3 +242,13 @@ def test_additive_fits_beat_the_spread_in_sample(spark, trained):
     two_days = per.filter(F.col("hi") >= F.col("lo") + F.expr("INTERVAL 48 HOURS"))
     assert two_days.count() > 0
     assert two_days.filter(F.col("mae") >= F.col("sd")).count() == 0
+
+
+def test_ok_arima_models_are_stationary_and_invertible(spark, trained):
+    d, _ = trained
+    rows = fj.stored_models(spark, d, "arima").filter("status = 'ok'").collect()
+    assert rows
+    for r in rows:
+        assert len(r.ar) == r.p and len(r.ma) == r.q and r.d in (0, 1, 2)
+        assert arima._roots_ok(np.array(r.ar), -1.0) and arima._roots_ok(np.array(r.ma), 1.0)
+        assert r.sigma2 >= 0
