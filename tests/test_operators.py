@@ -58,3 +58,17 @@ def test_hour_spine_and_future_frame(spark):
     fut = future_frame(hist, ["k"], "ts", 2).orderBy("step").collect()
     assert [r.ts for r in fut] == [dt.datetime(2024, 1, 31, 0), dt.datetime(2024, 1, 31, 1)]
     assert hist.agg(F.max("ts")).first()[0] < fut[0].ts
+
+
+def test_file_order_spans_several_files(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    folder = tempfile.mkdtemp(prefix="parts-")
+    values = list(range(25))
+    # A table written in three parts; positions continue across files in path order.
+    for i, chunk in enumerate([values[:7], values[7:19], values[19:]]):
+        pq.write_table(pa.table({"v": chunk}), os.path.join(folder, f"part-{i}.parquet"))
+    from stormline.sources.tables import with_file_order
+    df = with_file_order(spark.read.parquet(folder).repartition(4))
+    got = sorted((r.row_idx, r.v) for r in df.collect())
+    assert got == list(enumerate(values))
