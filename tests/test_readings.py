@@ -54,3 +54,16 @@ def test_rerun_replaces_observations(spark):
     first = jobs.hourly_observations(spark, d).count()
     second = jobs.hourly_observations(spark, d).count()
     assert first == second > 0
+
+
+def test_positional_pairs_exact_across_many_partitions(spark):
+    d = tables("sf0.01")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = jobs.station_positional_pairs(spark, d)
+        assert_same_rows(df, reference_sql.load("station_positional_pairs"), d)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
