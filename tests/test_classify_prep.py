@@ -96,3 +96,24 @@ def test_sampling_laws(spark):
     assert abs(got[majority] - m) <= 4 * (m * (1 - m / big)) ** 0.5
     assert balanced.join(clean, cl.KEY, "left_anti").count() == 0
     clean.unpersist()
+
+
+def test_request_tokens_match_exactly(spark):
+    import datetime as dt
+    t = dt.datetime(2024, 4, 1, 9, 30)
+    # Made-up request log rows for the test.
+    rows = [(1, 10, "v1", "24horas", t), (2, 10, " v2", "24horas", t), (3, 10, "V1", "48horas", t),
+            (4, 10, "v2", "48horas ", t), (5, 10, "v2", "24", t), (6, 99, "v1", "72horas", t),
+            (7, 10, None, None, t), (1, 10, "v1", "24horas", t)]
+    requests = spark.createDataFrame(
+        rows, "request_id long, station_id long, api_version string, horizon string, "
+              "requested_at timestamp_ntz")
+    stations = spark.createDataFrame([(10,)], "station_id long")
+    got = {r.request_id: (r.accepted, r.reason, r.hours, r.family)
+           for r in rq.validate_requests(requests, stations).collect()}
+    assert got == {1: (True, None, 24, "arima"), 2: (False, "bad_version", 24, None),
+                   3: (False, "bad_version", 48, None), 4: (False, "bad_horizon", None, "additive"),
+                   5: (False, "bad_horizon", None, "additive"),
+                   6: (False, "unknown_station", 72, "arima"), 7: (False, "bad_version", None, None)}
+    labels = rq.request_hour_labels(rq.validate_requests(requests, stations)).orderBy("step").collect()
+    assert [r.hour for r in labels[:2]] == ["2024-04-01 09:00", "2024-04-01 10:00"] and len(labels) == 24
