@@ -48,3 +48,13 @@ def test_time_parse_rejects_impossible(spark):
 def test_slot_hours_must_divide_day(spark):
     with pytest.raises(ValueError):
         inc.busiest_time_slots(spark.createDataFrame([Row(incident_id=1, occurred="1/1/24 1:00")]), 5)
+
+
+def test_category_normalisation_keeps_inner_characters(spark):
+    # Made-up incident categories for the test, one with an en dash.
+    cats = ["theft - from vehicle", "  THEFT - FROM VEHICLE ", "Assault – simple", "", "   ",
+            None, "fraud\tcard"]
+    rows = [Row(incident_id=i, category=c) for i, c in enumerate(cats)] + [Row(incident_id=0, category=cats[0])]
+    df = spark.createDataFrame(rows, "incident_id long, category string")
+    got = {r.category: r.n for r in inc.counts_by_category(df).collect()}
+    assert got == {"THEFT - FROM VEHICLE": 2, "ASSAULT – SIMPLE": 1, None: 3, "FRAUD\tCARD": 1}
