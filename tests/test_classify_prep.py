@@ -117,3 +117,13 @@ def test_request_tokens_match_exactly(spark):
                    6: (False, "unknown_station", 72, "arima"), 7: (False, "bad_version", None, None)}
     labels = rq.request_hour_labels(rq.validate_requests(requests, stations)).orderBy("step").collect()
     assert [r.hour for r in labels[:2]] == ["2024-04-01 09:00", "2024-04-01 10:00"] and len(labels) == 24
+
+
+def test_cast_outcomes(spark):
+    from stormline.functions.expressions import cast_outcome
+    texts = ["3", "3.7", "-3.7", " 4 ", "x", "", "3000000000", None, "NA", "?", "-", "1.0", "4 "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(cast_outcome("t")).collect()]
+    assert got == ["integer", "truncated", "truncated", "padded", "not_numeric", "empty",
+                   "out_of_range", "null", "not_numeric", "not_numeric", "not_numeric",
+                   "truncated", "padded"]
