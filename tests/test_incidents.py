@@ -58,3 +58,16 @@ def test_category_normalisation_keeps_inner_characters(spark):
     df = spark.createDataFrame(rows, "incident_id long, category string")
     got = {r.category: r.n for r in inc.counts_by_category(df).collect()}
     assert got == {"THEFT - FROM VEHICLE": 2, "ASSAULT – SIMPLE": 1, None: 3, "FRAUD\tCARD": 1}
+
+
+def test_slot_counts_sum_to_valid_incidents(spark):
+    incidents = inc.load_incidents(spark, tables("odd"))
+    slots = inc.busiest_slots_by_district(incidents, 1, None)
+    per = {r.district: r.n for r in slots.groupBy("district").agg({"n": "sum"})
+           .withColumnRenamed("sum(n)", "n").collect()}
+    valid = inc.valid_time_incidents(incidents, ["district"]).filter("district is not null")
+    want = {r.district: r["count"] for r in valid.groupBy("district").count().collect()}
+    assert per == want
+    overall = inc.busiest_time_slots(incidents, 4, None).collect()
+    assert len(overall) == 6 and sum(r.n for r in overall) == valid.count() + \
+        inc.valid_time_incidents(incidents, ["district"]).filter("district is null").count()
