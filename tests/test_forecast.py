@@ -252,3 +252,11 @@ def test_ok_arima_models_are_stationary_and_invertible(spark, trained):
         assert len(r.ar) == r.p and len(r.ma) == r.q and r.d in (0, 1, 2)
         assert arima._roots_ok(np.array(r.ar), -1.0) and arima._roots_ok(np.array(r.ma), 1.0)
         assert r.sigma2 >= 0
+
+
+def test_plain_horizons_are_accepted():
+    assert fj.parse_request("v1", 24) == ("arima", 24)
+    assert fj.parse_request("v2", "48") == ("additive", 48)
+    assert fj.parse_request("v1", "72horas") == ("arima", 72)
+    with pytest.raises(ValueError):
+        fj.parse_request("v1", True)
