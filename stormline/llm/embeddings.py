@@ -77,7 +77,7 @@ def embedding_groups(rows: DataFrame, key: str, vector: str, label: str, least_c
     centroids = {}
     for length, n in copies.groupBy("length").count().collect():
         sample = (copies.where(F.col("length") == length).orderBy(F.xxhash64("first")).limit(sample_rows)
-                  .select("vector").toPandas())
+                  .select("vector").toArrow().to_pandas())
         centroids[length] = spherical_kmeans(_unit(sample["vector"]), max(1, min(1024, n // cell_rows)))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

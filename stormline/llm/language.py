@@ -60,7 +60,7 @@ def text_model(docs: DataFrame, text: str, declared: str, languages: tuple[str,
 
     counts = (rows.select(F.col(declared).alias("declared"), F.col(text).alias("text"))
               .mapInPandas(count, "language string, gram int, n long")
-              .groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas())
+              .groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     seen = np.full((BINS, len(languages) + 1), 0.5)
     for i, language in enumerate(languages):
         own = counts[counts["language"] == language]

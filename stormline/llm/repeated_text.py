@@ -118,7 +118,7 @@ def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
     place = F.shiftrightunsigned("context", 64 - TABLE_BITS)
     words = (twice.groupBy(F.shiftright(place, 6).alias("word"))
              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(context, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))
-             .toPandas())  # at most 2**21 rows, however large the corpus
+             .toArrow().to_pandas())  # at most 2**21 rows, however large the corpus
     filled = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
     filled[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
     known = spark.sparkContext.broadcast(filled)
