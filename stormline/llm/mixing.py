@@ -102,10 +102,11 @@ def mixture(docs: DataFrame, key: str, text: str, source: str, weights: tuple[fl
             share: float = 1.5, most: float = 2.0, block: int = 2048, salt: int = 0) -> tuple[DataFrame, DataFrame]:
     """The documents with their place in the mix, and the pieces that the mix takes.
 
-    The first table has key, row, size, source_size and target; the second has slot,
-    row, first_word and n_words: read by slot, it is the mix.  ``row`` joins them; copies
-    of a row (same key and text) are told apart by ``copy``.  Texts without words take no
-    part.  A null source is a source like any other.  ``most`` is at most 2.
+    The first table has key, copy, row, size, source_size and target; the second has slot,
+    copy, pass, first_word and n_words: read by slot, it is the mix.  ``copy`` joins them
+    and numbers the rows, ``row`` is a hash of key and text.  ``pass`` is 1 where a document
+    is taken for the second time.  Texts without words take no part.  A null source is a
+    source like any other.  ``most`` is at most 2.
     """
     if not 0 < most <= 2:
         raise ValueError("most must be above 0 and at most 2")
@@ -126,15 +127,33 @@ def mixture(docs: DataFrame, key: str, text: str, source: str, weights: tuple[fl
     at = F.col("pass") * F.col("source_size") + F.col("start")
     blocks = F.sequence(F.floor(at / block), F.floor((at + F.col("size") - 1) / block))
     pieces = (passes.where(at < F.round("target"))
-              .select("copy", "source_no", "size", "target", at.alias("at"), F.explode(blocks).alias("turn")))
+              .select("copy", "pass", "source_no", "size", "target", at.alias("at"), F.explode(blocks).alias("turn")))
     schedule = _schedule(targets, block, salt)
     begin = F.greatest("at", F.col("turn") * block)
     end = F.least(F.col("at") + F.col("size"), (F.col("turn") + 1) * block, F.round("target").cast("long"))
     taken = (pieces.join(schedule, ["source_no", "turn"]).where(begin < end)
-             .select("slot", "copy", (begin - F.col("at")).alias("first_word"), (end - begin).alias("n_words")))
+             .select("slot", "copy", "pass", (begin - F.col("at")).alias("first_word"), (end - begin).alias("n_words")))
     return placed.select("key", "copy", "row", "size", "source_size", "target"), taken
 
 
+def mixed_texts(docs: DataFrame, key: str, text: str, source: str, **settings: float) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, a text cut where its source's share ends.
+
+    ``settings`` are those of ``mixture``.
+    """
+    placed, pieces = mixture(docs, key, text, source, **settings)
+    placed = placed.select("copy", "row", "size")
+    takes = pieces.groupBy("copy", "pass").agg(F.sum("n_words").alias("words")).join(placed, "copy")
+    takes = settled(takes.select(F.col("row").alias("_row"), F.when(F.col("words") < F.col("size"), F.col("words")).alias("_words")))
+    columns = docs.columns
+    docs = docs.withColumn("_row", row_hash(key, text))
+    if placed.select("row").distinct().count() < placed.count():
+        docs = docs.dropDuplicates(["_row"])  # ``takes`` has an entry for every copy
+    start = F.array_join(F.slice(F.split(F.regexp_replace(text, f"^{SPACE}", ""), SPACE), 1, F.col("_words").cast("int")), " ")
+    return (docs.join(small_side(takes), "_row")
+            .withColumn(text, F.when(F.col("_words").isNull(), F.col(text)).otherwise(start)).select(*columns))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of each document's words the mix takes, beside its source's size and target."""
     docs, pieces = mixture(table(spark, tables_dir, "documents"), "doc_id", "text", "source")

@@ -163,13 +163,14 @@ def read_training_order(spark: SparkSession, path: str, length: int) -> DataFram
         decode, "slot long, shard int, record long, doc_id long, n_tokens int, tokens array<int>")
 
 
-def training_order(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Tokenise and write all documents in training order; return each sequence's slot and document.
+def default_vocabulary() -> str:
+    """A byte-pair vocabulary for several languages, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
-    ``vocabulary`` defaults to ``byte_bpe_multi_50k.tiktoken`` in the folder that the
-    environment variable TOKENIZER_DIR names.
-    """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+def training_order(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokenise and write all documents in training order; return each sequence's slot and document."""
     path = f"{shared_dir(spark)}/training-order-{uuid.uuid4().hex}"
-    written = write_training_order(table(spark, tables_dir, "documents"), "doc_id", "text", vocabulary, path)
+    written = write_training_order(table(spark, tables_dir, "documents"), "doc_id", "text",
+                                   vocabulary or default_vocabulary(), path)
     return written.drop("tokens")
