@@ -41,15 +41,15 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return grams[: ends[-1] if len(ends) else 0][inside[: ends[-1] if len(ends) else 0]], sizes
 
 
-def text_model(docs: DataFrame, text: str, declared: str, languages: tuple[str, ...] = LANGUAGES,
+def text_model(docs: DataFrame, key: str, text: str, declared: str, languages: tuple[str, ...] = LANGUAGES,
                training_rows: int = 20_000) -> np.ndarray:
     """Log-probabilities of hashed trigrams, one column a language, a last one for any other.
 
-    Learns from about ``training_rows`` rows, drawn by a hash of their text, as declared.
+    Learns from about ``training_rows`` rows, drawn by a hash of their key, as declared.
     """
     ship_package(docs.sparkSession)
     keep = max(1, math.ceil(docs.count() / training_rows))
-    rows = docs.where(F.col(declared).isin(*languages) & (F.pmod(F.xxhash64(text), F.lit(keep)) == 0))
+    rows = docs.where(F.col(declared).isin(*languages) & (F.pmod(F.xxhash64(key), F.lit(keep)) == 0))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -145,7 +145,7 @@ def identify(docs: DataFrame, key: str, text: str, declared: str, host: str, mod
 
 def page_text(html: Column) -> Column:
     """The words of a page: without scripts, styles, comments, tags and entities."""
-    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", " ")
+    return F.regexp_replace(html, r"(?is)<(?:(script|style)\b.*?</\1\s*>|!--.*?-->|[^>]*>)|&#?\w+;", " ")
 
 
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,4 +153,4 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = table(spark, tables_dir, "pages").select(
         "page_id", page_text(F.col("html")).alias("text"), F.expr("try_parse_url(url, 'HOST')").alias("host"),
         F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1)).alias("declared"))
-    return identify(pages, "page_id", "text", "declared", "host", text_model(pages, "text", "declared"))
+    return identify(pages, "page_id", "text", "declared", "host", text_model(pages, "page_id", "text", "declared"))
