@@ -16,7 +16,7 @@ from stormline.session import shared_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are in none of the known languages, or hold no letters."""
-    model = language.text_model(docs, "text", "lang")
+    model = language.text_model(docs, "doc_id", "text", "lang")
     found = language.identify(docs, "doc_id", "text", "lang", "source", model)
     return without(docs, found.where("language IS NULL"), "doc_id")
 
