@@ -9,7 +9,6 @@ own hashes brought together, sorted and compared, so unrepeated text never moves
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,14 +19,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..session import ship_package
 from .common import row_hash, settled, table
 
-#: A trigger is a window of this many bytes; one window in TRIGGER_EVERY is one.
+#: A trigger is a window of this many bytes; one window in TRIGGER_EVERY is one.  Where none
+#: is near, one in COMMON_EVERY serves.
 WINDOW = 16
 TRIGGER_EVERY = 64
+COMMON_EVERY = 8
 #: Strings that start up to so many bytes apart before the same trigger share a context.
 STEP = 64
 #: Contexts that occur twice are looked up in a bit table of 2**27 bits (16 MB).
 TABLE_BITS = 27
 
+#: Within a context, so many bytes of a string's hash tell it from others.
+HASH_BYTES = 6
+NAMES = ["context", "row", "start", "end", "strings"]
+
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 
@@ -84,12 +89,21 @@ def contexts(hashes: Hashes, size: int, length: int) -> tuple[np.ndarray, np.nda
     fits = first < end
     trigger, step, first, end = trigger[fits], step[fits], first[fits], end[fits]
     keys = hashes.at(trigger, length - STEP * (step + 1)) + step.astype(np.uint64)
-    # Strings without a trigger near enough stand for themselves.
+    # Text that repeats itself may have no trigger for long; strings there use commoner ones.
     covered = np.zeros(count + 1, np.int32)
     np.add.at(covered, first, 1)
     np.add.at(covered, end, -1)
     alone = np.flatnonzero(np.cumsum(covered[:-1]) == 0)
-    return (np.r_[keys, hashes.at(alone, length)], np.r_[first, alone], np.r_[end, alone + 1])
+    common = np.flatnonzero(windows < np.uint64(2**64 // COMMON_EVERY)) if len(alone) else triggers
+    following = np.r_[common, size + length][np.searchsorted(common, alone)]
+    step = np.minimum((following - alone) // STEP, steps)
+    following = np.where(step < steps, following, alone)  # without any, strings stand for themselves
+    new = np.r_[True, (np.diff(alone) > 1) | (np.diff(following) != 0) | (np.diff(step) != 0)][: len(alone)]
+    at = np.flatnonzero(new)
+    begin, stop = alone[at], alone[np.r_[at[1:], len(alone)][: len(at)] - 1] + 1
+    step, following = step[at], following[at]
+    more = hashes.at(following, np.where(step < steps, length - STEP * (step + 1), length)) + (step + steps).astype(np.uint64)
+    return np.r_[keys, more], np.r_[first, begin], np.r_[end, stop]
 
 
 def _texts(batch: pa.RecordBatch, column: int, least: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -99,6 +113,25 @@ def _texts(batch: pa.RecordBatch, column: int, least: int) -> Iterator[tuple[int
             yield i, np.frombuffer(data, np.uint8)
 
 
+def _runs(found: np.ndarray, rows: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    """Row, start and end of each run of neighbouring places that are ``found``."""
+    rows, places = rows[found], places[found]
+    new = np.r_[True, (rows[1:] != rows[:-1]) | (places[1:] != places[:-1] + 1)][: len(rows)]
+    starts = np.flatnonzero(new)
+    ends = np.r_[starts[1:], len(rows)][: len(starts)] - 1
+    return [rows[starts], places[starts].astype(np.int32), (places[ends] + 1).astype(np.int32)]
+
+
+def _seen_again(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values occur more than once, and which are the first of their kind."""
+    order = np.argsort(values, kind="stable")
+    same = values[order][1:] == values[order][:-1]
+    again, first = np.zeros(len(values), bool), np.ones(len(values), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    first[order[1:][same]] = False
+    return again, first
+
+
 def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
     """(row, start, end) of all strings of ``length`` bytes in ``text`` that occur more than once.
 
@@ -116,67 +149,71 @@ def repeated_strings(rows: DataFrame, length: int) -> DataFrame:
 
     twice = rows.select("text").mapInArrow(list_keys, "context long").groupBy("context").count().where("count > 1")
     place = F.shiftrightunsigned("context", 64 - TABLE_BITS)
-    words = (twice.groupBy(F.shiftright(place, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(context, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))
-             .toArrow().to_pandas())  # at most 2**21 rows, however large the corpus
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(context, {64 - TABLE_BITS}) & 63 as int))")
+    words = (twice.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+             .toArrow())  # at most 2**21 rows, however large the corpus
     filled = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
-    filled[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    filled[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
     known = spark.sparkContext.broadcast(filled)
 
     def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Strings that may occur twice, by context; null strings are runs already known to."""
         for b in batches:
-            ids = b.column(0).to_numpy()
+            ids, found = b.column(0).to_numpy(), []
             for i, data in _texts(b, 1, length):
                 hashes = Hashes(data)
                 keys, first, end = contexts(hashes, len(data), length)
                 at = keys >> np.uint64(64 - TABLE_BITS)
                 maybe = (known.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
-                keys, first, end = keys[maybe], first[maybe], end[maybe]
-                if not len(keys):
-                    continue
-                own = np.repeat(first - (np.cumsum(end - first) - (end - first)), end - first)
-                strings = hashes.at(own + np.arange(len(own)), length)
-                offsets = np.r_[0, np.cumsum(end - first) * 8].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), ids[i])), pa.array(first.astype(np.int32)),
-                     pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(strings)])],
-                    ["context", "row", "first", "strings"])
+                if maybe.any():
+                    keys, first, sizes = keys[maybe], first[maybe], (end - first)[maybe]
+                    places = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+                    found.append((keys, np.full(len(keys), i), first, sizes, places, hashes.at(places, length)))
+            if not found:
+                continue
+            keys, text, first, sizes, places, strings = map(np.concatenate, zip(*found))
+            # What repeats within the batch is settled here; other batches need it only once.
+            again, fresh = _seen_again(strings)
+            row, start, end = _runs(again, np.repeat(text, sizes), places)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)[:1].repeat(len(row))), pa.array(ids[row]), pa.array(start), pa.array(end),
+                 pa.nulls(len(row), pa.binary())], NAMES)
+            kept = np.add.reduceat(fresh, np.cumsum(sizes) - sizes, dtype=np.int64) > 0
+            short = strings[np.repeat(kept, sizes)].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+            keys, text, first, sizes = keys[kept], text[kept], first[kept], sizes[kept]
+            offsets = np.r_[0, np.cumsum(sizes) * HASH_BYTES].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(ids[text]), pa.array(first.astype(np.int32)),
+                 pa.array((first + sizes).astype(np.int32)),
+                 pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(short)])], NAMES)
+
+    def equal(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        """Runs of strings that occur twice among rows that hold all strings of their contexts."""
+        part = pa.Table.from_batches(held)
+        context, row, first, end = (part.column(i).to_numpy() for i in range(4))
+        settled_ = part.column(4).is_null().to_numpy()
+        sizes = np.where(settled_, 0, end - first).astype(np.int64)
+        short = np.frombuffer(b"".join(part.column(4).drop_null().to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
+        strings = np.zeros((len(short), 8), np.uint8)
+        strings[:, :HASH_BYTES] = short
+        strings = _mixed(strings.view(np.uint64).reshape(-1) ^ _mixed(np.repeat(context, sizes).view(np.uint64)))
+        places = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        runs = _runs(_seen_again(strings)[0], np.repeat(row, sizes), places)
+        return pa.RecordBatch.from_arrays([pa.array(np.r_[a[settled_], b]) for a, b in zip((row, first, end), runs)], NAMES[1:4])
 
     def find_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def equal(table_: pa.Table) -> pa.RecordBatch:
-            held = table_.combine_chunks()
-            strings = held.column(3).combine_chunks() if held.num_rows else pa.array([], pa.binary())
-            strings = strings.chunk(0) if isinstance(strings, pa.ChunkedArray) else strings
-            sizes = pa.compute.binary_length(strings).to_numpy() // 8
-            values = np.frombuffer(b"".join(strings.to_pylist()), np.uint64)
-            order = np.argsort(values)
-            same = values[order][1:] == values[order][:-1]
-            again = np.zeros(len(values) + 1, bool)
-            again[order[1:][same]] = True
-            again[order[:-1][same]] = True
-            begins = np.cumsum(sizes) - sizes
-            edge = np.zeros(len(values) + 1, bool)
-            edge[begins] = True
-            starts = np.flatnonzero(again & (edge | ~np.r_[False, again[:-1]]))
-            ends = np.flatnonzero(again[:-1] & (edge[1:] | ~again[1:])) + 1
-            entry = np.searchsorted(begins, starts, side="right") - 1
-            base = held.column(2).to_numpy()[entry] - begins[entry]
-            return pa.RecordBatch.from_arrays([pa.array(held.column(1).to_numpy()[entry]), pa.array((starts + base).astype(np.int32)),
-                                               pa.array((ends + base).astype(np.int32))], ["row", "start", "end"])
-
         held: list[pa.RecordBatch] = []
         for b in batches:
             keys = b.column(0).to_numpy()
             cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0  # the last context may go on
-            if cut or (held and len(keys) and held[-1].column(0)[-1].as_py() != keys[0]):
-                held.append(b.slice(0, cut))
-                yield equal(pa.Table.from_batches(held))
+            if cut:
+                yield equal([*held, b.slice(0, cut)])
                 held = []
             held.append(b.slice(cut))
         if held:
-            yield equal(pa.Table.from_batches(held))
+            yield equal(held)
 
-    return (rows.mapInArrow(list_strings, "context long, row long, first int, strings binary")
+    return (rows.mapInArrow(list_strings, "context long, row long, start int, end int, strings binary")
             .repartition("context").sortWithinPartitions("context").mapInArrow(find_equal, "row long, start int, end int"))
 
 
