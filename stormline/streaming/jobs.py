@@ -37,7 +37,6 @@ from stormline.session import job_dir
 from stormline.sources.tables import read_table
 
 BATCH_COLUMN = "batch_id"
-ARRIVAL_DISORDER = "6 hours"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str],
@@ -159,17 +158,13 @@ VALIDATED_SCHEMA = ("request_id long, station_id long, api_version string, horiz
                     "family string")
 
 
-def request_validation_stream_run(requests: DataFrame, stations: DataFrame, out_dir: str,
-                                  arrival_disorder: str = ARRIVAL_DISORDER) -> None:
+def request_validation_stream_run(requests: DataFrame, stations: DataFrame, out_dir: str) -> None:
     """Validate requests as they arrive; rejected ones also go to a rejection table.
 
-    Retries are exact copies, so they share ``requested_at``; with requests
-    arriving in that order, remembering ids within a watermark on it finds every
-    retry while keeping the state bounded.
+    Retries are found by their id, however late they come.  No watermark discards
+    requests, so the state holds every id seen.
     """
-    timed = requests.withColumn("_arrival", F.col("requested_at").cast("timestamp"))
-    distinct = (timed.withWatermark("_arrival", arrival_disorder)
-                .dropDuplicatesWithinWatermark(["request_id"]).drop("_arrival"))
+    distinct = requests.dropDuplicates(["request_id"])
     validated = rq.validate_requests(distinct, stations, deduplicate=False)
     valid_path = f"{out_dir}/validated"
     rejected_path = f"{out_dir}/rejected"
@@ -202,21 +197,19 @@ CONTRIBUTION_SCHEMA = ("station_id long, ts timestamp_ntz, sum_temp double, n_te
 
 
 def observations_stream_run(temperature: DataFrame, humidity: DataFrame, stations: DataFrame,
-                            out_dir: str, arrival_disorder: str = ARRIVAL_DISORDER) -> None:
+                            out_dir: str) -> None:
     """Merge arriving readings into per-(station, hour) sums and counts.
 
     Invalid readings go to a quarantine as they arrive.  Late readings, by any
-    delay in observation time, add to their own hour.
+    delay, add to their own hour; resent copies are found by their id, so the state
+    holds every id seen.
     """
     def distinct(stream: DataFrame, measure: str) -> DataFrame:
-        # Each input keeps its own watermark; Spark advances by the slower one.
-        arrived = stream.select(F.lit(measure).alias("measure"), *rd.READING_COLUMNS,
-                                F.col("received_at").cast("timestamp").alias("_arrival"))
-        return (arrived.withWatermark("_arrival", arrival_disorder)
-                .dropDuplicatesWithinWatermark(["measure", "reading_id"]))
+        return (stream.select(F.lit(measure).alias("measure"), *rd.READING_COLUMNS)
+                .dropDuplicates(["reading_id"]))
 
     both = distinct(temperature, "temp").unionByName(distinct(humidity, "hum"))
-    checked = rd.with_reason(both.drop("_arrival"), stations)
+    checked = rd.with_reason(both, stations)
     parts_path = f"{out_dir}/contributions"
     quarantine_path = f"{out_dir}/quarantine"
 

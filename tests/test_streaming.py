@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pyarrow as pa
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -56,9 +57,14 @@ def test_incident_streams_survive_restart(spark):
                  ["slot_start", "slot_end", "n", "rank"])
 
 
+def _any_order(table):
+    """The rows shuffled, so that some arrive long after newer ones."""
+    return table.take(np.random.default_rng(5).permutation(table.num_rows))
+
+
 def test_request_stream_matches_batch(spark):
     d = tables("odd")
-    table = pq.read_table(os.path.join(d, "forecast_requests.parquet")).sort_by("requested_at")
+    table = _any_order(pq.read_table(os.path.join(d, "forecast_requests.parquet")))
     chunks = _chunks(table, 3)
     work = tempfile.mkdtemp(prefix="stream-")
     src = os.path.join(work, "src")
@@ -79,7 +85,7 @@ def test_observation_stream_matches_batch(spark):
     streams = {}
     staged = {}
     for name in ("temperature_readings", "humidity_readings"):
-        table = pq.read_table(os.path.join(d, f"{name}.parquet")).sort_by("received_at")
+        table = _any_order(pq.read_table(os.path.join(d, f"{name}.parquet")))
         staged[name] = _chunks(table, 3)
         _stage(staged[name], os.path.join(work, name), 2)
     stations = spark.read.parquet(os.path.join(d, "weather_stations.parquet"))
