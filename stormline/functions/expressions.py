@@ -41,15 +41,28 @@ def add_hours(ts: Column | str, hours: Column | int) -> Column:
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
-    """Whole hours from ``start`` to ``end``."""
-    return F.timestamp_diff("HOUR", F.col(start) if isinstance(start, str) else start,
-                            F.col(end) if isinstance(end, str) else end)
+    """Whole hours from ``start`` to ``end``, both zone-less."""
+    gap = _gap(start, end)
+    return (F.date_part(F.lit("DAY"), gap) * 24 + F.date_part(F.lit("HOUR"), gap)).cast("long")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end``, both zone-less."""
+    gap = _gap(start, end)
+    return (F.date_part(F.lit("DAY"), gap) * 86400.0 + F.date_part(F.lit("HOUR"), gap) * 3600
+            + F.date_part(F.lit("MINUTE"), gap) * 60 + F.date_part(F.lit("SECOND"), gap))
+
+
+def _gap(start: Column | str, end: Column | str) -> Column:
+    # Subtraction leaves zone-less timestamps alone; timestamp_diff reads them in the session's zone.
+    start = F.col(start) if isinstance(start, str) else start
+    return (F.col(end) if isinstance(end, str) else end) - start
 
 
 def hour_label(ts: Column | str) -> Column:
     """Render an hour as ``yyyy-MM-dd HH:mm``, the forecast service's label."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(ts, "yyyy-MM-dd HH:mm")
+    return F.substring(ts.cast("string"), 1, 16)
 
 
 def strip_ws(c: Column | str) -> Column:

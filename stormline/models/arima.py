@@ -42,7 +42,8 @@ def adf_statistic(x: np.ndarray) -> tuple[float, int] | None:
     differences.  Returns None when there are too few values to test.
     """
     m = len(x)
-    k = int(math.floor((m - 1) ** (1.0 / 3.0))) if m > 1 else 0
+    k = round(max(m - 1, 0) ** (1 / 3))
+    k -= k ** 3 > m - 1  # a cube's root can come out a little below it
     dx = np.diff(x)
     rows = len(dx) - k
     ncols = 3 + k

@@ -25,7 +25,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from stormline.functions.expressions import add_hours
+from stormline.functions.expressions import add_hours, seconds_between
 from stormline.operators.series import SERIES_KEYS
 from stormline.session import ship_package
 
@@ -212,9 +212,9 @@ def _epoch() -> Column:
 def additive_curve(ts: Column) -> Column:
     """The fitted additive curve at ``ts`` for the model row in scope."""
     from stormline.models.additive import SEASONALITIES
-    span = F.timestamp_diff("SECOND", F.col("first_ts"), F.col("last_ts")).cast("double")
-    t = F.timestamp_diff("SECOND", F.col("first_ts"), ts).cast("double") / span
-    days = F.timestamp_diff("SECOND", _epoch(), ts).cast("double") / F.lit(86400.0)
+    span = seconds_between("first_ts", "last_ts")
+    t = seconds_between("first_ts", ts) / span
+    days = seconds_between(_epoch(), ts) / F.lit(86400.0)
     hinge = F.aggregate(F.zip_with("changepoints", "deltas",
                                    lambda c, d: d * F.greatest(t - c, F.lit(0.0))),
                         F.lit(0.0), lambda a, x: a + x)
