@@ -104,7 +104,7 @@ def prepare_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Spl
     counts = feats.groupBy("split").count().collect()
     n = {r["split"]: r["count"] for r in counts}
     n_train, n_test = n.get("train", 0), n.get("test", 0)
-    parts = partitions_for(spark, n_train + n_test)
+    parts = partitions_for(n_train + n_test)
     train = _pinned(feats.filter(F.col("split") == "train").drop("split"), parts)
     test = _pinned(feats.filter(F.col("split") == "test").drop("split"), parts)
     held = keyed_uniform("tune", seed, cl.KEY) < F.lit(TUNE_SHARE)
@@ -119,15 +119,13 @@ def prepare_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Spl
 ROWS_PER_PARTITION = 200_000
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
-    """Partitions for cached training data: one per ``ROWS_PER_PARTITION`` rows.
+def partitions_for(rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for cached training data: one per ``rows_per_partition`` rows.
 
-    Small tables stay in one partition, so each of the many short tree-growing
-    jobs runs one task; large tables spread over up to the session's shuffle
-    partition count.
+    Tree growing samples by partition, so the number follows from the data alone;
+    the session's settings don't change the fitted models.
     """
-    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+    return max(1, -(-rows // rows_per_partition))
 
 
 def score(model, df: DataFrame) -> DataFrame:
