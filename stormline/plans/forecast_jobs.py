@@ -72,13 +72,20 @@ def forecast_training_run(spark: SparkSession, tables_dir: str,
 
 
 def stored_models(spark: SparkSession, tables_dir: str, family: str | None = None) -> DataFrame:
-    """The stored model table, trained first if it does not exist yet."""
+    """The stored model table, trained first unless it holds the wanted families.
+
+    An interrupted run leaves a folder without models, and a run of one family leaves
+    out the other; both are trained again.
+    """
     path = models_path(spark, tables_dir)
+    wanted = (family,) if family else fc.FAMILIES
     try:
-        return fc.load_models(spark, path, family)
+        missing = [f for f in wanted if fc.load_models(spark, path, f).isEmpty()]
     except AnalysisException:
-        forecast_training_run(spark, tables_dir)
-        return fc.load_models(spark, path, family)
+        missing = list(fc.FAMILIES)
+    if missing:
+        forecast_training_run(spark, tables_dir, tuple(missing))
+    return fc.load_models(spark, path, family)
 
 
 def arima_forecast(spark: SparkSession, tables_dir: str, periods: int = 72) -> DataFrame:
