@@ -84,12 +84,11 @@ def with_file_order(df: DataFrame, name: str = "row_idx") -> DataFrame:
                        F.col("_metadata.row_index").alias("_in_file"))
     per_file = tagged.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     from pyspark.sql import Window
-    # One row per file: the running offsets and their broadcast stay small.
     offsets = per_file.select(
         "_file",
         (F.sum("_rows").over(Window.orderBy("_file")
                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_rows")).alias("_offset"))
-    out = tagged.join(F.broadcast(offsets), "_file")
+    out = tagged.join(offsets, "_file")
     return out.select(*[F.col(f"`{c}`") for c in df.columns],
                       (F.col("_offset") + F.col("_in_file")).alias(name))

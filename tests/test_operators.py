@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stormline.operators.series import future_frame, hour_spine
-from stormline.operators.tables import align_by_position, drop_missing, round_labels, select_rename
+from stormline.operators.tables import align_by_position, drop_missing, round_labels
 from stormline.sources.tables import scan_csv, scan_csv_columns, write_csv
 
 
@@ -22,7 +22,7 @@ def test_csv_names_with_space_and_hyphen_survive(spark):
     assert df.columns == ["datetime", "San Francisco", "PredRCH_r1_-4"]
     two = scan_csv_columns(spark, path, ["San Francisco", "PredRCH_r1_-4"])
     assert two.columns == ["San Francisco", "PredRCH_r1_-4"]
-    renamed = select_rename(df, {"datetime": "DATE", "San Francisco": "TEMP"})
+    renamed = df.select(df["datetime"].alias("DATE"), df["San Francisco"].alias("TEMP"))
     assert renamed.columns == ["DATE", "TEMP"]
     out = os.path.join(folder, "out")
     write_csv(renamed, out)
