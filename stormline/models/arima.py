@@ -1,453 +1,100 @@
-"""Per-series ARIMA fitting in NumPy, run inside grouped pandas functions.
+"""The short solves behind the ARIMA fit, on sums of products that Spark has taken.
 
-* Differencing order by the augmented Dickey-Fuller test with a constant and a
-  trend (Said and Dickey, 1984), critical values from MacKinnon's response
-  surface.
-* Orders by the stepwise AIC search of Hyndman and Khandakar (2008), p and q
-  in 0..3, a constant allowed when d < 2.
-* Each candidate is estimated by conditional sum of squares: a Hannan-Rissanen
-  least-squares start, then damped Gauss-Newton.  Candidates that fail, or end
-  non-stationary or non-invertible, are skipped.
-
-One call handles one series of at most a few thousand values; Spark runs many
-series in parallel.
+A least-squares regression needs only the products of its columns, summed over the
+rows.  :mod:`stormline.plans.arima` sums them per series; here one small matrix per
+series gives the unit-root test and every candidate model.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 
-MIN_OBS = 10
 MAX_P = 3
 MAX_Q = 3
-MAX_D = 2
 
 # MacKinnon (2010) response surface for the 5% critical value of the ADF test
 # with a constant and a linear trend: tau_inf, beta_1, beta_2, beta_3.
 ADF_CT_5PCT = (-3.41049, -4.3904, -9.036, -45.374)
 
 
-def adf_critical_value(nobs: int) -> float:
-    t_inf, b1, b2, b3 = ADF_CT_5PCT
-    return t_inf + b1 / nobs + b2 / nobs ** 2 + b3 / nobs ** 3
-
-
-def adf_statistic(x: np.ndarray) -> tuple[float, int] | None:
-    """t-statistic of the lagged level in the ADF regression, and the regression size.
-
-    Regress dx[t] on a constant, a trend, x[t] and floor((m-1)^(1/3)) lagged
-    differences.  Returns None when there are too few values to test.
-    """
-    m = len(x)
-    k = round(max(m - 1, 0) ** (1 / 3))
-    k -= k ** 3 > m - 1  # a cube's root can come out a little below it
-    dx = np.diff(x)
-    rows = len(dx) - k
-    ncols = 3 + k
-    if rows <= ncols + 1:
-        return None
-    y = dx[k:]
-    cols = [np.ones(rows), np.arange(k, len(dx), dtype=float), x[k:-1]]
-    for i in range(1, k + 1):
-        cols.append(dx[k - i:len(dx) - i])
-    X = np.column_stack(cols)
-    beta, _, rank, _ = np.linalg.lstsq(X, y, rcond=None)
-    if rank < ncols:
-        return None
-    resid = y - X @ beta
-    s2 = resid @ resid / (rows - ncols)
-    cov = s2 * np.linalg.inv(X.T @ X)
-    se = math.sqrt(cov[2, 2]) if cov[2, 2] > 0 else 0.0
-    if se == 0.0:
-        return None
-    return beta[2] / se, rows
-
-
-def is_constant(x: np.ndarray) -> bool:
-    return len(x) == 0 or bool(np.all(x == x[0]))
+def moment_matrix(sums: np.ndarray, size: int) -> np.ndarray:
+    """The symmetric matrix whose upper triangle, row by row, is ``sums``."""
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = sums
+    return upper + np.triu(upper, 1).T
 
 
-def differencing_order(x: np.ndarray, max_d: int = MAX_D) -> int:
-    """Smallest d whose differenced series rejects a unit root at 5%, at most ``max_d``."""
-    d = 0
-    while d < max_d:
-        if is_constant(x):
-            break
-        res = adf_statistic(x)
-        if res is None:
-            # The regression is degenerate; a series that one difference makes
-            # constant (a straight line) still needs that difference.
-            if len(x) > 1 and is_constant(np.diff(x)):
-                d += 1
-            break
-        stat, nobs = res
-        if stat < adf_critical_value(nobs):
-            break
-        x = np.diff(x)
-        d += 1
-    return d
+def regress(moments: np.ndarray, y: int, xs: list[int]) -> tuple[np.ndarray, float, bool]:
+    """Regress variable ``y`` on ``xs``: coefficients, squared error, and whether they are unique."""
+    scale = np.sqrt(np.diag(moments)[xs])
+    scale[scale == 0] = 1.0
+    a = moments[np.ix_(xs, xs)] / np.outer(scale, scale)
+    b = moments[xs, y] / scale
+    coefs, _, rank, _ = np.linalg.lstsq(a, b, rcond=1e-12)
+    return coefs / scale, max(moments[y, y] - b @ coefs, 0.0), rank == len(xs)
 
 
-def _ma_impulse(theta: np.ndarray, n: int, tol: float = 1e-13) -> np.ndarray:
-    """Weights of 1 / (1 + theta_1 B + ... + theta_q B^q), up to n of them.
+def unit_root(moments: np.ndarray, lags: int) -> bool | None:
+    """Augmented Dickey-Fuller test at 5%: does the series keep a unit root?
 
-    For an invertible model the weights decay geometrically.  They are taken
-    from one FFT inversion of the polynomial when its tail shows they have
-    decayed below ``tol`` (so the periodic wrap-around is below rounding);
-    otherwise, for roots close to the unit circle, they are generated exactly by
-    the recursion h_k = -sum_j theta_j h_{k-j}.  Either way they are cut once
-    negligible.
+    The variables are a constant, a trend, the value and its ``lags + 1`` predecessors.
+    Returns None when the regression has too few rows or dependent columns.
     """
-    if n == 0:
-        return np.zeros(0)
-    q = len(theta)
-    if q == 0:
-        return np.ones(1)
-    size = max(256, 1 << int(math.ceil(math.log2(n + 256))))
-    poly = np.zeros(size)
-    poly[0] = 1.0
-    poly[1:q + 1] = theta
-    with np.errstate(divide="ignore", invalid="ignore"):
-        h = np.fft.irfft(1.0 / np.fft.rfft(poly), size)
-    if np.all(np.isfinite(h)) and np.max(np.abs(h[-256:])) < tol:
-        big = np.flatnonzero(np.abs(h[:n]) >= tol)
-        keep = int(big[-1]) + 1 if len(big) else 1
-        return h[:max(keep, 1)]
-    return _ma_impulse_exact(theta, n, tol)
-
-
-def _ma_impulse_exact(theta: np.ndarray, n: int, tol: float) -> np.ndarray:
-    """The recursion for the weights, in blocks by powers of its companion matrix."""
-    q = len(theta)
-    C = np.zeros((q, q))
-    C[0, :] = -np.asarray(theta, dtype=float)
-    if q > 1:
-        C[1:, :-1] = np.eye(q - 1)
-    block = 64
-    powers = [np.eye(q)]
-    for _ in range(block - 1):
-        powers.append(C @ powers[-1])
-    P = np.stack(powers)
-    step = C @ powers[-1]
-    state = np.zeros(q)
-    state[0] = 1.0
-    out = []
-    total = 0
-    while total < n:
-        vals = P[:, 0, :] @ state
-        out.append(vals)
-        total += block
-        if np.max(np.abs(vals)) < tol or np.max(np.abs(vals)) > 1e150:
-            break
-        state = step @ state
-    return np.concatenate(out)[:n]
-
-
-def _ma_filter_many(U: np.ndarray, h: np.ndarray) -> np.ndarray:
-    """Apply the MA filter (convolution with ``h``, truncated) to every column of U."""
-    if len(h) == 1 or not np.any(h[1:]):
-        return U.copy()
-    n = U.shape[0]
-    if len(h) <= 24:
-        out = U.copy()
-        for lag in range(1, min(len(h), n)):
-            out[lag:] += h[lag] * U[:n - lag]
-        return out
-    size = 1 << int(math.ceil(math.log2(n + len(h) - 1)))
-    spec = np.fft.rfft(U, size, axis=0) * np.fft.rfft(h, size)[:, None]
-    return np.fft.irfft(spec, size, axis=0)[:n]
-
-
-def _ma_filter(u: np.ndarray, h: np.ndarray) -> np.ndarray:
-    return _ma_filter_many(u[:, None], h)[:, 0]
-
-
-def _lag_matrix(w: np.ndarray, start: int, lags: int) -> np.ndarray:
-    n = len(w)
-    if lags == 0:
-        return np.zeros((n - start, 0))
-    return np.column_stack([w[start - i:n - i] for i in range(1, lags + 1)])
-
+    rows, columns = moments[0, 0], 3 + lags
+    if not rows > columns + 1:
+        return None
+    size = len(moments)
+    steps = np.eye(size)[2:-1] - np.eye(size)[3:]  # each value less the one before it
+    basis = np.vstack([steps[0], np.eye(size)[[0, 1, 3]], steps[1:lags + 1]])
+    tested = basis @ moments @ basis.T
+    coefs, error, unique = regress(tested, 0, list(range(1, columns + 1)))
+    if not unique or error <= 1e-12 * tested[0, 0]:
+        return None
+    spread = math.sqrt(error / (rows - columns) * np.linalg.inv(tested[1:, 1:])[2, 2])
+    t_inf, b1, b2, b3 = ADF_CT_5PCT
+    return bool(coefs[2] / spread >= t_inf + b1 / rows + b2 / rows ** 2 + b3 / rows ** 3)
 
-def _roots_ok(coefs: np.ndarray, sign: float, margin: float = 1e-6) -> bool:
-    """True when 1 + sign*sum(c_i z^i) has all roots outside the unit circle.
 
-    Schur-Cohn step-down: the polynomial is stable exactly when every
-    reflection coefficient of the recursion has magnitude below one.
-    """
-    a = [sign * float(c) for c in coefs]
-    while a and a[-1] == 0.0:
-        a.pop()
-    while a:
+def stable(coefs: np.ndarray, margin: float = 1e-6) -> bool:
+    """True when 1 + sum(c_i z^i) has all roots outside the unit circle (Schur-Cohn)."""
+    a = np.trim_zeros(np.asarray(coefs, dtype=float), "b")
+    while len(a):
         k = a[-1]
         if abs(k) >= 1.0 - margin:
             return False
-        m = len(a)
-        scale = 1.0 - k * k
-        a = [(a[i] - k * a[m - 2 - i]) / scale for i in range(m - 1)]
+        a = (a[:-1] - k * a[-2::-1]) / (1.0 - k * k)
     return True
 
 
-@dataclass
-class Fit:
-    p: int
-    q: int
-    const: bool
-    intercept: float
-    ar: np.ndarray
-    ma: np.ndarray
-    sse: float
-    resid: np.ndarray
-    aic: float
-    sigma2: float
-
-
-def _residuals(w: np.ndarray, p: int, q: int, const: bool, params: np.ndarray):
-    """CSS residuals e[p:], with the MA weights and lag matrix used to get them."""
-    n = len(w)
-    c = params[0] if const else 0.0
-    off = 1 if const else 0
-    phi = params[off:off + p]
-    theta = params[off + p:off + p + q]
-    lags = _lag_matrix(w, p, p)
-    e_in = w[p:] - c - (lags @ phi if p else 0.0)
-    h = _ma_impulse(theta, n - p) if q else np.ones(1)
-    return _ma_filter(e_in, h), h, lags
-
-
-def _jacobian(e: np.ndarray, h: np.ndarray, lags: np.ndarray, p: int, q: int,
-              const: bool) -> np.ndarray:
-    """Derivatives of the residuals with respect to (constant, AR, MA) parameters."""
-    m = len(e)
-    cols = []
-    if const:
-        cols.append(-np.ones(m))
-    for i in range(p):
-        cols.append(-lags[:, i])
-    for j in range(1, q + 1):
-        cols.append(-np.concatenate([np.zeros(j), e[:-j]]) if j < m else np.zeros(m))
-    return _ma_filter_many(np.column_stack(cols), h) if cols else np.zeros((m, 0))
-
+def candidates(moments: np.ndarray, d: int) -> list[dict]:
+    """Every stationary and invertible ARMA(p, q), with a constant when ``d`` < 2.
 
-def _hannan_rissanen(w: np.ndarray, p: int, q: int, const: bool) -> np.ndarray:
-    n = len(w)
-    k = (1 if const else 0) + p + q
-    if k == 0:
-        return np.zeros(0)
-    e_hat = np.zeros(n)
-    if q:
-        m = min(max(p, q) + 6, max(1, n // 4))
-        X = _lag_matrix(w, m, m)
-        if const:
-            X = np.column_stack([np.ones(n - m), X])
-        b, *_ = np.linalg.lstsq(X, w[m:], rcond=None)
-        e_hat[m:] = w[m:] - X @ b
-    start = max(p, q)
-    cols = []
-    if const:
-        cols.append(np.ones(n - start))
-    for i in range(1, p + 1):
-        cols.append(w[start - i:n - i])
-    for j in range(1, q + 1):
-        cols.append(e_hat[start - j:n - j])
-    X = np.column_stack(cols)
-    b, *_ = np.linalg.lstsq(X, w[start:], rcond=None)
-    off = 1 if const else 0
-    # Pull a start outside the admissible region back toward zero.
-    for _ in range(20):
-        if _roots_ok(b[off:off + p], -1.0) and _roots_ok(b[off + p:], 1.0):
-            break
-        b[off:] *= 0.7
-    return b
-
-
-def _warm_start(best: Fit, w: np.ndarray, p: int, q: int, const: bool) -> np.ndarray:
-    """Start a neighbouring order from the best fit so far, padded or truncated."""
-    ar = np.zeros(p)
-    ar[:min(p, best.p)] = best.ar[:min(p, best.p)]
-    ma = np.zeros(q)
-    ma[:min(q, best.q)] = best.ma[:min(q, best.q)]
-    parts = [ar, ma]
-    if const:
-        c = best.intercept if best.const else float(np.mean(w)) * (1.0 - float(np.sum(ar)))
-        parts.insert(0, np.array([c]))
-    return np.concatenate(parts)
-
-
-def fit_css(w: np.ndarray, p: int, q: int, const: bool, aic_start: int,
-            max_iter: int = 40, start: np.ndarray | None = None) -> Fit | None:
-    """Estimate one ARMA(p, q) on the (differenced) series ``w`` by CSS.
-
-    ``start`` gives initial parameters; by default a Hannan-Rissanen estimate.
+    The variables are a constant, the value, its last ``MAX_P`` values and the last
+    ``MAX_Q`` innovations; all candidates are fitted to the same rows.
     """
-    n = len(w)
-    k = (1 if const else 0) + p + q
-    if n - max(p, aic_start) < k + 2:
-        return None
-    off = 1 if const else 0
-    if start is not None and _roots_ok(start[off:off + p], -1.0) and _roots_ok(start[off + p:], 1.0):
-        params = np.array(start, dtype=float)
-    else:
-        params = _hannan_rissanen(w, p, q, const)
-    e, h, lags = _residuals(w, p, q, const, params)
-    J = _jacobian(e, h, lags, p, q, const)
-    sse = float(e @ e)
-    lam = 1e-3
-    for _ in range(max_iter):
-        if k == 0:
-            break
-        g = J.T @ e
-        A = J.T @ J
-        improved = False
-        for _ in range(12):
-            step = np.linalg.solve(A + lam * np.diag(np.diag(A) + 1e-12), -g)
-            cand = params + step
-            off = 1 if const else 0
-            if not (_roots_ok(cand[off:off + p], -1.0) and _roots_ok(cand[off + p:], 1.0)):
-                lam *= 10.0
+    rows, found = moments[0, 0], []
+    constant = [0] if d < 2 else []
+    for p in range(MAX_P + 1):
+        for q in range(MAX_Q + 1):
+            xs = constant + list(range(2, 2 + p)) + list(range(2 + MAX_P, 2 + MAX_P + q))
+            if p + q and rows < len(xs) + 2:
                 continue
-            e2, h2, lags2 = _residuals(w, p, q, const, cand)
-            sse2 = float(e2 @ e2)
-            if np.isfinite(sse2) and sse2 <= sse:
-                rel = (sse - sse2) / max(sse, 1e-300)
-                params, sse, e = cand, sse2, e2
-                J = _jacobian(e2, h2, lags2, p, q, const)
-                lam = max(lam / 10.0, 1e-12)
-                improved = True
-                break
-            lam *= 10.0
-        if not improved or rel < 1e-8:
-            break
-    if not np.isfinite(sse):
-        return None
-    off = 1 if const else 0
-    phi, theta = params[off:off + p], params[off + p:off + p + q]
-    if not (_roots_ok(phi, -1.0) and _roots_ok(theta, 1.0)):
-        return None
-    tail = e[max(0, aic_start - p):]
-    n_eff = len(tail)
-    s2 = float(tail @ tail) / n_eff
-    if s2 <= 0:
-        s2 = 1e-300
-    aic = n_eff * (math.log(2 * math.pi * s2) + 1.0) + 2.0 * (k + 1)
-    resid = np.concatenate([np.zeros(p), e])
-    return Fit(p, q, const, float(params[0]) if const else 0.0, phi.copy(), theta.copy(),
-               sse, resid, aic, sse / len(e))
-
-
-def stepwise_search(w: np.ndarray, d: int, max_p: int = MAX_P, max_q: int = MAX_Q) -> Fit | None:
-    """Hyndman-Khandakar stepwise search over (p, q, constant) by AIC."""
-    allow_const = d < 2
-    cache: dict[tuple[int, int, bool], Fit | None] = {}
-
-    def get(p: int, q: int, c: bool, near: Fit | None = None) -> Fit | None:
-        key = (p, q, c)
-        if key not in cache:
-            start = _warm_start(near, w, p, q, c) if near is not None else None
-            try:
-                cache[key] = fit_css(w, p, q, c, aic_start=max_p, start=start)
-            except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-                cache[key] = None
-        return cache[key]
-
-    starts = [(1, 1), (0, 0), (1, 0), (0, 1)]
-    best = None
-    for p, q in starts:
-        f = get(p, q, allow_const)
-        if f is not None and (best is None or f.aic < best.aic):
-            best = f
-    if best is None:
-        return None
-    while True:
-        moved = False
-        options = []
-        for dp in (-1, 0, 1):
-            for dq in (-1, 0, 1):
-                if dp == 0 and dq == 0:
-                    continue
-                options.append((best.p + dp, best.q + dq, best.const))
-        if allow_const:
-            options.append((best.p, best.q, not best.const))
-        for p, q, c in options:
-            if not (0 <= p <= max_p and 0 <= q <= max_q):
+            coefs, error, unique = regress(moments, 1, xs) if xs else (np.zeros(0), moments[1, 1], True)
+            ar, ma = coefs[len(constant):len(constant) + p], coefs[len(constant) + p:]
+            if p + q and not (unique and stable(-ar) and stable(ma)):
                 continue
-            f = get(p, q, c, near=best)
-            if f is not None and f.aic < best.aic - 1e-9:
-                best = f
-                moved = True
-        if not moved:
-            break
-    return best
+            sigma2 = error / rows
+            aic = rows * (math.log(2 * math.pi * max(sigma2, 1e-300)) + 1) + 2 * (len(xs) + 1)
+            found.append({"p": p, "q": q, "constant": coefs[0] if constant else 0.0, "ar": ar, "ma": ma,
+                          "sigma2": sigma2, "aic": aic})
+    return found
 
 
-def integrated_ar(phi: np.ndarray, d: int) -> np.ndarray:
+def integrated_ar(ar: np.ndarray, d: int) -> np.ndarray:
     """Coefficients phi* of y_t = sum phi*_i y_{t-i} + ... for phi(B)(1-B)^d."""
-    poly = np.concatenate([[1.0], -np.asarray(phi, dtype=float)])
+    poly = np.concatenate([[1.0], -np.asarray(ar, dtype=float)])
     for _ in range(d):
         poly = np.convolve(poly, [1.0, -1.0])
     return -poly[1:]
-
-
-def fit_series(y: np.ndarray) -> dict:
-    """Fit one series; returns the model row's fields (without keys)."""
-    n = len(y)
-    row = {"n_obs": n, "p": None, "d": None, "q": None, "intercept": None, "ar": None, "ma": None,
-           "sigma2": None, "aic": None, "phi_star": None, "last_values": None,
-           "last_residuals": None}
-    if n < MIN_OBS:
-        return {**row, "status": "too_short"}
-    if is_constant(y):
-        return {**row, "status": "constant", "p": 0, "d": 0, "q": 0, "intercept": float(y[0]),
-                "ar": [], "ma": [], "sigma2": 0.0, "phi_star": [], "last_values": [],
-                "last_residuals": []}
-    d = differencing_order(y)
-    w = np.diff(y, n=d) if d else y.astype(float)
-    best = None
-    if not is_constant(w):
-        best = stepwise_search(w, d)
-    if best is None:
-        # Nothing fits (e.g. a differenced series that is constant): a random walk
-        # or a mean model, with the drift the differences show.
-        drift = float(np.mean(w)) if len(w) else 0.0
-        resid = w - drift
-        s2 = float(resid @ resid / max(len(resid), 1))
-        best = Fit(0, 0, d < 2, drift if d < 2 else 0.0, np.zeros(0), np.zeros(0),
-                   float(resid @ resid), resid, float("nan"), s2)
-    phi_star = integrated_ar(best.ar, d)
-    P = len(phi_star)
-    return {**row, "status": "ok", "p": best.p, "d": d, "q": best.q,
-            "intercept": float(best.intercept), "ar": [float(v) for v in best.ar],
-            "ma": [float(v) for v in best.ma], "sigma2": float(best.sigma2),
-            "aic": None if math.isnan(best.aic) else float(best.aic),
-            "phi_star": [float(v) for v in phi_star],
-            "last_values": [float(v) for v in y[n - P:]] if P else [],
-            "last_residuals": [float(v) for v in best.resid[len(best.resid) - best.q:]] if best.q else []}
-
-
-def forecast(row: dict, periods: int, z: float = 1.959963984540054) -> list[tuple[float, float, float]]:
-    """Reference forecast of one model row in plain Python: (yhat, lower, upper) per step."""
-    phi = list(row["phi_star"])
-    theta = list(row["ma"])
-    hist = list(row["last_values"])
-    res = list(row["last_residuals"])
-    c = row["intercept"]
-    out = []
-    psi = [1.0]
-    for j in range(1, periods):
-        v = theta[j - 1] if j <= len(theta) else 0.0
-        for i in range(1, min(j, len(phi)) + 1):
-            v += phi[i - 1] * psi[j - i]
-        psi.append(v)
-    for h in range(1, periods + 1):
-        v = c
-        for i in range(1, len(phi) + 1):
-            v += phi[i - 1] * hist[-i]
-        for j in range(h, len(theta) + 1):
-            v += theta[j - 1] * res[len(res) - 1 - (j - h)]
-        hist.append(v)
-        var = row["sigma2"] * sum(p * p for p in psi[:h])
-        out.append((v, v - z * math.sqrt(var), v + z * math.sqrt(var)))
-    return out

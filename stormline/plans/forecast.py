@@ -1,11 +1,11 @@
 """Forecasting over many series: model fitting, forecasts and backtests.
 
-Fitting is the only step that leaves the JVM: each (station, measure) series,
-at most ``TRAINING_ROWS`` values, is shipped over Arrow to one grouped pandas
-call that fits both model families (:mod:`stormline.models`).  Series are
-spread over an explicit number of partitions, because they are small in bytes
-but heavy in CPU and adaptive execution would otherwise pack them into a few
-tasks.
+ARIMA models are solved from sums that Spark takes per series
+(:mod:`stormline.plans.arima`).  The additive family ships each series, at most
+``TRAINING_ROWS`` values, over Arrow to one grouped pandas call
+(:mod:`stormline.models.additive`), spread over an explicit number of partitions,
+because the series are small in bytes but heavy in CPU and adaptive execution would
+otherwise pack them into a few tasks.
 
 Forecasting needs no Python: a model row holds everything the recursion needs,
 and the forecasts are evaluated with SQL higher-order functions over arrays, so
@@ -15,6 +15,8 @@ reloading a stored model table forecasts without refitting.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,9 @@ from pyspark.sql.types import (
 )
 
 from stormline.functions.expressions import add_hours, seconds_between
+from stormline.models import additive
 from stormline.operators.series import SERIES_KEYS
+from stormline.plans import arima
 from stormline.session import ship_package
 
 FAMILIES = ("arima", "additive")
@@ -64,83 +68,53 @@ ARIMA_COLUMNS = ["station_id", "measure", "status", "n_obs", "last_ts", "p", "d"
                  "intercept", "ar", "ma", "sigma2", "aic"]
 ADDITIVE_COLUMNS = ["station_id", "measure", "status", "n_obs", "first_ts", "last_ts", "y_scale",
                     "offset", "slope", "changepoints", "deltas", "seasonal", "sigma2"]
-FORECAST_COLUMNS = ["station_id", "measure", "step", "ts", "yhat", "lower", "upper"]
-
-DIFF_SCHEMA = StructType([
-    StructField("station_id", LongType()),
-    StructField("measure", StringType()),
-    StructField("n_obs", LongType()),
-    StructField("d", IntegerType()),
-    StructField("status", StringType()),
-])
-
-_INT_FIELDS = {"p", "d", "q"}
-
+FORECAST_COLUMNS = ["step", "ts", "yhat", "lower", "upper"]
 
 def _hours_since_epoch(ts: pd.Series) -> np.ndarray:
     return ts.astype("datetime64[ns]").astype("int64").to_numpy() / 3.6e12
 
 
-def _fit_group(families: tuple[str, ...]):
+def _fit_additive(keys: tuple[str, ...], columns: list[str]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        from stormline.models import additive, arima
         pdf = pdf.sort_values("ts")
-        y = pdf["y"].to_numpy(dtype=float)
-        base = {"station_id": int(pdf["station_id"].iloc[0]), "measure": pdf["measure"].iloc[0],
-                "first_ts": pdf["ts"].iloc[0], "last_ts": pdf["ts"].iloc[-1]}
-        rows = []
-        if "arima" in families:
-            r = arima.fit_series(y)
-            rows.append({**base, "family": "arima", **r})
-        if "additive" in families:
-            r = additive.fit_series(_hours_since_epoch(pdf["ts"]), y)
-            rows.append({**base, "family": "additive", **r})
-        out = {}
-        for f in MODEL_SCHEMA.fields:
-            vals = [row.get(f.name) for row in rows]
-            if f.name in _INT_FIELDS:
-                out[f.name] = pd.array(vals, dtype="Int32")
-            elif f.name in ("n_obs", "station_id"):
-                out[f.name] = pd.array(vals, dtype="Int64")
-            else:
-                out[f.name] = vals
-        return pd.DataFrame(out)
+        row = {key: pdf[key].iloc[0] for key in keys}
+        row |= {"family": "additive", "first_ts": pdf["ts"].iloc[0], "last_ts": pdf["ts"].iloc[-1]}
+        row |= additive.fit_series(_hours_since_epoch(pdf["ts"]), pdf["y"].to_numpy(dtype=float))
+        return pd.DataFrame([[row[c] for c in columns]], columns=columns)
     return fit
 
 
-def _by_series(window: DataFrame) -> DataFrame:
-    """Hash the series over enough partitions to keep every core busy."""
+def additive_fits(window: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One trend-plus-seasonality model per series.
+
+    Series are hashed over enough partitions to keep every core busy.
+    """
     spark = window.sparkSession
     ship_package(spark)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 spark.sparkContext.defaultParallelism * 4)
-    return window.select(*SERIES_KEYS, "ts", "y").repartition(parts, *SERIES_KEYS)
+    fields = [f for f in MODEL_SCHEMA.fields if f.name in ADDITIVE_COLUMNS + ["family"] and f.name not in SERIES_KEYS]
+    schema = StructType([*[window.schema[key] for key in keys], *fields])
+    return (window.select(*keys, "ts", "y").repartition(parts, *keys).groupBy(*keys)
+            .applyInPandas(_fit_additive(tuple(keys), schema.names), schema))
 
 
-def fit_models(window: DataFrame, families: tuple[str, ...] = FAMILIES) -> DataFrame:
-    """One model row per series and family, in the unified model schema."""
-    return _by_series(window).groupBy(*SERIES_KEYS).applyInPandas(
-        _fit_group(tuple(families)), MODEL_SCHEMA)
-
-
-def _diff_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    from stormline.models import arima
-    pdf = pdf.sort_values("ts")
-    y = pdf["y"].to_numpy(dtype=float)
-    n = len(y)
-    short = n < arima.MIN_OBS
-    return pd.DataFrame({
-        "station_id": pd.array([int(pdf["station_id"].iloc[0])], dtype="Int64"),
-        "measure": [pdf["measure"].iloc[0]],
-        "n_obs": pd.array([n], dtype="Int64"),
-        "d": pd.array([None if short else arima.differencing_order(y)], dtype="Int32"),
-        "status": ["too_short" if short else "ok"],
-    })
+def fit_models(window: DataFrame, families: tuple[str, ...] = FAMILIES,
+               keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """One model row per series and family; a series is what shares the columns ``keys``."""
+    fits = {"arima": arima.fit, "additive": additive_fits}
+    fields = [f for f in MODEL_SCHEMA.fields if f.name not in SERIES_KEYS]
+    parts = []
+    for family in families:
+        models = fits[family](window, keys)
+        parts.append(models.select(*keys, *[
+            (F.col(f.name) if f.name in models.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def differencing_order(window: DataFrame) -> DataFrame:
     """Each series' differencing order by the augmented Dickey-Fuller test."""
-    return _by_series(window).groupBy(*SERIES_KEYS).applyInPandas(_diff_group, DIFF_SCHEMA)
+    return arima.differencing_order(window, SERIES_KEYS)
 
 
 def arima_models(models: DataFrame) -> DataFrame:
@@ -161,7 +135,8 @@ def _sum(arr: str) -> str:
     return f"aggregate({arr}, 0D, (acc_s, x_s) -> acc_s + x_s)"
 
 
-def arima_forecast(models: DataFrame, periods: int = 72, z: float = Z_975) -> DataFrame:
+def arima_forecast(models: DataFrame, periods: int = 72, z: float = Z_975,
+                   keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Step-ahead ARIMA forecasts with 95% intervals, computed in the JVM.
 
     The model is kept in integrated form ``y_t = c + sum phi*_i y_{t-i} +
@@ -188,21 +163,21 @@ def arima_forecast(models: DataFrame, periods: int = 72, z: float = Z_975) -> Da
             f"'cum', acc.cum + {last_psi_sq}, "
             f"'vars', concat(acc.vars, array(sigma2 * (acc.cum + {last_psi_sq}))))")
     run = F.expr(f"aggregate(sequence(1, {H}), {start}, {step})")
-    staged = ok.select(*SERIES_KEYS, "last_ts", F.size("last_values").alias("_p"), run.alias("_r"))
-    zipped = staged.select(*SERIES_KEYS, "last_ts", F.arrays_zip(
+    staged = ok.select(*keys, "last_ts", F.size("last_values").alias("_p"), run.alias("_r"))
+    zipped = staged.select(*keys, "last_ts", F.arrays_zip(
         F.slice(F.col("_r.hist"), F.col("_p") + 1, H).alias("yhat"),
         F.col("_r.vars").alias("var")).alias("_z"))
     # The arrays always hold ``periods`` entries; the outer form keeps Spark from
     # re-evaluating them in an inferred non-empty filter.
-    exploded = zipped.select(*SERIES_KEYS, "last_ts", F.posexplode_outer("_z").alias("_pos", "_v"))
+    exploded = zipped.select(*keys, "last_ts", F.posexplode_outer("_z").alias("_pos", "_v"))
     step_col = (F.col("_pos") + 1).cast("int")
     yhat = F.col("_v.yhat")
     half = F.lit(z) * F.sqrt(F.col("_v.var"))
-    out = exploded.select(*SERIES_KEYS, step_col.alias("step"),
+    out = exploded.select(*keys, step_col.alias("step"),
                           add_hours("last_ts", step_col).alias("ts"),
                           yhat.alias("yhat"), (yhat - half).alias("lower"),
                           (yhat + half).alias("upper"))
-    return out.select(*FORECAST_COLUMNS)
+    return out.select(*keys, *FORECAST_COLUMNS)
 
 
 def _epoch() -> Column:
@@ -211,7 +186,6 @@ def _epoch() -> Column:
 
 def additive_curve(ts: Column) -> Column:
     """The fitted additive curve at ``ts`` for the model row in scope."""
-    from stormline.models.additive import SEASONALITIES
     span = seconds_between("first_ts", "last_ts")
     t = seconds_between("first_ts", ts) / span
     days = seconds_between(_epoch(), ts) / F.lit(86400.0)
@@ -220,7 +194,7 @@ def additive_curve(ts: Column) -> Column:
                         F.lit(0.0), lambda a, x: a + x)
     season = F.lit(0.0)
     i = 1
-    for period, harmonics in SEASONALITIES:
+    for period, harmonics in additive.SEASONALITIES:
         for k in range(1, harmonics + 1):
             arg = F.lit(2.0 * math.pi * k / period) * days
             season = season + F.element_at("seasonal", i) * F.sin(arg)
@@ -229,24 +203,26 @@ def additive_curve(ts: Column) -> Column:
     return F.col("y_scale") * (F.col("offset") + F.col("slope") * t + hinge + season)
 
 
-def additive_forecast(models: DataFrame, periods: int = 72) -> DataFrame:
+def additive_forecast(models: DataFrame, periods: int = 72,
+                      keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The fitted curve at the ``periods`` hours after each window; future hours only."""
     periods = _check_periods(periods)
     ok = models.filter(F.col("family") == "additive").filter(F.col("status").isin("ok", "constant"))
     steps = ok.withColumn("step", F.explode_outer(F.sequence(F.lit(1), F.lit(periods))))
     steps = steps.withColumn("step", F.col("step").cast("int"))
     steps = steps.withColumn("ts", add_hours("last_ts", F.col("step")))
-    out = steps.select(*SERIES_KEYS, "step", "ts", additive_curve(F.col("ts")).alias("yhat"),
+    out = steps.select(*keys, "step", "ts", additive_curve(F.col("ts")).alias("yhat"),
                        F.lit(None).cast("double").alias("lower"),
                        F.lit(None).cast("double").alias("upper"))
-    return out.select(*FORECAST_COLUMNS)
+    return out.select(*keys, *FORECAST_COLUMNS)
 
 
-def forecast(models: DataFrame, family: str, periods: int = 72) -> DataFrame:
+def forecast(models: DataFrame, family: str, periods: int = 72,
+             keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     if family == "arima":
-        return arima_forecast(models, periods)
+        return arima_forecast(models, periods, keys=keys)
     if family == "additive":
-        return additive_forecast(models, periods)
+        return additive_forecast(models, periods, keys)
     raise ValueError(f"unknown model family {family!r}")
 
 

@@ -102,16 +102,16 @@ def reloaded_model_forecast(spark: SparkSession, tables_dir: str, family: str =
     return fc.forecast(stored_models(spark, tables_dir, family), family, periods)
 
 
-def report_rows(models: DataFrame, family: str, hours: int) -> DataFrame:
-    """Temperature and humidity forecasts side by side per station and step."""
+def report_rows(models: DataFrame, family: str, hours: int, place: str = "station_id") -> DataFrame:
+    """Temperature and humidity forecasts side by side per station (or other place) and step."""
     from stormline.functions.expressions import hour_label
-    rows = fc.forecast(models, family, hours)
+    rows = fc.forecast(models, family, hours, [place, "measure"])
     temp = rows.filter(F.col("measure") == "temp").select(
-        "station_id", "step", "ts", F.col("yhat").alias("temp"))
+        place, "step", "ts", F.col("yhat").alias("temp"))
     hum = rows.filter(F.col("measure") == "hum").select(
-        "station_id", "step", F.col("yhat").alias("hum"))
-    out = temp.join(hum, ["station_id", "step"])
-    return out.select("station_id", "step", "ts", hour_label("ts").alias("hour"), "temp", "hum")
+        place, "step", F.col("yhat").alias("hum"))
+    out = temp.join(hum, [place, "step"])
+    return out.select(place, "step", "ts", hour_label("ts").alias("hour"), "temp", "hum")
 
 
 def forecast_report(spark: SparkSession, tables_dir: str, version: str = "v1",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stormline.functions.expressions import present, strip_ws
 from stormline.operators.tables import align_by_position
 from stormline.session import job_dir
+from stormline.sources.archives import archive_files, csv_records, typed
 from stormline.sources.tables import read_table, scan_table, table_path, with_file_order, write_csv, write_table
 
 HUMIDITY = "humidity_wide"
@@ -153,19 +154,15 @@ def load_export_archives(spark: SparkSession, path: str,
                          cities: Sequence[str] | None = None) -> DataFrame:
     """An export delivered as zipped CSV: the same shape as :func:`load_export`.
 
-    The header line names the columns; values of the city columns are doubles.
-    ``row_idx`` is the line position within the archive's CSV member.
+    Each member's own header line names its columns; values of the city columns are
+    doubles.  ``row_idx`` is the line position within the archive's CSV member.
     """
-    from stormline.sources.archives import parse_lines, zipped_csv_lines
-    lines = zipped_csv_lines(spark, path)
-    first = lines.select("header").first()
-    if first is None:
-        raise ValueError(f"no CSV lines under {path}")
-    header = [h.strip() for h in first["header"].split(",")]
-    chosen = list(cities) if cities is not None else [h for h in header if h != TIME_COLUMN]
-    ddl = ", ".join(f"`{h}` {'string' if h == TIME_COLUMN else 'double'}" for h in header)
-    parsed = parse_lines(lines, ddl)
-    return parsed.select(TIME_COLUMN, *[F.col(f"`{c}`") for c in chosen], "row_idx")
+    records = csv_records(archive_files(spark, path))
+    if cities is None:
+        names = records.select(F.explode(F.map_keys("fields")).alias("name")).distinct().collect()
+        cities = sorted(r["name"] for r in names if r["name"] != TIME_COLUMN)
+    ddl = ", ".join([f"`{TIME_COLUMN}` string", *[f"`{c}` double" for c in cities]])
+    return typed(records, ddl).drop("archive", "member")
 
 
 def wide_observations_from_archives(spark: SparkSession, humidity_path: str, temperature_path: str,

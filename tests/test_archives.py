@@ -4,7 +4,9 @@ import os
 import tempfile
 import zipfile
 
-from stormline.sources.archives import scan_zipped_csv
+from stormline.plans.station_logs import archive_ingest
+from stormline.sources.archives import archive_files, csv_records, scan_zipped_csv
+from tests.conftest import tables
 
 
 def test_members_lines_and_positions(spark):
@@ -25,3 +27,27 @@ def test_members_lines_and_positions(spark):
     values = [r[4] for r in rows]
     assert values[0] == 1.5 and values[1] is None and values[2] == 3.0 and values[4] == 4.25
     assert values[3] != values[3]
+
+
+def test_own_headers_quoted_line_breaks_and_broken_archives(spark):
+    folder = tempfile.mkdtemp(prefix="archives-")
+    # Made-up logs for the test; the last archive is cut short on purpose.
+    with zipfile.ZipFile(os.path.join(folder, "a.zip"), "w") as zf:
+        zf.writestr("a.csv", 'n,remark\r\n1,"two\nlines, ""quoted"""\r\n\r\n2,\r\n')
+        zf.writestr("readme.txt", "n,remark\n9,no data\n")
+    with zipfile.ZipFile(os.path.join(folder, "b.zip"), "w") as zf:
+        zf.writestr("b.csv", "remark,n\nswapped,3\n")
+    with open(os.path.join(folder, "b.zip"), "rb") as whole, open(os.path.join(folder, "c.zip"), "wb") as cut:
+        cut.write(whole.read()[:40])
+    rows = sorted((r.n, r.row_idx, r.remark) for r in scan_zipped_csv(spark, folder, "n int, remark string").collect())
+    assert rows == [(1, 0, 'two\nlines, "quoted"'), (2, 1, None), (3, 0, "swapped")]
+    failed = csv_records(archive_files(spark, folder)).where("error IS NOT NULL").collect()
+    assert [os.path.basename(r.archive) for r in failed] == ["c.zip"]
+
+
+def test_station_logs_are_read_whole(spark):
+    logs = archive_ingest(spark, tables("sf0.01")).cache()
+    archives = spark.read.parquet(os.path.join(tables("sf0.01"), "weather_archives.parquet"))
+    assert 0.9 * archives.count() < logs.select("archive").distinct().count() <= archives.count()
+    assert logs.count() == logs.select("archive", "member", "row_idx").distinct().count()
+    assert logs.where("station_id IS NOT NULL AND observed_at IS NOT NULL").count() > 0.9 * logs.count()

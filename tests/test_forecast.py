@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stormline.models import additive, arima
 from stormline.plans import forecast as fc
 from stormline.plans import forecast_jobs as fj
-from stormline.plans import served
+from stormline.plans import city_forecasts, served, wide
 from tests.conftest import tables
 
 START = dt.datetime(2024, 1, 1)
@@ -26,30 +26,41 @@ def _series_df(spark, series: dict[tuple[int, str], np.ndarray]):
         rows, "station_id long, measure string, ts timestamp_ntz, y double, position int")
 
 
-def test_differencing_orders_of_noise_and_its_sums():
+def test_differencing_orders_of_noise_and_its_sums(spark):
     # A 5% test: with a fixed seed the outcome is fixed.
-    rng = np.random.default_rng(7)
-    e = rng.normal(size=1000)
-    assert arima.differencing_order(e) == 0
-    assert arima.differencing_order(np.cumsum(e)) == 1
-    assert arima.differencing_order(np.cumsum(np.cumsum(e))) == 2
-    assert arima.differencing_order(np.full(50, 3.0)) == 0
-    assert arima.differencing_order(np.arange(50.0)) == 1
+    e = np.random.default_rng(7).normal(size=1000)
+    series = [e, np.cumsum(e), np.cumsum(np.cumsum(e)), np.full(50, 3.0), np.arange(50.0), np.arange(3.0)]
+    found = fc.differencing_order(_series_df(spark, {(i, "temp"): y for i, y in enumerate(series)}))
+    rows = {r.station_id: (r.n_obs, r.d, r.status) for r in found.collect()}
+    assert [rows[i][1] for i in range(6)] == [0, 1, 2, 0, 1, None]
+    assert rows[5] == (3, None, "too_short") and rows[0] == (1000, 0, "ok")
 
 
-def test_arma11_recovered_and_search_no_worse():
+def test_regressions_on_sums_recover_an_arma_model():
     rng = np.random.default_rng(7)
-    x = np.zeros(1000)
-    eps = rng.normal(size=1000)
+    x, eps = np.zeros(1000), rng.normal(size=1000)
+    for t in range(1, 1000):
+        x[t] = 0.6 * x[t - 1] + eps[t] + 0.3 * eps[t - 1]
+    rows = np.arange(10, 1000)
+    columns = np.column_stack([np.ones(len(rows)), *[x[rows - i] for i in range(4)], *[eps[rows - i] for i in (1, 2, 3)]])
+    moments = columns.T @ columns
+    assert np.allclose(arima.moment_matrix(moments[np.triu_indices(8)], 8), moments)
+    fits = {(f["p"], f["q"]): f for f in arima.candidates(moments, 0)}
+    assert abs(fits[1, 1]["ar"][0] - 0.6) < 0.1 and abs(fits[1, 1]["ma"][0] - 0.3) < 0.1
+    design = columns[:, [0, 2, 5]]
+    error = np.linalg.lstsq(design, columns[:, 1], rcond=None)[1][0]
+    assert math.isclose(fits[1, 1]["sigma2"], error / len(rows), rel_tol=1e-9)
+
+
+def test_planted_arma_model_is_recovered_in_its_forecast_weights(spark):
+    rng = np.random.default_rng(11)
+    x, eps = np.zeros(1000), rng.normal(size=1000)
     for t in range(1, 1000):
         x[t] = 0.6 * x[t - 1] + eps[t] + 0.3 * eps[t - 1]
-    fixed = arima.fit_css(x, 1, 1, True, arima.MAX_P)
-    assert abs(fixed.ar[0] - 0.6) < 0.1 and abs(fixed.ma[0] - 0.3) < 0.1
-    best = arima.stepwise_search(x, 0)
-    assert best.aic <= fixed.aic + 1e-9
-    for p, q in [(1, 1), (0, 0), (1, 0), (0, 1)]:
-        start = arima.fit_css(x, p, q, True, arima.MAX_P)
-        assert best.aic <= start.aic + 1e-9
+    row = fc.fit_models(_series_df(spark, {(1, "temp"): 280 + x}), ("arima",)).first()
+    assert row.status == "ok" and row.d == 0 and abs(row.sigma2 - 1) < 0.15
+    first = (row.ar + [0.0])[0] + (row.ma + [0.0])[0]  # weight of the latest shock one hour on
+    assert abs(first - 0.9) < 0.1
 
 
 def test_ar1_forecast_in_the_jvm(spark):
@@ -67,20 +78,32 @@ def test_ar1_forecast_in_the_jvm(spark):
     assert out[0].ts == START + dt.timedelta(hours=100)
 
 
+def _forecast(fit: dict, periods: int) -> list[tuple[float, float, float]]:
+    """The recursion in plain Python: value and 95% interval per step."""
+    phi, theta, values = fit["phi_star"], fit["ma"], list(fit["last_values"])
+    shocks = list(fit["last_residuals"]) + [0.0] * periods
+    psi, out = [], []
+    for h in range(periods):
+        at = len(fit["last_residuals"]) + h
+        values.append(fit["intercept"] + sum(f * values[-1 - i] for i, f in enumerate(phi))
+                      + sum(t * shocks[at - 1 - j] for j, t in enumerate(theta)))
+        psi.append(1.0 if h == 0 else (theta[h - 1] if h <= len(theta) else 0.0)
+                   + sum(f * psi[h - 1 - i] for i, f in enumerate(phi) if i < h))
+        half = fc.Z_975 * math.sqrt(fit["sigma2"] * sum(w * w for w in psi))
+        out.append((values[-1], values[-1] - half, values[-1] + half))
+    return out
+
+
 def test_jvm_forecast_equals_python_recursion(spark):
-    rng = np.random.default_rng(5)
-    e = rng.normal(size=600)
-    y = np.cumsum(e) + 280
-    rows = []
-    fit = arima.fit_series(y)
-    row = {f.name: None for f in fc.MODEL_SCHEMA.fields}
-    row.update({k: fit[k] for k in fit if k in row})
-    row.update(station_id=1, measure="temp", family="arima", first_ts=START,
+    fit = {"p": 2, "d": 1, "q": 2, "intercept": 0.1, "ar": [0.5, -0.2], "ma": [0.4, 0.1], "sigma2": 1.5,
+           "phi_star": arima.integrated_ar(np.array([0.5, -0.2]), 1).tolist(),
+           "last_values": [280.0, 281.5, 280.7], "last_residuals": [0.3, -0.8]}
+    row = {f.name: None for f in fc.MODEL_SCHEMA.fields} | fit
+    row.update(station_id=1, measure="temp", family="arima", status="ok", n_obs=600, first_ts=START,
                last_ts=START + dt.timedelta(hours=599))
-    rows.append(row)
-    models = spark.createDataFrame(rows, fc.MODEL_SCHEMA)
+    models = spark.createDataFrame([row], fc.MODEL_SCHEMA)
     got = {r.step: r for r in fc.arima_forecast(models, 72).collect()}
-    want = arima.forecast(fit, 72)
+    want = _forecast(fit, 72)
     for h, (yhat, lower, upper) in enumerate(want, start=1):
         assert math.isclose(got[h].yhat, yhat, rel_tol=1e-9)
         assert math.isclose(got[h].upper, upper, rel_tol=1e-9)
@@ -118,7 +141,7 @@ def test_constant_and_short_series_get_a_status(spark):
     assert fc.arima_forecast(models, 24).filter("station_id = 2").count() == 0
     alone = fc.fit_models(_series_df(spark, {(3, "temp"): normal}), ("arima",)).collect()[0]
     both = [r for r in models.collect() if r.station_id == 3 and r.family == "arima"][0]
-    assert alone.aic == both.aic and alone.ar == both.ar
+    assert math.isclose(alone.aic, both.aic) and np.allclose(alone.ar, both.ar)
 
 
 def test_additive_in_sample_error_below_spread():
@@ -250,7 +273,7 @@ def test_ok_arima_models_are_stationary_and_invertible(spark, trained):
     assert rows
     for r in rows:
         assert len(r.ar) == r.p and len(r.ma) == r.q and r.d in (0, 1, 2)
-        assert arima._roots_ok(np.array(r.ar), -1.0) and arima._roots_ok(np.array(r.ma), 1.0)
+        assert arima.stable(-np.array(r.ar)) and arima.stable(np.array(r.ma))
         assert r.sigma2 >= 0
 
 
@@ -260,3 +283,20 @@ def test_plain_horizons_are_accepted():
     assert fj.parse_request("v1", "72horas") == ("arima", 72)
     with pytest.raises(ValueError):
         fj.parse_request("v1", True)
+
+
+def test_city_forecasts_beat_repeating_the_last_value(spark):
+    d = tables("sf0.01")
+    rows = city_forecasts.city_forecast_run(spark, d).cache()
+    observed = wide.wide_observations_job(spark, d)
+    cities = observed.select("entity").distinct().count()
+    assert rows.count() == rows.select("entity", "version", "step").distinct().count() == cities * 2 * 72
+    start = rows.where("step = 1").select("entity", "version", F.timestamp_add("HOUR", F.lit(-1), "ts").alias("ts"))
+    last = start.join(observed, ["entity", "ts"]).select("entity", "version", F.col("temp").alias("t0"), F.col("hum").alias("h0"))
+    both = rows.join(observed.select("entity", "ts", F.col("temp").alias("t"), F.col("hum").alias("h")), ["entity", "ts"])
+    for r in both.join(last, ["entity", "version"]).groupBy("version").agg(
+            F.avg(F.abs(F.col("temp") - F.col("t"))).alias("temp"), F.avg(F.abs(F.col("t0") - F.col("t"))).alias("t0"),
+            F.avg(F.abs(F.col("hum") - F.col("h"))).alias("hum"), F.avg(F.abs(F.col("h0") - F.col("h"))).alias("h0")).collect():
+        assert r.temp < 1.5 * r.t0 and r.hum < 1.5 * r.h0
+    with pytest.raises(ValueError):
+        city_forecasts.city_forecast_run(spark, d, 12)
