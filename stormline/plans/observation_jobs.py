@@ -9,6 +9,7 @@ rerun after a stop leaves one copy of every row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormline.plans import readings, series
 from stormline.session import job_dir
@@ -73,3 +74,9 @@ def latest_window(spark: SparkSession, tables_dir: str, n: int = series.TRAINING
 
 def future_hours(spark: SparkSession, tables_dir: str, periods: int = 24) -> DataFrame:
     return series.future_hours(training_window(spark, tables_dir), periods)
+
+
+def station_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's daily cycle: mean temperature and humidity per hour of day over the whole record."""
+    return observations_plan(spark, tables_dir).groupBy("station_id", F.hour("ts").alias("hour_of_day")).agg(
+        F.avg("temp").alias("mean_temp"), F.avg("hum").alias("mean_hum"), F.count(F.lit(1)).alias("n_hours"))

@@ -179,6 +179,29 @@ def _cost(params: dict[str, int]) -> float:
     return trees * min(params.get("maxDepth", 5), 12) * (1 + params.get("maxBins", 32) / 256)
 
 
+def _shared_fits(make_estimator: Callable[[dict], object], candidates: list[dict]) -> list[list[int]]:
+    """Candidates that one fit can score, the largest last.
+
+    Boosting adds trees one after another, so a model of few iterations is the beginning
+    of one with more.
+    """
+    groups: dict[str, list[int]] = {}
+    for i, params in enumerate(candidates):
+        boosted = "maxIter" in params and isinstance(make_estimator(params), GBTClassifier)
+        others = {k: v for k, v in params.items() if k != "maxIter"} if boosted else {"only": i}
+        groups.setdefault(json.dumps(others, sort_keys=True), []).append(i)
+    return [sorted(g, key=lambda i: candidates[i].get("maxIter", 0)) for g in groups.values()]
+
+
+def _prefix_scores(model, df: DataFrame, sizes: list[int]) -> list[DataFrame]:
+    """Scores by the first ``n`` trees of a boosted model, for each ``n`` in ``sizes``."""
+    trees = list(zip(model.trees, model.treeWeights))
+    for i, (tree, _) in enumerate(trees):
+        df = tree.setPredictionCol(f"_tree{i}").transform(df)
+    terms = [F.col(f"_tree{i}") * F.lit(weight) for i, (_, weight) in enumerate(trees)]
+    return [df.select(sum(terms[1:n], terms[0]).alias("score"), F.col("label").cast("int")) for n in sizes]
+
+
 def tune_grid(spark: SparkSession, make_estimator: Callable[[dict], object],
               candidates: list[dict], split: Split, name: str = "custom",
               parallelism: int = 8) -> Tuned:
@@ -186,20 +209,24 @@ def tune_grid(spark: SparkSession, make_estimator: Callable[[dict], object],
 
     ``make_estimator`` builds an estimator (features in ``features``, label in
     ``label``) from one candidate's parameters.  Every candidate is fitted on
-    the split's fit rows and scored by exact validation AUC; the best, first in
+    the split's fit rows (boosted ones once for all their ``maxIter``) and scored by exact validation AUC; the best, first in
     grid order on ties, is refitted on all training rows and scores the test
     rows.
     """
     ensure_checkpoint_dir(spark)
 
-    def evaluate(i: int) -> tuple[int, dict, float | None]:
-        model = make_estimator(candidates[i]).fit(split.fit)
-        return i, candidates[i], _auc(score(model, split.validation))
-
-    # Start the costliest candidates first so the slowest fits do not trail at the end.
-    order = sorted(range(len(candidates)), key=lambda i: -_cost(candidates[i]))
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
-        results = sorted(pool.map(evaluate, order), key=lambda r: r[0])
+    def evaluate(group: list[int]) -> list[tuple[int, dict, float | None]]:
+        model = make_estimator(candidates[group[-1]]).fit(split.fit)
+        if len(group) == 1:
+            scored = [score(model, split.validation)]
+        else:
+            scored = _prefix_scores(model, split.validation, [candidates[i]["maxIter"] for i in group])
+        return [(i, candidates[i], _auc(rows)) for i, rows in zip(group, scored)]
+
+    # Start the costliest fits first so the slowest do not trail at the end.
+    groups = sorted(_shared_fits(make_estimator, candidates), key=lambda g: -_cost(candidates[g[-1]]))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(groups)))) as pool:
+        results = sorted(itertools.chain.from_iterable(pool.map(evaluate, groups)), key=lambda r: r[0])
     best = max(results, key=lambda r: (r[2] if r[2] is not None else float("-inf"), -r[0]))[0]
     model = make_estimator(candidates[best]).fit(split.train)
     return Tuned(name, results, best, model, score(model, split.test), split.n_train,

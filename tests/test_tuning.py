@@ -55,6 +55,13 @@ def test_chosen_candidate_has_top_validation_auc(tuned):
     assert t.best_index == aucs.index(best)
 
 
+def test_shared_boosted_fits_score_like_their_own(tuned):
+    split, t = tuned
+    index, params, auc = t.candidates[0]
+    model = tuning.estimator("boosted_shallow", params).fit(split.fit)
+    assert abs(tuning._auc(tuning.score(model, split.validation)) - auc) < 1e-6
+
+
 def test_scored_rows_and_metrics(spark, tuned):
     split, t = tuned
     scored = t.scored_test.cache()
