@@ -19,7 +19,7 @@ from stormline.functions.expressions import cast_outcome, text_to_int
 from stormline.operators import sampling
 from stormline.operators.metrics import binary_auc
 from stormline.operators.tables import drop_missing
-from stormline.sources.tables import read_table
+from stormline.sources.tables import read_table, scan_csv_text
 
 KEY = "sample_id"
 LABEL = "class"
@@ -36,6 +36,12 @@ def load_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "contact_samples", [KEY, *FEATURES, LABEL])
 
 
+def load_samples_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The labelled table kept as CSV files with a header line."""
+    kinds = {KEY: "long", **dict.fromkeys(FEATURES, "int"), TEXT_FEATURE: "string", LABEL: "int"}
+    return scan_csv_text(spark, path, kinds)
+
+
 def clean_samples(samples: DataFrame) -> DataFrame:
     """Cast the text feature to int, then drop rows with any missing value.
 

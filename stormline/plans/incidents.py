@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stormline.functions.expressions import normalise_category, parse_incident_time
 from stormline.session import job_dir
-from stormline.sources.tables import read_table, scan_table, write_table
+from stormline.sources.tables import read_table, scan_csv_text, scan_table, write_table
 
 
 def distinct_incidents(incidents: DataFrame) -> DataFrame:
@@ -163,17 +163,26 @@ def incident_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return daily_counts(load_incidents(spark, tables_dir))
 
 
-def incident_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incident_report(spark: SparkSession, incidents: DataFrame, source: str) -> DataFrame:
     """The whole incident job: quarantine bad times, write counts and busiest slots.
 
     Returns one row per category with its share of all incidents and its
-    busiest one-hour slot, read back from the written tables.
+    busiest one-hour slot, read back from the tables written for ``source``.
     """
-    incidents = load_incidents(spark, tables_dir)
     parsed = incident_time_parse(incidents)
-    write_table(parsed.filter(~F.col("valid")), job_dir(spark, tables_dir, "incident_time_quarantine"))
-    counts_path = job_dir(spark, tables_dir, "incident_counts_by_category")
-    slots_path = job_dir(spark, tables_dir, "busiest_slots_by_category")
+    write_table(parsed.filter(~F.col("valid")), job_dir(spark, source, "incident_time_quarantine"))
+    counts_path = job_dir(spark, source, "incident_counts_by_category")
+    slots_path = job_dir(spark, source, "busiest_slots_by_category")
     write_table(counts_by_category(incidents), counts_path)
     write_table(busiest_slots_by_category(incidents, 1, 3), slots_path)
     return incident_summary(scan_table(spark, counts_path), scan_table(spark, slots_path))
+
+
+def incident_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incident_report(spark, load_incidents(spark, tables_dir), tables_dir)
+
+
+def incident_report_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The incident report over a log kept as CSV files with a header line."""
+    columns = {"incident_id": "long", "occurred": "string", "category": "string", "district": "int"}
+    return incident_report(spark, scan_csv_text(spark, path, columns), path)

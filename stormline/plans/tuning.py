@@ -92,9 +92,11 @@ def _pinned(df: DataFrame, parts: int) -> DataFrame:
 
 
 def prepare_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Split:
-    """Clean, balance, split 70/30 and assemble features; the hold-out is drawn from train."""
-    samples = cl.load_samples(spark, tables_dir)
-    clean = cl.clean_samples(samples)
+    return split_clean(cl.clean_samples_job(spark, tables_dir), seed)
+
+
+def split_clean(clean: DataFrame, seed: int = SEED) -> Split:
+    """Balance, split 70/30 and assemble features; the hold-out is drawn from train."""
     balanced = cl.balanced_samples(clean, seed)
     split = cl.split_samples(balanced, seed=seed)
     assembled = VectorAssembler(inputCols=cl.FEATURES, outputCol="features").transform(split)
@@ -255,19 +257,28 @@ EVALUATION_SCHEMA = ("preset string, best_params string, validation_auc double,
 
 def classification_experiment(spark: SparkSession, tables_dir: str,
                               preset: str = DEFAULT_PRESET) -> DataFrame:
-    """The whole job: counts before and after cleaning are written, then one evaluation row."""
+    return experiment(spark, cl.load_samples(spark, tables_dir), tables_dir, preset)
+
+
+def classification_from_csv(spark: SparkSession, path: str, preset: str = DEFAULT_PRESET) -> DataFrame:
+    """The whole classification job on a labelled table kept as CSV files."""
+    return experiment(spark, cl.load_samples_csv(spark, path), path, preset)
+
+
+def experiment(spark: SparkSession, samples: DataFrame, source: str, preset: str) -> DataFrame:
+    """The whole job: counts before and after cleaning are written for ``source``, then one evaluation row."""
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; expected one of {sorted(PRESETS)}")
-    samples = cl.load_samples(spark, tables_dir)
-    clean = cl.clean_samples(samples)
-    write_table(cl.class_counts(samples, clean), job_dir(spark, tables_dir, "class_counts"))
+    clean = cl.clean_samples(samples).persist(StorageLevel.MEMORY_AND_DISK)
+    write_table(cl.class_counts(samples, clean), job_dir(spark, source, "class_counts"))
     write_table(cl.balanced_class_counts(cl.balanced_samples(clean)),
-                job_dir(spark, tables_dir, "balanced_class_counts"))
-    split = prepare_split(spark, tables_dir)
+                job_dir(spark, source, "balanced_class_counts"))
+    split = split_clean(clean)
     try:
         row = evaluation_row(tune(spark, preset, split))
     finally:
         split.release()
+        clean.unpersist()
     return spark.createDataFrame([row], EVALUATION_SCHEMA)
 
 

@@ -67,6 +67,17 @@ def scan_csv_columns(spark: SparkSession, path: str, columns: Sequence[str],
     return scan_csv(spark, path, schema=schema).select(*[F.col(f"`{c}`") for c in columns])
 
 
+def scan_csv_text(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """Read CSV columns by their header names and cast them; a missing column is an error.
+
+    Quotes inside fields are doubled, and fields keep their line breaks and white space.
+    Empty fields and values that don't cast are null.
+    """
+    rows = spark.read.csv(path, header=True, multiLine=True, escape='"',
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return rows.select(*[F.col(f"`{name}`").try_cast(kind).alias(name) for name, kind in columns.items()])
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write comma-separated files with a header line."""
     df.write.mode(mode).option("header", True).csv(path)
