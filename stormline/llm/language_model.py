@@ -2,10 +2,10 @@
 
 The filter (Talbot and Osborne 2007) stores the logarithm of each pair's count in
 unary: a pair of level q was added together with 1, 2, ..., q, and probing these in
-turn until one is missing reads the level back.  Its size is fixed, so it can be
-sent to every worker.  Pairs are counted between the commonest words, with all others
-as one class; within that class words follow their own exact counts.  Those of common
-words are broadcast as well, those of the long tail are joined.
+turn until one is missing reads the level back.  It holds every pair of neighbouring
+words, in parts that are each as large as their pairs need.  A small filter is sent to
+every worker; of a larger one, each part meets the pairs that are looked up in it.
+Statistics of common words are broadcast, those of the long tail are joined.
 """
 
 from __future__ import annotations
@@ -15,20 +15,29 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import ship_package
 from .common import row_hash, settled, table
 
-#: Words with pair counts of their own.
-PAIRED_WORDS = 2_047
-#: Words whose exact counts are broadcast (2**18 words take 4 MB).
+#: Words whose statistics are broadcast (2**18 words take 8 MB).
 KNOWN_WORDS = 1 << 18
-FILTER_BITS = 26
-PROBES = 2
+#: Bytes of text for each part of the filter, and the fewest parts.
+PART_TEXT = 1 << 18
+LEAST_PARTS = 1 << 10
+#: Bits for each pair and level in the filter.
+ENTRY_BITS = 12
+PROBES = 5
+#: A filter of at most this many bytes is broadcast.
+SENT_BYTES = 1 << 27
+#: Of a larger filter, pairs seen more than this often, and once in so many bytes of text, are broadcast.
+OFTEN = 1_000
+OFTEN_TEXT = 1 << 22
 #: The end of a text counts as a word; no other word is empty.
 END = b""
 CACHED_WORDS = 400_000
+#: Pairs that a task counts before it passes them on.
+HELD_PAIRS = 1 << 21
 
 
 def word_hash(word: bytes) -> int:
@@ -65,30 +74,46 @@ class Numbers(dict):
             yield at, np.fromiter(map(self.__getitem__, words), np.int64, len(words)), np.array(sizes)
 
 
-def _previous(classes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
-    """The class before each word; texts start after an end."""
-    before = np.r_[end, classes[:-1]] if len(classes) else classes
+def _previous(words: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
+    """The word before each word; texts start after an end."""
+    before = np.r_[end, words[:-1]] if len(words) else words
     before[np.cumsum(sizes) - sizes] = end
     return before
 
 
+def pair_hash(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words.view(np.uint64)).view(np.int64)
+
+
+def part_of(pairs: np.ndarray, parts: int) -> np.ndarray:
+    """The pairs' parts of the filter, which rise with the unsigned hash."""
+    return ((pairs.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
 class PairFilter:
-    """A Bloom filter over (pair, level)."""
+    """A Bloom filter over (pair, level), from the words of each of its parts."""
 
-    def __init__(self, bits: int = FILTER_BITS) -> None:
-        self.bits, self.words = bits, np.zeros(1 << (bits - 6), np.uint64)
+    def __init__(self, parts: list[np.ndarray]) -> None:
+        self.words = np.concatenate(parts)
+        self.sizes = np.array([len(p) for p in parts], np.uint64)
+        self.starts = np.cumsum(self.sizes, dtype=np.uint64) - self.sizes
+
+    @classmethod
+    def of(cls, pairs: np.ndarray, levels: np.ndarray) -> PairFilter:
+        """A filter of one part that holds these pairs."""
+        made = cls([np.zeros(int(levels.sum()) * ENTRY_BITS // 64 + 1, np.uint64)])
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            for word, bit in made._places(pairs[levels >= level], level):
+                np.bitwise_or.at(made.words, word, bit)
+        return made
 
     def _places(self, pairs: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        x = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level * 0xD1B54A32D192ED03 % 2**64)
+        part = part_of(pairs, len(self.sizes))
+        start, size = self.starts[part], self.sizes[part]
+        x = pairs.view(np.uint64) + np.uint64(level * 0xD1B54A32D192ED03 % 2**64)
         for _ in range(PROBES):
             x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-            place = x >> np.uint64(64 - self.bits)
-            yield place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63))
-
-    def add(self, pairs: np.ndarray, levels: np.ndarray) -> None:
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for word, bit in self._places(pairs[levels >= level], level):
-                np.bitwise_or.at(self.words, word, bit)
+            yield start + ((x >> np.uint64(32)) * size >> np.uint64(32)), np.uint64(1) << (x >> np.uint64(8) & np.uint64(63))
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         found, open_, level = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), 1
@@ -102,111 +127,242 @@ class PairFilter:
         return found
 
 
+class OftenSeen:
+    """Levels of the most frequent pairs; -1 for all others, which have to be looked up."""
+
+    def __init__(self, pairs: np.ndarray, levels: np.ndarray) -> None:
+        order = np.argsort(pairs)
+        self.pairs, self.known = np.r_[pairs[order], 0], np.r_[levels[order], -1]
+
+    def levels(self, pairs: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.pairs[:-1], pairs)
+        return np.where(self.pairs[at] == pairs, self.known[at], -1)
+
+
 def level_of(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(counts)).astype(np.int64) + 1
 
 
 def count_at(levels: np.ndarray) -> np.ndarray:
-    """A count typical of the level: 0, 1, then the middle of 2-3, 4-7, ..."""
+    """A count typical of the level: 0, 1, then the middle of 2-3, 4-7, ...; -1 stays."""
     return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1) - 0.5, levels)
 
 
-def score_texts(docs: DataFrame, key: str, text: str, held_out: str) -> DataFrame:
+def _runs(parts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(start, end) of each run of equal numbers."""
+    cuts = (np.flatnonzero(np.diff(parts)) + 1).tolist()
+    return zip([0, *cuts], [*cuts, len(parts)]) if len(parts) else iter(())
+
+
+#: What is learnt: rows for parts of the filter, for words before others, and for frequent pairs.
+LEARNT = {"part": pa.int64(), "bits": pa.binary(), "word": pa.int64(), "n": pa.int64(), "followed": pa.float64(),
+          "variety": pa.int64(), "pair": pa.int64(), "level": pa.int64()}
+
+
+def _learnt(**columns: np.ndarray | list) -> pa.RecordBatch:
+    size = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(size, t) for c, t in LEARNT.items()], list(LEARNT))
+
+
+def learn_pairs(texts: DataFrame, parts: int, often: int) -> DataFrame:
+    """Rows as in ``LEARNT`` from every pair of neighbouring words; a word may have several."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, held, size = Numbers({}), [], 0
+
+        def counted() -> pa.RecordBatch:
+            before, pairs = (np.concatenate(x) for x in zip(*held))
+            pairs, first, n = np.unique(pairs.view(np.uint64), return_index=True, return_counts=True)
+            part = part_of(pairs, parts)
+            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+            offsets = pa.array(np.r_[starts, len(part)].astype(np.int32))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(part[starts]), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (before[first], pairs.view(np.int64), n))],
+                ["part", "words", "pairs", "times"])
+
+        for b in batches:
+            for _, words, sizes in numbers.texts(b, 0):
+                words = np.array(numbers.rare, np.int64)[-words - 1]
+                before = _previous(words, sizes, word_hash(END))
+                held.append((before, pair_hash(before, words)))
+                size += len(words)
+                if size > HELD_PAIRS:
+                    yield counted()
+                    held, size = [], 0
+        if held:
+            yield counted()
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, rows, words, size = None, [], [], 0
+
+        def of_part() -> Iterator[pa.RecordBatch]:
+            before, pairs, times = (np.concatenate(x) for x in zip(*rows))
+            pairs, first, place = np.unique(pairs, return_index=True, return_inverse=True)
+            n = np.bincount(place, times).astype(np.int64)
+            level = level_of(n)
+            words.append((before[first], n, count_at(level)))
+            yield _learnt(part=[part], bits=[PairFilter.of(pairs, level).words.tobytes()])
+            if (n > often).any():
+                yield _learnt(pair=pairs[n > often], level=level[n > often])
+
+        def of_words() -> pa.RecordBatch:
+            before, n, followed = (np.concatenate(x) for x in zip(*words))
+            word, place = np.unique(before, return_inverse=True)
+            return _learnt(word=word, n=np.bincount(place, n).astype(np.int64), followed=np.bincount(place, followed), variety=np.bincount(place))
+
+        for b in batches:
+            for start, end in _runs(b.column("part").to_numpy()):
+                number = b.column("part")[start].as_py()
+                if rows and part != number:
+                    yield from of_part()
+                    rows, size = [], size + len(words[-1][0])
+                    if size > HELD_PAIRS:
+                        yield of_words()
+                        words, size = [], 0
+                part = number
+                rows.append([b.column(c).slice(start, end - start).flatten().to_numpy() for c in ("words", "pairs", "times")])
+        if rows:
+            yield from of_part()
+            yield of_words()
+
+    dealt = texts.mapInArrow(count, "part long, words array<long>, pairs array<long>, times array<long>").repartition("part")
+    return dealt.sortWithinPartitions("part").mapInArrow(
+        learn, "part long, bits binary, word long, n long, followed double, variety long, pair long, level long")
+
+
+def looked_up(asked: DataFrame, filters: DataFrame, parts: int) -> DataFrame:
+    """The rows of ``asked`` whose ``pair`` is in the filter, with its typical ``count``."""
+    columns = [c for c in asked.columns if c != "count"]
+    kinds = ", ".join(f"{c} {asked.schema[c].dataType.simpleString()}" for c in columns)
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, None
+        for b in batches:
+            levels = np.zeros(b.num_rows, np.int64)
+            for start, end in _runs(b.column("part").to_numpy()):
+                bits = b.column("bits")[start].as_py()
+                if bits is not None:  # sorted before all pairs of its part
+                    part, held = b.column("part")[start], PairFilter([np.frombuffer(bits, np.uint64)])
+                    start += 1
+                if start < end and part == b.column("part")[start]:
+                    levels[start:end] = held.levels(b.column("pair").slice(start, end - start).to_numpy())
+            seen = pa.array(np.flatnonzero(levels))
+            yield pa.RecordBatch.from_arrays([*(b.column(c).take(seen) for c in columns), pa.array(count_at(levels[levels > 0]).astype(float))],
+                                             [*columns, "count"])
+
+    part = F.shiftright(F.shiftrightunsigned("pair", 32) * F.lit(parts).cast("long"), 32)
+    both = asked.drop("count").withColumn("part", part).unionByName(filters, allowMissingColumns=True)
+    return (both.repartition("part").sortWithinPartitions("part", F.col("bits").isNull())
+            .mapInArrow(look, f"{kinds}, count double"))
+
+
+def score_texts(docs: DataFrame, key: str, text: str, held_out: str, known_words: int = KNOWN_WORDS,
+                sent_bytes: int = SENT_BYTES) -> DataFrame:
     """One row per row of ``docs``: key, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     Learns from all rows whose boolean column ``held_out`` is not true and scores every
     row.  Tokens are runs of anything but ASCII white space, A-Z lower-cased, and the end.
     base_score is the log10 probability under add-one word frequencies, score that of
     the pair model; n_known counts tokens seen in training.  A null text is empty.
+    ``known_words`` and ``sent_bytes`` bound what is broadcast and change no score.
     """
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.col(key).alias("key"), row_hash(key, text).alias("row"),
                        F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.col(text).alias("text"))
-    training = rows.where("NOT held_out").select("text")
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = Numbers({})
-        for b in batches:
-            for _, words, _ in numbers.texts(b, 0):
-                seen, n = np.unique(-words - 1, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(numbers.rare, np.int64)[seen]), pa.array(n)], ["word", "n"])
 
-    counts = settled(training.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    training = rows.where("NOT held_out").select("text")
+    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(LEAST_PARTS, size // PART_TEXT)
+    learnt = settled(learn_pairs(training, parts, max(OFTEN, size // OFTEN_TEXT)))
+    # Every word, the end included, comes before another as often as it occurs.
+    counts = settled(learnt.where("word IS NOT NULL").groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "followed", "variety")]))
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    end = word_hash(END)
-    known = counts.orderBy(F.col("word") != end, F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
-    ranks = {w: i for i, w in enumerate(known.column("word").to_pylist())}
-    seen = known.column("n").to_numpy().astype(np.float64)
     whole = total + distinct + 1
-    common = min(PAIRED_WORDS, len(seen))
-    others = whole - (seen[:common] + 1).sum()  # what is left for the class of all other words
-    shares = np.r_[seen[:common] + 1, others] / whole
-    lookup = spark.sparkContext.broadcast(ranks)
-
-    def classes_of(words: np.ndarray) -> np.ndarray:
-        return np.where((words >= 0) & (words < common), words, common)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, held = Numbers(lookup.value), np.zeros((common + 1) ** 2, np.uint32)
-        for b in batches:
-            for _, words, sizes in numbers.texts(b, 0):
-                classes = classes_of(words)
-                pairs = _previous(classes, sizes, 0) * (common + 1) + classes
-                np.add.at(held, pairs, 1)
-        at = np.flatnonzero(held)
-        for i in range(0, len(at), 1 << 18):
-            part = at[i:i + (1 << 18)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(held[part].astype(np.int64))], ["pair", "n"])
-
-    # There are at most (PAIRED_WORDS + 1)**2 pairs, however large the corpus.
-    pairs = training.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pair, level = pairs.column("pair").to_numpy(), level_of(np.maximum(1, pairs.column("n").to_numpy()))
-    levels = PairFilter()
-    levels.add(pair, level)
-    followed = np.bincount(pair // (common + 1), count_at(level), common + 1)
-    variety = np.bincount(pair // (common + 1), minlength=common + 1).astype(float)
-    shared = spark.sparkContext.broadcast((levels, followed, variety, shares, np.log10(seen + 1)))
+    # Witten-Bell smoothing: the more kinds of followers, the more weight on word frequencies.
+    counts = counts.select("word", "n", F.col("variety").cast("double").alias("variety"),
+                           F.log10(F.col("variety") / (F.col("followed") + F.col("variety"))).alias("rest"))
+    known = counts.orderBy(F.desc("n"), "word").limit(known_words).toArrow()
+    codes, seen, variety, rest = (known.column(c).to_numpy() for c in ("word", "n", "variety", "rest"))
+    lookup = spark.sparkContext.broadcast({w: i for i, w in enumerate(codes.tolist())})
+
+    filters = learnt.where("bits IS NOT NULL").select("part", "bits")
+    sent = (filters.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= sent_bytes
+    if sent:
+        bits = [np.zeros(1, np.uint64)] * parts
+        for b in filters.toArrow().to_batches():
+            for part, own in zip(b.column("part").to_pylist(), b.column("bits")):
+                bits[part] = np.frombuffer(own.as_buffer(), np.uint64)
+        held = PairFilter(bits)
+        del bits
+    else:
+        often = learnt.where("pair IS NOT NULL").select("pair", "level").toArrow()
+        held = OftenSeen(*(c.to_numpy() for c in often.columns))
+    shared = spark.sparkContext.broadcast((held, codes, np.r_[np.log10(seen + 1.0), 0], np.r_[rest, 0],
+                                           np.r_[variety, np.nan], np.r_[(seen + 1.0) / whole, np.nan]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, followed, variety, shares, logs = shared.value
+        held, codes, logs, rest, variety, share = shared.value
         numbers = Numbers(lookup.value)
         for b in batches:
             for at, words, sizes in numbers.texts(b, 3):
-                classes = classes_of(words)
-                before = _previous(classes, sizes, 0)
-                times = count_at(levels.levels(before * (common + 1) + classes))
-                # Witten-Bell smoothing: the more kinds of followers, the more weight on word frequencies.
-                weight = np.maximum(variety[before], 1e-9)
-                chance = (times + weight * shares[classes]) / (followed[before] + weight)
-                own = np.r_[logs, 0.0][np.where(words >= 0, words, len(logs))]
+                before = _previous(words, sizes, numbers[END])
+                # Words that are not known have negative numbers and count from the end.
+                code = np.r_[codes, np.array(numbers.rare[::-1], np.int64)]
+                pair, first, place = np.unique(pair_hash(code[before], code[words]), return_index=True, return_inverse=True)
+                level = held.levels(pair)
+                last = len(codes)
+                varied = variety[np.where(before[first] >= 0, before[first], last)]
+                shared_by = share[np.where(words[first] >= 0, words[first], last)]
+                typical = count_at(level).astype(float)
+                rare_pair = np.isnan(varied * shared_by)
+                gain = np.where(rare_pair | (level <= 0), 0.0, np.log10(1 + np.maximum(typical, 0) / (varied * shared_by)))[place]
+                own = np.where(words >= 0, words, last)
                 starts = np.cumsum(sizes) - sizes
                 rare = np.flatnonzero(words < 0)
-                offsets = np.r_[np.searchsorted(rare, starts), len(rare)].astype(np.int32)
-                codes = np.array(numbers.rare, np.int64)[-words[rare] - 1]
-                part = b.slice(at, len(sizes))
-                sums = [np.add.reduceat(x, starts) for x in (
-                    (words >= 0).astype(np.int64), own, np.log10(chance) + np.where(classes == common, own, 0.0),
-                    (classes == common).astype(np.int64))]
+                unsettled = np.flatnonzero(((level < 0) | rare_pair & (level > 0))[place])
+                offsets, open_offsets = (np.r_[np.searchsorted(x, starts), len(x)].astype(np.int32) for x in (rare, unsettled))
+                of = place[unsettled]
+                asked = pa.StructArray.from_arrays(
+                    [pa.array(code[before[unsettled]]), pa.array(code[words[unsettled]]), pa.array(pair[of]), pa.array(typical[of]),
+                     pa.array(varied[of], from_pandas=True), pa.array(shared_by[of], from_pandas=True)],
+                    ["word", "next", "pair", "count", "variety", "share"])
+                sums = [np.add.reduceat(x, starts) for x in ((words >= 0).astype(np.int64), logs[own], rest[own] + gain)]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:3], pa.array(sizes), *map(pa.array, sums), pa.ListArray.from_arrays(offsets, codes)],
-                    ["key", "row", "held_out", "n_tokens", "n_seen", "own", "paired", "n_others", "rare"])
+                    [*b.slice(at, len(sizes)).columns[:3], pa.array(sizes), *map(pa.array, sums),
+                     pa.ListArray.from_arrays(offsets, code[words[rare]]), pa.ListArray.from_arrays(open_offsets, asked)],
+                    ["key", "row", "held_out", "n_tokens", "n_seen", "own", "paired", "rare", "asked"])
 
     scored = settled(rows.mapInArrow(score, f"key {rows.schema['key'].dataType.simpleString()}, row long, held_out boolean, "
-                                            "n_tokens long, n_seen long, own double, paired double, n_others long, rare array<long>"))
+                                            "n_tokens long, n_seen long, own double, paired double, rare array<long>, asked array<struct<"
+                                            "word: long, next: long, pair: long, count: double, variety: double, share: double>>"))
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    asked = scored.select("row", F.inline("asked")).groupBy("row", "word", "next", "pair", "count", "variety", "share").agg(
+        F.count("*").alias("times"))
+    if not sent:
+        asked = settled(looked_up(asked.where("count < 0"), filters, parts).unionByName(asked.where("count > 0")))
+
+    def completed(asked: DataFrame, word: str, column: str, value: Column) -> DataFrame:
+        """Fill in what was not broadcast; common words take no part in the join."""
+        values = counts.select(F.col("word").alias(word), value.alias(column))
+        return asked.where(F.col(column).isNotNull()).unionByName(
+            asked.where(F.col(column).isNull()).drop(column).join(values, word))
+
+    asked = completed(completed(asked, "next", "share", (F.col("n") + 1) / F.lit(float(whole))), "word", "variety", F.col("variety"))
+    gains = asked.select("row", F.lit(0.0).alias("tail"), F.lit(0).cast("long").alias("n_tail"), (
+        F.col("times") * F.log10(1 + F.col("count") / (F.col("variety") * F.col("share")))).alias("gain"))
     # Copies of a row have the same words; each copy needs them once.
     copies = scored.groupBy("row").agg(F.count("*").alias("copies"))
-    tail = (rare.join(counts, "word").groupBy("row")
-            .agg(F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("tail"), F.sum("times").alias("n_tail"))
-            .join(copies, "row").select("row", (F.col("tail") / F.col("copies")).alias("tail"),
-                                        (F.col("n_tail") / F.col("copies")).cast("long").alias("n_tail")))
-    logs = F.col("own") + F.coalesce("tail", F.lit(0.0))
+    tail = (rare.join(counts, "word")
+            .select("row", (F.col("times") * F.log10(F.col("n") + 1.0)).alias("tail"), F.col("times").alias("n_tail"),
+                    (F.col("times") * F.col("rest")).alias("gain"))
+            .unionByName(gains).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("tail", "n_tail", "gain")])
+            .join(copies, "row").select("row", *[(F.col(c) / F.col("copies")).alias(c) for c in ("tail", "n_tail", "gain")]))
+    base = F.col("own") + F.coalesce("tail", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(whole))
     return scored.join(tail, "row", "left").select(
         F.col("key").alias(key), "held_out", "n_tokens",
-        (F.col("n_seen") + F.coalesce("n_tail", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"),
-        (F.col("paired") + F.coalesce("tail", F.lit(0.0)) - F.col("n_others") * float(np.log10(others))).alias("score"))
+        (F.col("n_seen") + F.coalesce(F.col("n_tail").cast("long"), F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("paired") + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

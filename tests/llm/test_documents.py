@@ -151,6 +151,33 @@ def test_word_frequencies_and_held_out_gain(spark, docs):
     assert sum(r.score - r.base_score for r in scored if r.held_out) > 0
 
 
+@pytest.mark.parametrize("bounds", [{}, {"known_words": 40}, {"known_words": 40, "sent_bytes": 0}])
+def test_every_word_pair_has_its_own_count(spark, bounds):
+    chain = [f"w{i}" for i in range(6000)]
+    texts = [" ".join(chain), " ".join(chain[:3000]), "w1 w2 w1 w2 w1", " ".join(chain[4000:4100]), " ".join(chain[4100:4000:-1])]
+    rows = spark.createDataFrame([(i, t, i > 2) for i, t in enumerate(texts)] + [(0, texts[0], False)], "k long, t string, h boolean")
+    pairs, words, after = Counter(), Counter(), {}
+    for t in [*texts[:3], texts[0]]:
+        tokens = ["", *t.split(), ""]
+        pairs.update(zip(tokens, tokens[1:]))
+        words.update(tokens[1:])
+    for (a, _), n in pairs.items():
+        after.setdefault(a, []).append(typical(n))
+    whole = sum(words.values()) + len(words) + 1
+    for r in language_model.score_texts(rows, "k", "t", "h", **bounds).collect():
+        tokens, want = ["", *texts[r.k].split(), ""], 0.0
+        for a, b in zip(tokens, tokens[1:]):
+            kinds = len(after[a])
+            want += math.log10((typical(pairs[a, b]) + kinds * (words[b] + 1) / whole) / (sum(after[a]) + kinds))
+        # The filter rarely reads a pair as one level more frequent than it is.
+        assert math.isclose(r.score, want, rel_tol=0.03 if r.k < 4 else 0.05)
+
+
+def typical(count):
+    """The middle of the counts with as many binary digits."""
+    return 1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count > 1 else count
+
+
 def test_languages(spark, docs):
     texts = {"en": "the house and the garden with which they were living there",
              "de": "das haus und der garten mit dem sie dort gelebt haben",
