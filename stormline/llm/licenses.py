@@ -30,7 +30,7 @@ LICENCES = [
     ("agpl-3.0", "agpl 3 0", "(gnu )?affero general public license( version| v)? ?3( 0)?", "affero"),
     ("agpl", "agpl", "(gnu )?affero general public license", "affero"),
     ("apache-1.1", "apache 1 1", "apache (software )?license( version| v)? ?1 1", "apache 1"),
-    ("apache-2.0", "apache 2 0", "apache (software )?license( version| v)? ?2( 0)?", "apache license"),
+    ("apache-2.0", "apache 2 0", "apache (software )?license( version| v)? ?2( 0)?", "apache"),
     ("artistic-2.0", "artistic 2 0", "artistic license( version)? 2( 0)?", "artistic license"),
     ("blueoak-1.0", "blueoak 1 0 0", "blue oak model license", "oak model"),
     ("bsd-2-clause", "bsd 2 clause", "(simplified bsd license|freebsd license|2 clause bsd license|bsd 2 clause license)", "license"),
@@ -40,8 +40,8 @@ LICENCES = [
     ("bsd", "bsd", "bsd( style)? license", "bsd license"),
     ("busl-1.1", "busl 1 1", "business source license", "business source"),
     ("cc0-1.0", "cc0 1 0", "(cc0|creative commons zero)( 1 0)?( universal)?", "cc0|creative"),
-    ("cc-by-4.0", "cc by 4 0", "(cc by 4 0|creative commons attribution 4 0)( international)?", "by 4"),
-    ("cc-by-3.0", "cc by 3 0", "(cc by 3 0|creative commons attribution 3 0)( unported)?", "by 3"),
+    ("cc-by-4.0", "cc by 4 0", "(cc by 4 0|creative commons attribution 4 0)( international)?", "by|attribution 4"),
+    ("cc-by-3.0", "cc by 3 0", "(cc by 3 0|creative commons attribution 3 0)( unported)?", "by|attribution 3"),
     ("cc-by-sa", "cc by sa", "(cc by sa|creative commons attribution share ?alike)( [1-4] [05])?", "cc|creative by|attribution"),
     ("cc-by-nc", "cc by nc", "(cc by nc|creative commons attribution non ?commercial)( [1-4] [05])?", "cc|creative by|attribution"),
     ("cc-by-nd", "cc by nd", "(cc by nd|creative commons attribution no ?deriv(ative)?s)( [1-4] [05])?", "cc|creative by|attribution"),
@@ -56,9 +56,9 @@ LICENCES = [
     ("epl-2.0", "epl 2 0", "eclipse public license( version| v)? ?2( 0)?", "eclipse public"),
     ("eupl-1.2", "eupl 1 2", "european union public licen[cs]e", "european union public"),
     ("fdl-1.3", "gfdl 1 3", "gnu free documentation license", "gnu documentation"),
-    ("gpl-1.0", "gpl 1 0", "(gnu general public license|gnu gpl|gpl)( version| v)? ?1( 0)?( or later)?", "gpl|gnu"),
-    ("gpl-2.0", "gpl 2 0", "(gnu general public license|gnu gpl|gpl)( version| v)? ?2( 0)?( or later)?", "gpl|gnu"),
-    ("gpl-3.0", "gpl 3 0", "(gnu general public license|gnu gpl|gpl)( version| v)? ?3( 0)?( or later)?", "gpl|gnu"),
+    ("gpl-1.0", "gpl 1 0", "(gnu general public license|gnu gpl|gpl)( version| v)? ?1( 0)?( or later)?", "gpl|gnu|gpl1"),
+    ("gpl-2.0", "gpl 2 0", "(gnu general public license|gnu gpl|gpl)( version| v)? ?2( 0)?( or later)?", "gpl|gnu|gpl2"),
+    ("gpl-3.0", "gpl 3 0", "(gnu general public license|gnu gpl|gpl)( version| v)? ?3( 0)?( or later)?", "gpl|gnu|gpl3"),
     ("isc", "isc", "isc license", "isc license"),
     ("lgpl-2.1", "lgpl 2 1", "(gnu )?lesser general public license( version| v)? ?2 1", "lesser general public"),
     ("lgpl-3.0", "lgpl 3 0", "(gnu )?lesser general public license( version| v)? ?3( 0)?", "lesser general public"),
@@ -74,7 +74,7 @@ LICENCES = [
     ("ncsa", "ncsa", "university of illinois ncsa open source license", "ncsa"),
     ("odbl-1.0", "odbl 1 0", "open (data commons open )?database license", "open database license"),
     ("ofl-1.1", "ofl 1 1", "(sil )?open font license", "open font"),
-    ("osl-3.0", "osl 3 0", "open software license( version| v)? ?3( 0)?", "open software license"),
+    ("osl-3.0", "osl 3 0", "open software license( version| v)? ?3( 0)?", "open software"),
     ("openssl", "openssl", "openssl license", "openssl license"),
     ("php-3.01", "php 3 01", "php license", "php license"),
     ("postgresql", "postgresql", "postgresql license", "postgresql license"),

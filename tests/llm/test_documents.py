@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -202,6 +203,41 @@ def test_licences():
     assert len(licenses.rules()) > 200
 
 
+def wordings(pattern):
+    """All texts that a pattern of words, groups and optional parts matches; optional parts at most once."""
+    ends = [m.start() for m in re.finditer(r"[(|)]", pattern)]
+    if not ends:
+        parts = re.findall(r"(\[.*?\]|.)(\??)", pattern)
+        return ["".join(p) for p in product(*([*c.strip("[]").replace("1-4", "1234")] + [""] * bool(q) for c, q in parts))]
+    depth, start, options, done = 0, 0, [], [""]
+    for i, c in enumerate(pattern + "|"):
+        if c == "(":
+            if not depth:
+                done = [a + b for a in done for b in wordings(pattern[start:i])]
+                start = i + 1
+            depth += 1
+        elif c == ")":
+            depth -= 1
+            if not depth:
+                optional = pattern[i + 1:i + 2] in ("?", "*")
+                inner = wordings(pattern[start:i].removeprefix("?:")) + [""] * optional
+                done, start = [a + b for a in done for b in inner], i + 1 + optional
+        elif c == "|" and not depth:
+            options += [a + b for a in done for b in wordings(pattern[start:i])]
+            done, start = [""], i + 1
+    return options
+
+
+def test_every_wording_of_a_licence_has_its_keywords():
+    for label, _, name, keywords in licenses.LICENCES:
+        rule = licenses._rule(label, f"(?:{name})", keywords, 1, 1.0)
+        for text in wordings(name):
+            assert rule.pattern.search(f" {text} ".encode()), text
+            assert not any(k.isdisjoint(text.encode().split()) for k in rule.keywords), (label, text)
+    found = licenses.detections(b"creative commons attribution 4 0 international".split(), licenses.rules())
+    assert [d[2].label for d in found] == ["cc-by-4.0"]
+
+
 def test_licence_rows(spark):
     rows = spark.createDataFrame([(1, "A MIT License; the MIT license"), (2, None), (None, "CC BY")], "k long, t string")
     got = {r.k: tuple(r)[1:7] for r in licenses.scan_licenses(rows, "k", "t").collect()}
