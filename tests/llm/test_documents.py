@@ -259,6 +259,19 @@ def test_personal_data_model_on_unseen_lines():
         assert [text[a:b] for a, b, _ in spans] == want and not base
 
 
+#: All passwords, names and addresses below are made up.
+def test_personal_data_without_digits():
+    weights, moves = personal_data.model()
+    lines = {"then password=correcthorse was sent": [("secret", "correcthorse")],
+             "the password: purpleelephant worked": [("secret", "purpleelephant")],
+             "later Laura Winters came by": [("name", "Laura Winters")], "we saw Mr. Okafor there": [("name", "Okafor")],
+             "he moved to 38 Maple Street last year": [("address", "38 Maple Street")],
+             "sie wohnt Rosenweg 17 im Dorf": [("address", "Rosenweg 17")],
+             "The Big River runs through South America": [], "Der Alte Mann und das Meer": [], "In April 1998 it rained": []}
+    for (text, want), (_, spans) in zip(lines.items(), personal_data.find_spans(list(lines), weights, moves)):
+        assert [(k, text[a:b]) for a, b, k in spans] == want
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert simhash.near_duplicates(none, "doc_id", "text", 4, 4).count() == 0
