@@ -22,9 +22,11 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle_words=4, max_bits=4)
-    return without(docs, groups.where("doc_id != component_id"), "doc_id")
+    """Keep one row of every group of near duplicates: that of the smallest id, the first stored of several."""
+    placed = docs.withColumn("place", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+    ranked = placed.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place").alias("rank"), "text")
+    groups = simhash.near_duplicates(ranked, "rank", "text", shingle_words=4, max_bits=4)
+    return without(placed, groups.where("rank.place != component_id.place").select("rank.place"), "place").drop("place")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

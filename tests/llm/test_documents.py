@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from stormline.llm import (decontamination, language, language_model, licenses, mixing, personal_data, repeated_text,
                            simhash, training_order)
 
@@ -179,6 +180,14 @@ def typical(count):
     return 1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count > 1 else count
 
 
+def test_one_row_of_near_duplicates_stays(spark, tmp_path):
+    other = "an entirely different text about ships and the sea " * 5
+    rows = [(7, LONG), (7, LONG), (9, LONG), (None, LONG), (None, other), (None, other), (3, "alone in its group")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.one_of_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(7, LONG), (None, other), (3, "alone in its group")])
+
+
 def test_languages(spark, docs):
     texts = {"en": "the house and the garden with which they were living there",
              "de": "das haus und der garten mit dem sie dort gelebt haben",
