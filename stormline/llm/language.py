@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -18,10 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ..session import ship_package
 from .common import settled, table
 
+#: Languages that are always known; others are once enough rows declare them.
 LANGUAGES = ("de", "en", "es", "fr")
+#: Rows that must declare another language for it to be learnt: fewer are often mistakes.
+LEAST_ROWS = 50
+#: Codes for no or several languages.
+NO_LANGUAGE = ("mis", "mul", "und", "zxx")
 #: Country suffixes of addresses and the language they suggest.
 SUFFIXES = {"de": "de", "at": "de", "li": "de", "uk": "en", "us": "en", "au": "en", "ie": "en", "nz": "en",
-            "es": "es", "mx": "es", "ar": "es", "cl": "es", "co": "es", "pe": "es", "fr": "fr", "mc": "fr"}
+            "es": "es", "mx": "es", "ar": "es", "cl": "es", "co": "es", "pe": "es", "fr": "fr", "mc": "fr",
+            "it": "it", "pt": "pt", "br": "pt", "nl": "nl", "pl": "pl", "se": "sv", "dk": "da", "cz": "cs", "ru": "ru", "jp": "ja"}
 BINS = 1 << 15
 #: ASCII letters in lower case, other ASCII as spaces; bytes of other characters stay.
 LETTERS = bytes(c | 32 if chr(c).isalpha() else 32 if c < 128 else c for c in range(128)) + bytes(range(128, 256))
@@ -41,15 +48,35 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return grams[: ends[-1] if len(ends) else 0][inside[: ends[-1] if len(ends) else 0]], sizes
 
 
-def text_model(docs: DataFrame, key: str, text: str, declared: str, languages: tuple[str, ...] = LANGUAGES,
-               training_rows: int = 20_000) -> np.ndarray:
-    """Log-probabilities of hashed trigrams, one column a language, a last one for any other.
+@dataclass(frozen=True)
+class TextModel:
+    """Log-probabilities of hashed trigrams, one column a language, a last one for any other."""
 
-    Learns from about ``training_rows`` rows, drawn by a hash of their key, as declared.
+    languages: tuple[str, ...]
+    logs: np.ndarray
+
+
+def _code(declared: str) -> Column:
+    """The language of a declaration like "en-GB"."""
+    return F.lower(F.substring_index(declared, "-", 1))
+
+
+def text_model(docs: DataFrame, key: str, text: str, declared: str, training_rows: int = 20_000,
+               least_rows: int = LEAST_ROWS) -> TextModel:
+    """A model of ``LANGUAGES`` and of every other language that at least ``least_rows`` rows declare.
+
+    Learns from about ``training_rows`` rows, drawn by a hash of their key, as declared;
+    of a rare language, from about a twentieth as many if there are.
     """
     ship_package(docs.sparkSession)
-    keep = max(1, math.ceil(docs.count() / training_rows))
-    rows = docs.where(F.col(declared).isin(*languages) & (F.pmod(F.xxhash64(key), F.lit(keep)) == 0))
+    codes = docs.where(_code(declared).rlike("^[a-z]{2,3}$")).groupBy(_code(declared).alias("code")).count()
+    found = {r["code"]: r["count"] for r in codes.where(F.col("code").isin(*LANGUAGES) | (F.col("count") >= least_rows)).collect()
+             if r["code"] not in NO_LANGUAGE}
+    languages = (*LANGUAGES, *sorted(found.keys() - {*LANGUAGES}))
+    every = max(1, math.ceil(docs.count() / training_rows))
+    keep = F.create_map(*[F.lit(x) for code in languages
+                          for x in (code, min(every, max(1, found.get(code, 0) * 20 // training_rows)))])
+    rows = docs.where(F.pmod(F.xxhash64(key), F.try_element_at(keep, _code(declared))) == 0)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -58,7 +85,7 @@ def text_model(docs: DataFrame, key: str, text: str, declared: str, languages: t
                 at = np.flatnonzero(seen)
                 yield pd.DataFrame({"language": language, "gram": at, "n": seen[at]})
 
-    counts = (rows.select(F.col(declared).alias("declared"), F.col(text).alias("text"))
+    counts = (rows.select(_code(declared).alias("declared"), F.col(text).alias("text"))
               .mapInPandas(count, "language string, gram int, n long")
               .groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     seen = np.full((BINS, len(languages) + 1), 0.5)
@@ -66,7 +93,7 @@ def text_model(docs: DataFrame, key: str, text: str, declared: str, languages: t
         own = counts[counts["language"] == language]
         seen[own["gram"].to_numpy(int), i] += own["n"].to_numpy(float)
     seen[:, -1] = 1  # another language: every trigram is as likely
-    return np.log(seen / seen.sum(axis=0)).astype(np.float32)
+    return TextModel(languages, np.log(seen / seen.sum(axis=0)).astype(np.float32))
 
 
 def text_evidence(text: Column, model: np.ndarray) -> Column:
@@ -99,22 +126,22 @@ def _told(code: Column, language: str, trust: float, languages: tuple[str, ...])
             .otherwise(0.0))
 
 
-def identify(docs: DataFrame, key: str, text: str, declared: str, host: str, model: np.ndarray,
-             languages: tuple[str, ...] = LANGUAGES, declared_trust: float = 0.9, suffix_trust: float = 0.8,
-             smoothing: float = 10.0) -> DataFrame:
+def identify(docs: DataFrame, key: str, text: str, declared: str, host: str, model: TextModel,
+             declared_trust: float = 0.9, suffix_trust: float = 0.8, smoothing: float = 10.0) -> DataFrame:
     """One row per row of ``docs``: key, language, probability.
 
     ``language`` is null if the text has no letters or is most likely in none of the
-    ``languages``.  Null hosts and unknown or null declarations say nothing.
+    model's languages.  Null hosts and unknown or null declarations say nothing.
     """
     ship_package(docs.sparkSession)
+    languages = model.languages
     names = [*languages, "other"]
     labels = F.split(F.lower(F.col(host)), r"\.")
     suffixes = F.create_map(*[F.lit(x) for pair in SUFFIXES.items() for x in pair])
-    rows = docs.select(F.col(key).alias("key"), F.lower(F.substring_index(declared, "-", 1)).alias("declared"),
+    rows = docs.select(F.col(key).alias("key"), _code(declared).alias("declared"),
                        F.col(host).alias("host"), F.array_join(F.slice(F.reverse(labels), 1, 2), ".").alias("domain"),
                        F.try_element_at(suffixes, F.element_at(labels, -1)).alias("suffix"),
-                       text_evidence(F.col(text), model).alias("evidence"))
+                       text_evidence(F.col(text), model.logs).alias("evidence"))
     rows = settled(rows)
     chances = rows.where("evidence IS NOT NULL").select("host", "domain", F.transform(
         "evidence", lambda x: F.exp(x - F.array_max("evidence"))).alias("p"), _total("evidence").alias("total"))

@@ -202,6 +202,18 @@ def test_languages(spark, docs):
     assert found[5] is None and found[6] is None and found[11] is None and found[12] == "en"
 
 
+def test_declared_languages_are_learnt(spark):
+    texts = {"it": "la casa e il giardino con i quali vivevano sempre nella città degli uomini",
+             "en": "the house and the garden with which they were living there",
+             "xx": "zq wv kx jq"}
+    rows = spark.createDataFrame([(i, texts[k], "it-IT" if k == "it" else k, f"www.a{i}.org") for i, k in enumerate(
+        ["it"] * 60 + ["en"] * 60 + ["xx"] * 3)] + [(200, texts["it"], None, None)], "k long, t string, d string, h string")
+    model = language.text_model(rows, "k", "t", "d")
+    assert model.languages == ("de", "en", "es", "fr", "it")
+    found = {r.k: r.language for r in language.identify(rows, "k", "t", "d", "h", model).collect()}
+    assert (found[0], found[60], found[200]) == ("it", "en", "it")
+
+
 def test_licences():
     def labels(text):
         return {d[2].label for d in licenses.detections(text.encode().translate(licenses.TO_WORDS).split(), licenses.rules())}
