@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from itertools import permutations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import shared_dir
@@ -19,7 +20,18 @@ from .term_matrix import row_totals, write_term_matrix
 LEAST_WORDS = 200
 #: Least distinct words and most capital letters, in per cent.
 LEAST_DISTINCT, MOST_CAPITALS = 50, 3
-SYMBOLS = "[#$%&*|]"
+SYMBOLS = "#$%&*|"
+
+
+def occurrences(text: Column, characters: str) -> Column:
+    """How many of the ASCII ``characters`` a text holds, repeats included; 0 for null."""
+    dropped = characters.encode()
+
+    def batch(texts: pd.Series) -> pd.Series:
+        encoded = (t.encode() if t else b"" for t in texts)
+        return pd.Series([len(t) - len(t.translate(None, dropped)) for t in encoded], dtype="int64")
+
+    return F.pandas_udf(batch, "long")(text)
 
 
 def interactions(docs: DataFrame, part: str, fails: dict[str, Column], good: Column, toxic: Column) -> DataFrame:
@@ -78,10 +90,9 @@ def audit_filters(docs: DataFrame, key: str, text: str, part: str, labels: DataF
     and ``toxic`` (1 for yes) for some keys; of repeated labels the larger counts.
     """
     body = F.coalesce(text, F.lit(""))
-    capitals = F.char_length(body) - F.char_length(F.translate(body, UPPER, ""))
     facts = F.struct(F.col(key).alias("key"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
-                     (capitals * 100 > F.char_length(body) * MOST_CAPITALS).alias("capitals"),
-                     body.rlike(SYMBOLS).alias("symbols"), F.unhex(F.sha2(body, 256)).alias("same"))
+                     (occurrences(body, UPPER) * 100 > F.char_length(body) * MOST_CAPITALS).alias("capitals"),
+                     (occurrences(body, SYMBOLS) > 0).alias("symbols"), F.unhex(F.sha2(body, 256)).alias("same"))
     matrix, _ = write_term_matrix(docs.select(facts.alias("row"), body.alias("text")), "row", "text", path)
     rows = settled(row_totals(matrix).select("row.*", "n_words", "n_distinct"))
     # The rows to keep have keys of their own, so large groups of copies don't meet in one task.

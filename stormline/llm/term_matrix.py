@@ -1,9 +1,13 @@
 """The sparse document-term matrix of a corpus, in compressed rows.
 
-Documents are cut into shards of a few megabytes.  A task counts a shard's words
-under numbers of its own and lists the words once; only those lists are shuffled to
-give every word its number in the corpus.  So a word in every document costs one row a
-shard, not one a document.
+Documents are cut into shards of a few megabytes.  A task numbers a shard's words,
+counts them by document, and lists each word once with its number in the corpus.  Only
+those lists are shuffled, to build the dictionary: a word in every document costs one
+row a shard, not one a document.
+
+A word's number in the corpus is its 64-bit hash, so that tasks agree on it without
+asking each other.  Two of n words share a number with a chance of n^2 / 2^65; rows keep
+an entry for each even then.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 #: Bytes of text in a shard; a longer text is a shard of its own.
@@ -44,57 +48,49 @@ def _compressed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
     for batch in batches:
         texts = pc.fill_null(batch.column("text"), "")
         for start, length in _slices(pc.binary_length(texts).to_numpy()):
-            starts, terms, counts, words = _compressed(texts.slice(start, length))
-            lists = [pa.array([starts], pa.list_(pa.int32())), pa.array([terms], pa.list_(pa.int32())),
-                     pa.array([counts], pa.list_(pa.int32()))]
-            rows = batch.column("row").slice(start, length)
+            starts, columns, counts, words = _compressed(texts.slice(start, length))
+            terms = np.fromiter(map(xxhash.xxh64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
+            listed = pa.StructArray.from_arrays([terms.view(np.int64), words], ["term", "word"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.ListArray.from_arrays([0, length], rows), *lists,
-                 pa.ListArray.from_arrays([0, len(words)], words)],
-                ["shard", "rows", "starts", "terms", "counts", "words"])
-            number += 1
+                [pa.ListArray.from_arrays([0, length], batch.column("row").slice(start, length)),
+                 *[pa.array([values.astype("<i4").tobytes()]) for values in (starts, columns, counts)],
+                 pa.ListArray.from_arrays([0, len(words)], listed)],
+                ["rows", "starts", "columns", "counts", "words"])
 
 
 def write_term_matrix(docs: DataFrame, row: str, text: str, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write the matrix under ``path`` and return it with its dictionary (word, term).
+    """Write the matrix and its dictionary (term, word) under ``path`` and return them.
 
-    A row of the matrix is a shard: its documents' columns ``row``, the position where
-    each document's entries start (and the last ones end), and for every entry the
-    word's number in the corpus and how often the document has it.  Words are runs of
-    anything but ASCII white space; case counts.  Null and empty texts have no entries;
-    repeated documents have a row each.
+    A row of the matrix is a shard: its documents' columns ``row``; the position where
+    each document's entries start, and where the last ones end; for every entry its
+    column, ascending within a document, and how often the document has that word; and
+    for every column the word's number in the corpus, ``terms``.  Starts, columns and
+    counts are buffers of little-endian 32-bit integers, as array libraries take them.
+
+    Words are runs of anything but ASCII white space; case counts.  Null and empty texts
+    have no entries; repeated documents have a row each.
     """
-    spark = docs.sparkSession
-    kind = docs.schema[row].dataType.simpleString()
+    spark, kind = docs.sparkSession, docs.schema[row].dataType.simpleString()
     docs.select(F.col(row).alias("row"), F.col(text).alias("text")).mapInArrow(
-        _shards, f"shard long, rows array<{kind}>, starts array<int>, terms array<int>, counts array<int>, "
-                 "words array<string>").write.parquet(f"{path}/shards")
-    shards = spark.read.parquet(f"{path}/shards")
-    listed = shards.select("shard", F.posexplode("words").alias("at", "word"))
-    listed.select("word").distinct().select("word", F.monotonically_increasing_id().alias("term")).write.parquet(
-        f"{path}/dictionary")
-    dictionary = spark.read.parquet(f"{path}/dictionary")
-    numbers = listed.join(dictionary, "word").groupBy("shard").agg(
-        F.array_sort(F.collect_list(F.struct("at", "term"))).alias("numbers"))
-    coded = shards.drop("words").join(numbers, "shard", "left")  # a shard of empty texts has no words
-    coded.select("shard", "rows", "starts",
-                 F.transform("terms", lambda t: F.col("numbers.term")[t]).alias("terms"),
-                 "counts").write.parquet(f"{path}/matrix")
-    return spark.read.parquet(f"{path}/matrix"), dictionary
+        _shards, f"rows array<{kind}>, starts binary, columns binary, counts binary, "
+                 "words array<struct<term: long, word: string>>").write.option("compression", "zstd").parquet(f"{path}/matrix")
+    shards = spark.read.parquet(f"{path}/matrix")
+    shards.select(F.explode("words").alias("entry")).select("entry.*").distinct().write.parquet(f"{path}/dictionary")
+    return (shards.select("rows", "starts", "columns", "counts", F.col("words.term").alias("terms")),
+            spark.read.parquet(f"{path}/dictionary"))
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(len(batch)):
-            rows, starts, counts = (batch.column(name)[i].values for name in ("rows", "starts", "counts"))
-            starts, running = starts.to_numpy(), np.r_[0, np.cumsum(counts.to_numpy(), dtype=np.int64)]
+            starts, counts = (np.frombuffer(batch.column(name)[i].as_buffer(), "<i4") for name in ("starts", "counts"))
+            running = np.r_[0, np.cumsum(counts, dtype=np.int64)]
             yield pa.RecordBatch.from_arrays(
-                [rows, pa.array(np.diff(running[starts])), pa.array(np.diff(starts).astype(np.int64))],
-                ["row", "n_words", "n_distinct"])
+                [batch.column("rows")[i].values, pa.array(np.diff(running[starts])),
+                 pa.array(np.diff(starts).astype(np.int64))], ["row", "n_words", "n_distinct"])
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:

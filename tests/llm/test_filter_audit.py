@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import permutations
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -81,7 +82,8 @@ def test_matrix_holds_every_word(spark, tmp_path, monkeypatch):
     assert len(words) == dictionary.count() == len(set(words.values()))
     found = {}
     for shard in matrix.collect():
+        starts, columns, counts = (np.frombuffer(shard[name], "<i4") for name in ("starts", "columns", "counts"))
         for i, row in enumerate(shard["rows"]):
-            entries = slice(shard["starts"][i], shard["starts"][i + 1])
-            found[row] = {words[t]: n for t, n in zip(shard["terms"][entries], shard["counts"][entries])}
+            entries = slice(starts[i], starts[i + 1])
+            found[row] = {words[shard["terms"][c]]: n for c, n in zip(columns[entries], counts[entries])}
     assert found == {key: Counter(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for key, text in texts.items()}
