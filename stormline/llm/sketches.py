@@ -74,10 +74,13 @@ def containment(a: Column, b: Column) -> Column:
     texts without words as well.  0 if no hash of the first lies in that range, which
     happens to a few short texts beside long ones.
     """
-    common = F.least(_covered(a), _covered(b))
-    own = F.filter(a, lambda h: h <= common)
-    share = F.size(F.array_intersect(own, b)) / F.size(own)
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when(F.size(own) == 0, 0.0).otherwise(share)
+    def share(limit: Column) -> Column:
+        own = F.filter(a, lambda h: h <= limit)
+        return F.when(F.size(own) == 0, 0.0).otherwise(F.size(F.array_intersect(own, b)) / F.size(own))
+
+    # An array of one element holds the limit, or Spark would work it out again for every hash.
+    limit = F.array(F.least(_covered(a), _covered(b)))
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(F.transform(limit, share)[0])
 
 
 def hexadecimal(print_: Column) -> Column:
