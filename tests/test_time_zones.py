@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stormline.functions.expressions import hour_label, hours_between, seconds_between
-from stormline.models.arima import adf_statistic
-from stormline.plans import observation_jobs
+from stormline.plans import arima, observation_jobs
 from stormline.plans.tuning import partitions_for
 
 from .conftest import tables
@@ -36,11 +34,13 @@ def test_gaps_do_not_depend_on_the_zone(spark, zone):
 
 
 @pytest.mark.parametrize("root", [4, 5, 6, 7, 8, 9])
-def test_lags_at_exact_cubes(root):
-    # A regression over m values with k lags has m - 1 - k rows.
-    m = root ** 3 + 1
-    _, rows = adf_statistic(np.random.default_rng(0).normal(size=m))
-    assert rows == m - 1 - root
+def test_lags_at_exact_cubes(spark, root):
+    # A series of m values has the cube root of m - 1 lagged differences in its unit-root test.
+    hours = spark.range(root ** 3 + 1).select(
+        F.lit(1).alias("station_id"), F.lit("temp").alias("measure"),
+        F.expr("timestampadd(HOUR, id, timestamp_ntz'2024-01-01')").alias("ts"), F.rand(0).alias("y"))
+    levels = arima._levels(hours, ["station_id", "measure"]).where("d = 0")
+    assert [r["lags"] for r in levels.select("lags").distinct().collect()] == [root]
 
 
 def test_training_partitions_follow_the_rows():
