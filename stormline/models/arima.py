@@ -1,8 +1,10 @@
 """The short solves behind the ARIMA fit, on sums of products that Spark has taken.
 
 A least-squares regression needs only the products of its columns, summed over the
-rows.  :mod:`stormline.plans.arima` sums them per series; here one small matrix per
-series gives the unit-root test and every candidate model.
+rows.  All columns here are a series' own values some rows back, so their products
+follow from one sum per distance: shifting both columns changes the sum only by the
+rows at the ends.  :mod:`stormline.plans.arima` takes these sums per series; here one
+small matrix per series gives the unit-root test, the innovations and every candidate.
 """
 
 from __future__ import annotations
@@ -13,17 +15,58 @@ import numpy as np
 
 MAX_P = 3
 MAX_Q = 3
+MAX_D = 2
 
 # MacKinnon (2010) response surface for the 5% critical value of the ADF test
 # with a constant and a linear trend: tau_inf, beta_1, beta_2, beta_3.
 ADF_CT_5PCT = (-3.41049, -4.3904, -9.036, -45.374)
 
 
-def moment_matrix(sums: np.ndarray, size: int) -> np.ndarray:
-    """The symmetric matrix whose upper triangle, row by row, is ``sums``."""
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = sums
-    return upper + np.triu(upper, 1).T
+def test_lags(n: int) -> int:
+    """Lagged differences in the unit-root test of ``n`` values: the cube root of n - 1, rounded down."""
+    return math.floor(math.cbrt(max(n - 1, 0)) + 1e-9)
+
+
+def reach(n: int) -> int:
+    """How many rows back the regressions of a series of ``n`` values look."""
+    return test_lags(n) + 1 + MAX_Q + MAX_D
+
+
+class Moments:
+    """Sums of products of the columns (1, t, x[t], x[t-1], ...) over the later rows of a series.
+
+    ``products[k]`` sums x[t] * x[t-k]; ``total`` and ``trend`` sum x[t] and t * x[t], with
+    t from 1 to ``n``.  ``first`` and ``last`` hold the values at both ends, as many as
+    there are products less one, or all of a shorter series.
+    """
+
+    def __init__(self, n: int, products: np.ndarray, total: float, trend: float, first: np.ndarray, last: np.ndarray):
+        back = len(products) - 1
+        rows, i = n + back, np.arange(back + 1)
+        # Over all rows on which any column still holds a value, each sum is that of its distance.
+        full = np.zeros((back + 3, back + 3))
+        full[0, :2], full[1, 1] = (rows, rows * (rows + 1) / 2), rows * (rows + 1) * (2 * rows + 1) / 6
+        full[0, 2:], full[1, 2:] = total, trend + i * total
+        full[2:, 2:] = products[np.abs(i[:, None] - i)]
+        self.full = np.triu(full) + np.triu(full, 1).T
+        none = np.zeros(back)
+        self.head = self._rows(np.r_[none, first], 1)
+        self.tail = self._rows(np.r_[none, last][-back:], n - back + 1)  # the last rows, oldest first
+        after = self._rows(np.r_[none, last, none][-2 * back:], n + 1)
+        self.full -= after.T @ after
+        self.n = n
+
+    def _rows(self, values: np.ndarray, t: int) -> np.ndarray:
+        """Columns of consecutive rows from ``t`` on, whose earlier values lead ``values``."""
+        back = (len(self.full) if hasattr(self, "full") else 0) - 3
+        lags = np.lib.stride_tricks.sliding_window_view(values, back + 1)[:, ::-1]
+        return np.column_stack([np.ones(len(lags)), t + np.arange(len(lags)), lags])
+
+    def after(self, row: int) -> np.ndarray:
+        """The sums over rows ``row`` + 1 to ``n``."""
+        if row >= self.n:
+            return np.zeros_like(self.full)
+        return self.full - self.head[:row].T @ self.head[:row]
 
 
 def regress(moments: np.ndarray, y: int, xs: list[int]) -> tuple[np.ndarray, float, bool]:
