@@ -44,6 +44,21 @@ def series_tail(series: DataFrame, keys: Sequence[str], order: str, n: int = 100
             .filter(F.col(position) <= n))
 
 
+def sliding_windows(series: DataFrame, keys: Sequence[str], order: str, length: int, stride: int) -> DataFrame:
+    """Each row once per window that holds it, with the window's number in ``window``.
+
+    Window k holds rows ``stride * k + 1`` to ``stride * k + length`` of a series, and
+    exists if more rows follow.
+    """
+    whole = Window.partitionBy(*keys)
+    before = F.row_number().over(whole.orderBy(order)) - 1
+    numbered = series.select("*", before.alias("_before"), F.count(F.lit(1)).over(whole).alias("_n"))
+    first = F.greatest(F.lit(0), F.expr(f"(_before - {length} + {stride}) div {stride}"))
+    last = F.least(F.expr(f"_before div {stride}"), F.expr(f"(_n - {length} + {stride} - 1) div {stride} - 1"))
+    held = F.when(first <= last, F.sequence(first, last))
+    return numbered.select(*series.columns, F.explode(held).alias("window"))
+
+
 def future_frame(series: DataFrame, keys: Sequence[str], ts: str, periods: int,
                  step_col: str = "step") -> DataFrame:
     """The ``periods`` hours after each series' last timestamp, future rows only."""

@@ -1,10 +1,9 @@
-"""ARIMA models of many series by grouped regressions (Hannan and Rissanen, 1982).
+"""ARIMA models of many series, or of many windows of each, from running sums.
 
-Each series' lags become columns, and the products of every pair of columns are summed
-per series.  From these sums come the unit-root test that sets the differencing order,
-a long autoregression whose errors estimate the innovations, and then, with the lagged
-innovations as further columns, every candidate order.  Rows never leave the JVM: a
-small matrix per series goes to Python for the solves in :mod:`stormline.models.arima`.
+Spark numbers each series' values and keeps running sums of their products with the
+values before them.  Whatever the regressions of a window need is the difference between
+the sums at two rows, so sliding windows cost no more than the series itself.  Only
+those two rows per window go to Python, for the solves in :mod:`stormline.models.arima`.
 """
 
 from __future__ import annotations
@@ -13,159 +12,87 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormline.models import arima as solve
 from stormline.session import ship_package
 
-MIN_OBS = 10
-MAX_D = 2
-#: Lagged differences in the unit-root test of a series of 1,000 values; longer series use as many.
-MAX_LAGS = 9
-#: Values each row carries: the innovation MAX_Q rows back needs MAX_LAGS + 1 more before it.
-REACH = MAX_LAGS + 2 + solve.MAX_Q
+MODEL = {"status": "string", "p": "int", "d": "int", "q": "int", "intercept": "double", "ar": "array<double>",
+         "ma": "array<double>", "sigma2": "double", "aic": "double", "phi_star": "array<double>",
+         "last_values": "array<double>", "last_residuals": "array<double>"}
 
-TEST_SCHEMA = "unit_root boolean, ar array<double>"
-FIT_SCHEMA = ("p int, q int, intercept double, ar array<double>, ma array<double>, sigma2 double, aic double, "
-              "phi_star array<double>")
 
-
-def _moments(columns: Sequence[str]) -> Column:
-    """Sums of the products of every pair of columns, which are 0 in rows left out.
-
-    Columns without nulls keep the generated code of that many sums small.
-    """
-    return F.array(*[F.sum(F.col(a) * F.col(b)) for i, a in enumerate(columns) for b in columns[i:]])
-
-
-def _levels(window: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row once per differencing order ``d``, with its latest values ``x`` at that order.
-
-    ``t`` counts a differenced series' rows from 1 and ``m`` is their number.  The
-    undifferenced series is centred, so that its squares keep their precision.  The
-    series are hashed over a fixed number of partitions, which all later steps keep:
-    they are small in bytes, and adaptive execution would pack them into a few tasks.
-    """
-    spark = window.sparkSession
-    ship_package(spark)
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 4)
-    window = window.select(*keys, "ts", "y").repartition(parts, *keys)
+def _running_sums(series: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Every row with its position ``t``, its series' sums up to it, and its latest values."""
     whole = Window.partitionBy(*keys)
     ordered = whole.orderBy("ts")
-    past = [f"_y{i}" for i in range(REACH + MAX_D)]
-    rows = window.select(
-        *keys, F.row_number().over(ordered).alias("_t"), F.count("y").over(whole).alias("n_obs"),
-        F.avg("y").over(whole).alias("mean"), F.min("ts").over(whole).alias("first_ts"),
-        F.max("ts").over(whole).alias("last_ts"), F.min("y").over(whole).alias("low"),
-        F.max("y").over(whole).alias("high"),
-        *[F.lag("y", i).over(ordered).alias(name) for i, name in enumerate(past)])
-    values = [F.col(name) for name in past]
-    levels = []
-    for d in range(MAX_D + 1):
-        x = [v - F.col("mean") for v in values] if d == 0 else values
-        levels.append(F.struct(F.lit(d).alias("d"), (F.col("n_obs") - d).alias("m"), (F.col("_t") - d).alias("t"),
-                               F.array(*x[:REACH]).alias("x"), (values[0] - values[1]).alias("step")))
-        values = [a - b for a, b in zip(values, values[1:])]
-    latest = F.array(*[F.col(name) for name in reversed(past[:solve.MAX_P + MAX_D])]).alias("latest")
-    out = rows.select(*keys, F.struct("n_obs", "mean", "first_ts", "last_ts", "low", "high").alias("series"),
-                      latest, F.explode(F.array(*levels)).alias("_l")).select(*keys, "series", "latest", "_l.*")
-    lags = F.least(F.floor(F.cbrt(F.greatest(F.col("m") - 1, F.lit(0))) + 1e-9), F.lit(MAX_LAGS))
-    return out.where((F.col("t") > 0) | ((F.col("d") == 0))).withColumn("lags", lags.cast("int"))
-
-
-def _first_solve(sums: pd.Series, lags: pd.Series) -> pd.DataFrame:
-    """The unit-root test, and a constant and long autoregression padded with zeros."""
-    rows = []
-    for values, k in zip(sums, lags):
-        moments = solve.moment_matrix(np.asarray(values, dtype=float), MAX_LAGS + 4)
-        coefs, _, _ = solve.regress(moments, 2, [0, *range(3, k + 4)])
-        rows.append((solve.unit_root(moments, k), np.pad(coefs, (0, MAX_LAGS + 2 - len(coefs)))))
-    return pd.DataFrame(rows, columns=["unit_root", "ar"])
-
-
-def _differenced(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series the smallest order without a unit root, and the autoregression at that order."""
-    used = F.col("t") > F.col("lags") + 1
-    names = [f"_z{i}" for i in range(MAX_LAGS + 4)]
-    columns = [F.lit(1.0), F.col("t") / F.col("m") - 0.5, *[F.col("x")[i] for i in range(MAX_LAGS + 2)]]
-    rows = levels.select(*keys, "d", "lags", "series", "step", F.col("x")[0].alias("_x"),
-                         *[F.coalesce(F.when(used, c), F.lit(0.0)).alias(name) for c, name in zip(columns, names)])
-    sums = rows.groupBy(*keys, "d").agg(
-        F.first("lags").alias("lags"), F.first("series").alias("series"), _moments(names).alias("_sums"),
-        (F.min("_x") == F.max("_x")).alias("flat"), (F.min("step") == F.max("step")).alias("flat_next"))
-    tested = sums.withColumn("_s", F.pandas_udf(_first_solve, TEST_SCHEMA)("_sums", "lags"))
-    # A straight line has no unique regression, yet needs the difference that makes it constant.
-    again = ~F.col("flat") & F.coalesce(F.col("_s.unit_root"), F.col("flat_next"), F.lit(False))
-    settled = F.when(~again | (F.col("d") == MAX_D), F.col("d"))
-    best = F.min_by(F.struct("d", "flat", "series", F.col("_s.ar").alias("ar")), settled)
-    return tested.groupBy(*keys).agg(best.alias("_b")).select(*keys, "_b.*")
-
-
-def differencing_order(window: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each series' differencing order by the augmented Dickey-Fuller test."""
-    short = F.col("series.n_obs") < MIN_OBS
-    return _differenced(_levels(window, keys), keys).select(
-        *keys, "series.n_obs", F.when(~short, F.col("d")).alias("d"),
-        F.when(short, "too_short").otherwise("ok").alias("status"))
-
-
-def _second_solve(sums: pd.Series, d: pd.Series, mean: pd.Series, flat: pd.Series) -> pd.DataFrame:
-    """The candidate with the lowest AIC; a flat series has only its constant."""
-    rows = []
-    for values, order, centre, constant in zip(sums, d, mean, flat):
-        moments = solve.moment_matrix(np.asarray(values, dtype=float), 2 + solve.MAX_P + solve.MAX_Q)
-        moments[0, 0] = max(moments[0, 0], 1.0)
-        fits = solve.candidates(moments, order)
-        best = fits[0] if constant else min(fits, key=lambda fit: fit["aic"])
-        intercept = best["constant"] + (centre * (1 - best["ar"].sum()) if order == 0 else 0.0)
-        rows.append((best["p"], best["q"], intercept, best["ar"], best["ma"], best["sigma2"], best["aic"],
-                     solve.integrated_ar(best["ar"], order)))
-    return pd.DataFrame(rows, columns=["p", "q", "intercept", "ar", "ma", "sigma2", "aic", "phi_star"])
-
-
-def fit(window: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One ARIMA model per series of ``window`` (``keys``, ``ts``, ``y``), with what forecasts need.
-
-    Series of equal values have status ``constant``, those under ``MIN_OBS`` values ``too_short``.
+    past = [f"_y{i}" for i in range(reach + 1)]
+    rows = series.select(
+        *keys, "ts", F.row_number().over(ordered).cast("long").alias("t"), F.count("y").over(whole).alias("n"),
+        F.avg("y").over(whole).alias("centre"), *[F.lag("y", i).over(ordered).alias(name) for i, name in enumerate(past)])
+    rows = rows.withColumns({name: F.col(name) - F.col("centre") for name in past})
+    latest = F.array(*[F.coalesce(name, F.lit(0.0)) for name in reversed(past)])
+    steps, changes = [F.col(name) for name in past[:solve.MAX_D + 2]], []
+    for _ in range(solve.MAX_D + 1):
+        changes.append(F.when(steps[0] != steps[1], 1.0))
+        steps = [a - b for a, b in zip(steps, steps[1:])]
+    summed = [*[F.col(past[0]) * F.col(name) for name in past], F.col(past[0]), F.col("t") * F.col(past[0]), *changes]
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = F.array(*[F.coalesce(F.sum(c).over(so_far), F.lit(0.0)) for c in summed])
+    return rows.select(*keys, "ts", "t", "n", "centre", sums.alias("sums"), latest.alias("latest"))
+
+
+def _solve(*columns: pd.Series) -> pd.DataFrame:
+    def running(t: int, sums: np.ndarray, latest: np.ndarray) -> solve.RunningSums:
+        sums, changes = np.split(sums, [-solve.MAX_D - 1])
+        return solve.RunningSums(t, sums[:-2], sums[-2], sums[-1], changes, latest)
+
+    models = [solve.fit(solve.WindowSums(start, running(*ends[:3]), running(*ends[3:])), centre)
+              for start, centre, *ends in zip(*columns)]
+    return pd.DataFrame([[model.get(name) for name in MODEL] for model in models], columns=list(MODEL), dtype=object)
+
+
+def fit(series: DataFrame, keys: Sequence[str], length: int, stride: int | None = None) -> DataFrame:
+    """One ARIMA model per series (``keys``, ``ts``, ``y``), with what forecasts need.
+
+    With ``stride``, every ``length`` values from each ``stride``-th on are a window with
+    a model of its own, numbered from 0 in the column ``window``, if more values follow.
+    Without it a series is one window; ``length`` is then the most values a series has,
+    and a longer one raises an error.
+
+    Windows of equal values have status ``constant``, those under ``MIN_OBS`` values
+    ``too_short`` and no parameters.  Gaps count as consecutive hours.
     """
-    levels = _levels(window, keys)
-    chosen = _differenced(levels, keys).select(*keys, "d", "flat", F.col("ar").alias("_ar"))
-    rows = levels.join(chosen, [*keys, "d"])
-
-    def innovation(back: int) -> Column:
-        error = F.col("x")[back] - F.col("_ar")[0]
-        for i in range(1, MAX_LAGS + 2):
-            error = error - F.col("_ar")[i] * F.coalesce(F.col("x")[back + i], F.lit(0.0))
-        return F.when(F.col("t") - back > F.col("lags") + 1, error).otherwise(0.0)
-
-    errors = [innovation(i).alias(f"_e{i}") for i in range(solve.MAX_Q + 1)]
-    used = F.col("t") > F.greatest(F.col("lags") + 1, F.lit(solve.MAX_P))
-    values = [F.lit(1.0), *[F.col("x")[i] for i in range(solve.MAX_P + 1)]]
-    names = [f"_z{i}" for i in range(len(values))]
-    rows = rows.select(*keys, "d", "flat", "series", "latest", "t", *errors,
-                       *[F.coalesce(F.when(used, c), F.lit(0.0)).alias(name) for c, name in zip(values, names)])
-    residuals = F.array(*[F.col(f"_e{i}") for i in reversed(range(solve.MAX_Q))]).alias("residuals")
-    lagged = [f"_e{i}" for i in range(1, solve.MAX_Q + 1)]
-    rows = rows.select(*keys, "d", "flat", "series", "t", F.struct("latest", residuals).alias("_end"), *names,
-                       *[(F.col("_z0") * F.coalesce(F.col(e), F.lit(0.0))).alias(e) for e in lagged])
-    sums = rows.groupBy(*keys).agg(
-        F.first("d").alias("d"), F.first("flat").alias("flat"), F.first("series").alias("series"),
-        F.max_by("_end", "t").alias("_end"), _moments([*names, *lagged]).alias("_sums"))
-    solved = sums.withColumn("_m", F.pandas_udf(_second_solve, FIT_SCHEMA)("_sums", "d", "series.mean", "flat"))
-
-    short = F.col("series.n_obs") < MIN_OBS
-    constant = ~short & (F.col("series.low") == F.col("series.high"))
-    status = F.when(short, "too_short").when(constant, "constant").otherwise("ok")
-    order = F.col("_m.p") + F.col("d")
-    last_values = F.slice("_end.latest", F.size("_end.latest") - order + 1, order)
-    last_residuals = F.slice("_end.residuals", F.size("_end.residuals") - F.col("_m.q") + 1, F.col("_m.q"))
-    fitted = {"p": F.col("_m.p"), "d": F.col("d"), "q": F.col("_m.q"),
-              "intercept": F.when(constant, F.col("series.low")).otherwise(F.col("_m.intercept")),
-              "ar": F.col("_m.ar"), "ma": F.col("_m.ma"),
-              "sigma2": F.when(constant, 0.0).otherwise(F.col("_m.sigma2")),
-              "aic": F.when(~constant, F.col("_m.aic")), "phi_star": F.col("_m.phi_star"),
-              "last_values": last_values, "last_residuals": last_residuals}
-    return solved.select(*keys, F.lit("arima").alias("family"), status.alias("status"), "series.n_obs",
-                         "series.first_ts", "series.last_ts",
-                         *[F.when(~short, value).alias(name) for name, value in fitted.items()])
+    ship_package(series.sparkSession)
+    reach = solve.reach(length)
+    rows = _running_sums(series, keys, reach)
+    t, n = F.col("t"), F.col("n")
+    if stride is None:
+        fits = n <= F.lit(length)
+        rows = rows.where(F.when(fits, True).otherwise(F.raise_error(F.lit(f"a series has more than {length} values"))))
+        early, end = F.when(t == F.least(F.lit(reach), n), 0), F.when(t == n, 0)
+    else:
+        early, end = [F.when((t >= at) & ((t - at) % stride == 0), F.expr(f"(t - {at}) div {stride}"))
+                      for at in (min(reach, length), length)]
+        end = F.when(n > t, end)
+    state = F.struct("t", "ts", "centre", "sums", "latest")
+    windows = F.filter(F.array(F.struct(early.cast("long").alias("window"), F.lit(False).alias("ends")),
+                               F.struct(end.cast("long").alias("window"), F.lit(True).alias("ends"))),
+                       lambda w: w["window"].isNotNull())
+    marked = rows.select(*keys, state.alias("_state"), F.explode(windows).alias("_w")).select(*keys, "_state", "_w.*")
+    pairs = marked.groupBy(*keys, "window").agg(
+        F.first(F.when(~F.col("ends"), F.col("_state")), ignorenulls=True).alias("_early"),
+        F.first(F.when(F.col("ends"), F.col("_state")), ignorenulls=True).alias("_end")).where("_end IS NOT NULL")
+    start = F.col("window") * (stride or 0)
+    model = F.pandas_udf(_solve, ", ".join(f"{name} {kind}" for name, kind in MODEL.items()))(
+        start, "_end.centre", "_early.t", "_early.sums", "_early.latest", "_end.t", "_end.sums", "_end.latest")
+    return pairs.select(*keys, *(["window"] if stride else []), F.lit("arima").alias("family"),
+                        (F.col("_end.t") - start).alias("n_obs"), F.col("_end.ts").alias("last_ts"),
+                        model.alias("_m")).select("*", "_m.*").drop("_m")
+
+
+def differencing_order(series: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """Each series' differencing order by the augmented Dickey-Fuller test."""
+    short = F.col("status") == "too_short"
+    return fit(series, keys, length).select(*keys, "n_obs", "d", F.when(short, "too_short").otherwise("ok").alias("status"))

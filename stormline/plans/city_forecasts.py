@@ -11,7 +11,7 @@ from stormline.plans.forecast_jobs import VERSION_FAMILY, report_rows
 from stormline.plans.series import TRAINING_ROWS
 from stormline.plans.wide import wide_observations_job
 from stormline.session import job_dir
-from stormline.sources.tables import scan_table, write_table
+from stormline.sources.runs import publish
 
 KEYS = ["entity", "measure"]
 
@@ -25,9 +25,8 @@ def city_forecast_run(spark: SparkSession, tables_dir: str, horizon: int = 72) -
     if horizon not in (24, 48, 72):
         raise ValueError(f"horizon must be 24, 48 or 72, got {horizon}")
     series = to_series(wide_observations_job(spark, tables_dir), ["entity"], "ts", ["temp", "hum"])
-    path = job_dir(spark, tables_dir, "city_models")
-    write_table(fc.fit_models(series_head(series, KEYS, "ts", TRAINING_ROWS), keys=KEYS), path)
-    models = scan_table(spark, path)
+    models = publish(fc.fit_models(series_head(series, KEYS, "ts", TRAINING_ROWS), keys=KEYS),
+                     job_dir(spark, tables_dir, "city_models"))
     reports = [report_rows(models, family, horizon, "entity").withColumn("version", F.lit(version))
                for version, family in VERSION_FAMILY.items()]
     return reports[0].unionByName(reports[1]).select("entity", "version", "step", "ts", "hour", "temp", "hum")

@@ -42,15 +42,18 @@ def load_samples_csv(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv_text(spark, path, kinds)
 
 
+def complete_samples(samples: DataFrame) -> DataFrame:
+    """Distinct samples with all features present once the text feature is cast to int."""
+    cast = samples.dropDuplicates([KEY]).withColumn(TEXT_FEATURE, text_to_int(TEXT_FEATURE))
+    return drop_missing(cast, FEATURES)
+
+
 def clean_samples(samples: DataFrame) -> DataFrame:
     """Cast the text feature to int, then drop rows with any missing value.
 
     One row per distinct ``sample_id``; rows whose class is not 0 or 1 go too.
     """
-    distinct = samples.dropDuplicates([KEY])
-    cast = distinct.withColumn(TEXT_FEATURE, text_to_int(TEXT_FEATURE))
-    kept = drop_missing(cast, [*FEATURES, LABEL]).filter(F.col(LABEL).isin(*CLASSES))
-    return kept.select(KEY, *FEATURES, LABEL)
+    return complete_samples(samples).filter(F.col(LABEL).isin(*CLASSES)).select(KEY, *FEATURES, LABEL)
 
 
 def class_counts(samples: DataFrame, clean: DataFrame) -> DataFrame:

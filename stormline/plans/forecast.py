@@ -29,8 +29,9 @@ from pyspark.sql.types import (
 
 from stormline.functions.expressions import add_hours, seconds_between
 from stormline.models import additive
-from stormline.operators.series import SERIES_KEYS
+from stormline.operators.series import SERIES_KEYS, sliding_windows
 from stormline.plans import arima
+from stormline.plans.series import TRAINING_ROWS
 from stormline.session import ship_package
 
 FAMILIES = ("arima", "additive")
@@ -78,7 +79,7 @@ def _fit_additive(keys: tuple[str, ...], columns: list[str]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts")
         row = {key: pdf[key].iloc[0] for key in keys}
-        row |= {"family": "additive", "first_ts": pdf["ts"].iloc[0], "last_ts": pdf["ts"].iloc[-1]}
+        row |= {"first_ts": pdf["ts"].iloc[0], "last_ts": pdf["ts"].iloc[-1]}
         row |= additive.fit_series(_hours_since_epoch(pdf["ts"]), pdf["y"].to_numpy(dtype=float))
         return pd.DataFrame([[row[c] for c in columns]], columns=columns)
     return fit
@@ -93,28 +94,36 @@ def additive_fits(window: DataFrame, keys: Sequence[str]) -> DataFrame:
     ship_package(spark)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 spark.sparkContext.defaultParallelism * 4)
-    fields = [f for f in MODEL_SCHEMA.fields if f.name in ADDITIVE_COLUMNS + ["family"] and f.name not in SERIES_KEYS]
+    fields = [f for f in MODEL_SCHEMA.fields if f.name in ADDITIVE_COLUMNS and f.name not in SERIES_KEYS]
     schema = StructType([*[window.schema[key] for key in keys], *fields])
     return (window.select(*keys, "ts", "y").repartition(parts, *keys).groupBy(*keys)
             .applyInPandas(_fit_additive(tuple(keys), schema.names), schema))
 
 
-def fit_models(window: DataFrame, families: tuple[str, ...] = FAMILIES,
-               keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """One model row per series and family; a series is what shares the columns ``keys``."""
-    fits = {"arima": arima.fit, "additive": additive_fits}
-    fields = [f for f in MODEL_SCHEMA.fields if f.name not in SERIES_KEYS]
+def fit_models(series: DataFrame, families: tuple[str, ...] = FAMILIES, keys: Sequence[str] = SERIES_KEYS,
+               length: int = TRAINING_ROWS, stride: int | None = None) -> DataFrame:
+    """One model row per series and family; a series is what shares the columns ``keys``.
+
+    Series have at most ``length`` values.  With ``stride`` they may have any number, and
+    each window of ``length`` values, one from every ``stride``-th value on, is fitted by
+    itself; ``window`` numbers them (see :func:`~stormline.operators.series.sliding_windows`).
+    """
+    fields = [f for f in MODEL_SCHEMA.fields if f.name not in [*SERIES_KEYS, "family"]]
+    every = [*keys, "window"] if stride else list(keys)
     parts = []
     for family in families:
-        models = fits[family](window, keys)
-        parts.append(models.select(*keys, *[
+        if family == "arima":
+            models = arima.fit(series, keys, length, stride)
+        else:
+            models = additive_fits(sliding_windows(series, keys, "ts", length, stride) if stride else series, every)
+        parts.append(models.select(*every, F.lit(family).alias("family"), *[
             (F.col(f.name) if f.name in models.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]))
     return reduce(DataFrame.unionByName, parts)
 
 
 def differencing_order(window: DataFrame) -> DataFrame:
     """Each series' differencing order by the augmented Dickey-Fuller test."""
-    return arima.differencing_order(window, SERIES_KEYS)
+    return arima.differencing_order(window, SERIES_KEYS, TRAINING_ROWS)
 
 
 def arima_models(models: DataFrame) -> DataFrame:
@@ -279,9 +288,5 @@ def family_comparison(backtest: DataFrame) -> DataFrame:
     return j.select(*SERIES_KEYS, "arima_mae", "additive_mae", winner.alias("winner"))
 
 
-def load_models(spark: SparkSession, path: str, family: str | None = None) -> DataFrame:
-    """Scan the stored model table, pruning to one family's partition when given."""
-    df = spark.read.schema(MODEL_SCHEMA).parquet(path)
-    if family is not None:
-        df = df.filter(F.col("family") == family)
-    return df.select(*[f.name for f in MODEL_SCHEMA.fields])
+def load_models(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(MODEL_SCHEMA).parquet(path)

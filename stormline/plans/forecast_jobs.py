@@ -1,22 +1,25 @@
 """Forecasting jobs, each a function of ``(spark, tables_dir)``.
 
-The training run writes the quarantine, the hourly observation table and the
-model table (partitioned by family) under the session's shared folder.  The
-report, request and backtest jobs read that stored model table and never refit;
-when it does not exist yet they run the training job first.
+The training run stores the quarantine, the hourly observation table and the models of
+each family under the session's shared folder.  The report, request and backtest jobs
+read the stored models and never refit, unless the readings changed or none are stored.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.plans import forecast as fc
 from stormline.plans import series as ser
-from stormline.plans.observation_jobs import build_observations, observations_plan
+from stormline.plans.observation_jobs import (
+    READING_TABLES, hourly_observations, observations_plan, stored_observations,
+)
 from stormline.session import job_dir
-from stormline.sources.tables import read_table, scan_table, write_table
+from stormline.sources.runs import input_version, latest_run, publish
+from stormline.sources.tables import read_table
 
 # The forecast service's version and horizon tokens.
 VERSION_FAMILY = {"v1": "arima", "v2": "additive"}
@@ -52,40 +55,30 @@ def additive_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.additive_models(fc.fit_models(training_window_plan(spark, tables_dir), ("additive",)))
 
 
-def models_path(spark: SparkSession, tables_dir: str) -> str:
-    return job_dir(spark, tables_dir, "models")
+def _trained(spark: SparkSession, tables_dir: str, families: tuple[str, ...], inputs: str) -> dict[str, DataFrame]:
+    """Build the observation table, then fit and store the models of ``families``."""
+    window = ser.training_window(ser.observation_series(hourly_observations(spark, tables_dir)))
+    return {family: publish(fc.fit_models(window, (family,)), job_dir(spark, tables_dir, f"models/{family}"), inputs)
+            for family in families}
 
 
 def forecast_training_run(spark: SparkSession, tables_dir: str,
                           families: tuple[str, ...] = fc.FAMILIES) -> DataFrame:
-    """Readings to observations to models, all written; returns the model table summary.
-
-    The observation table is replaced, not appended to, and the model table is
-    overwritten one family partition at a time, so reruns never duplicate rows.
-    """
-    obs_path = build_observations(spark, tables_dir)
-    window = ser.training_window(ser.observation_series(scan_table(spark, obs_path)))
-    path = models_path(spark, tables_dir)
-    write_table(fc.fit_models(window, tuple(families)), path, partition_by=["family"])
-    stored = fc.load_models(spark, path)
-    return stored.select("station_id", "measure", "family", "status", "n_obs", "last_ts")
+    """Readings to observations to models of ``families``, all stored; returns a summary of the models."""
+    models = _trained(spark, tables_dir, families, input_version(spark, tables_dir, READING_TABLES))
+    return reduce(DataFrame.unionByName, models.values()).select(
+        "station_id", "measure", "family", "status", "n_obs", "last_ts")
 
 
 def stored_models(spark: SparkSession, tables_dir: str, family: str | None = None) -> DataFrame:
-    """The stored model table, trained first unless it holds the wanted families.
-
-    An interrupted run leaves a folder without models, and a run of one family leaves
-    out the other; both are trained again.
-    """
-    path = models_path(spark, tables_dir)
-    wanted = (family,) if family else fc.FAMILIES
-    try:
-        missing = [f for f in wanted if fc.load_models(spark, path, f).isEmpty()]
-    except AnalysisException:
-        missing = list(fc.FAMILIES)
+    """The stored models of one family or both, trained first unless they belong to the present readings."""
+    inputs, wanted = input_version(spark, tables_dir, READING_TABLES), (family,) if family else fc.FAMILIES
+    paths = {f: latest_run(spark, job_dir(spark, tables_dir, f"models/{f}"), inputs) for f in wanted}
+    found = {f: fc.load_models(spark, path) for f, path in paths.items() if path}
+    missing = tuple(f for f in wanted if f not in found)
     if missing:
-        forecast_training_run(spark, tables_dir, tuple(missing))
-    return fc.load_models(spark, path, family)
+        found |= _trained(spark, tables_dir, missing, inputs)
+    return reduce(DataFrame.unionByName, found.values())
 
 
 def arima_forecast(spark: SparkSession, tables_dir: str, periods: int = 72) -> DataFrame:
@@ -98,7 +91,7 @@ def additive_forecast(spark: SparkSession, tables_dir: str, periods: int = 72) -
 
 def reloaded_model_forecast(spark: SparkSession, tables_dir: str, family: str = "arima",
                             periods: int = 72) -> DataFrame:
-    """Forecasts from the stored model table of one family, reading only its partition."""
+    """Forecasts from the stored model table of one family, refitting nothing."""
     return fc.forecast(stored_models(spark, tables_dir, family), family, periods)
 
 
@@ -121,15 +114,6 @@ def forecast_report(spark: SparkSession, tables_dir: str, version: str = "v1",
     return report_rows(stored_models(spark, tables_dir, family), family, hours)
 
 
-def stored_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The observation table the training run wrote, built first if missing."""
-    path = job_dir(spark, tables_dir, "hourly_observations")
-    try:
-        return scan_table(spark, path)
-    except AnalysisException:
-        return scan_table(spark, build_observations(spark, tables_dir))
-
-
 def backtest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecasts of the stored models paired with the observations they were trained beside."""
     models = stored_models(spark, tables_dir)

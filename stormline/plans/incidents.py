@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stormline.functions.expressions import normalise_category, parse_incident_time
 from stormline.session import job_dir
-from stormline.sources.tables import read_table, scan_csv_text, scan_table, write_table
+from stormline.sources.runs import publish
+from stormline.sources.tables import read_table, scan_csv_text
 
 
 def distinct_incidents(incidents: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def load_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_time_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed times, with invalid ones written to a quarantine table."""
     parsed = incident_time_parse(load_incidents(spark, tables_dir))
-    write_table(parsed.filter(~F.col("valid")), job_dir(spark, tables_dir, "incident_time_quarantine"))
+    publish(parsed.filter(~F.col("valid")), job_dir(spark, tables_dir, "incident_time_quarantine"))
     return parsed
 
 
@@ -170,12 +171,10 @@ def incident_report(spark: SparkSession, incidents: DataFrame, source: str) -> D
     busiest one-hour slot, read back from the tables written for ``source``.
     """
     parsed = incident_time_parse(incidents)
-    write_table(parsed.filter(~F.col("valid")), job_dir(spark, source, "incident_time_quarantine"))
-    counts_path = job_dir(spark, source, "incident_counts_by_category")
-    slots_path = job_dir(spark, source, "busiest_slots_by_category")
-    write_table(counts_by_category(incidents), counts_path)
-    write_table(busiest_slots_by_category(incidents, 1, 3), slots_path)
-    return incident_summary(scan_table(spark, counts_path), scan_table(spark, slots_path))
+    publish(parsed.filter(~F.col("valid")), job_dir(spark, source, "incident_time_quarantine"))
+    counts = publish(counts_by_category(incidents), job_dir(spark, source, "incident_counts_by_category"))
+    slots = publish(busiest_slots_by_category(incidents, 1, 3), job_dir(spark, source, "busiest_slots_by_category"))
+    return incident_summary(counts, slots)
 
 
 def incident_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ``tables_dir`` holds ``temperature_readings``, ``humidity_readings`` and
 ``weather_stations`` as Parquet.  Jobs that write tables put them under the
-session's shared folder (see :mod:`stormline.session`) and overwrite them, so a
-rerun after a stop leaves one copy of every row.
+session's shared folder (see :mod:`stormline.session`), each run in a folder of its
+own (see :mod:`stormline.sources.runs`).
 """
 
 from __future__ import annotations
@@ -13,30 +13,30 @@ from pyspark.sql import functions as F
 
 from stormline.plans import readings, series
 from stormline.session import job_dir
-from stormline.sources.tables import scan_table, write_table
+from stormline.sources.runs import input_version, latest_run, publish
+
+READING_TABLES = ["temperature_readings", "humidity_readings", "weather_stations"]
 
 
 def reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid readings with the first reason they fail, written to a quarantine table."""
     checked = readings.checked_readings(spark, tables_dir)
-    path = job_dir(spark, tables_dir, "reading_quarantine")
-    write_table(readings.quarantined_readings(checked), path)
-    return scan_table(spark, path)
+    return publish(readings.quarantined_readings(checked), job_dir(spark, tables_dir, "reading_quarantine"))
 
 
-def build_observations(spark: SparkSession, tables_dir: str) -> str:
-    """Write the quarantine and the hourly observation table; return the latter's path."""
+def hourly_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mean temperature and humidity per station, stored beside the quarantine of invalid readings."""
+    inputs = input_version(spark, tables_dir, READING_TABLES)
     checked = readings.checked_readings(spark, tables_dir)
-    write_table(readings.quarantined_readings(checked),
-                job_dir(spark, tables_dir, "reading_quarantine"))
-    path = job_dir(spark, tables_dir, "hourly_observations")
-    write_table(readings.hourly_observations(checked), path)
-    return path
+    publish(readings.quarantined_readings(checked), job_dir(spark, tables_dir, "reading_quarantine"), inputs)
+    return publish(readings.hourly_observations(checked), job_dir(spark, tables_dir, "hourly_observations"), inputs)
 
 
-def hourly_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly mean temperature and humidity per station, written and read back."""
-    return scan_table(spark, build_observations(spark, tables_dir))
+def stored_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hourly observation table of the present readings, built first if there is none."""
+    path = latest_run(spark, job_dir(spark, tables_dir, "hourly_observations"),
+                      input_version(spark, tables_dir, READING_TABLES))
+    return spark.read.parquet(path) if path else hourly_observations(spark, tables_dir)
 
 
 def observations_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

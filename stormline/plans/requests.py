@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from stormline.functions.expressions import hour_label
 from stormline.operators.series import hour_spine
 from stormline.session import job_dir
-from stormline.sources.tables import read_table, write_table
+from stormline.sources.runs import publish
+from stormline.sources.tables import read_table
 
 # The service's accepted tokens, as its routes spell them.
 VERSIONS = {"v1": "arima", "v2": "additive"}
@@ -62,7 +63,7 @@ def request_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated requests; rejected ones are written with their reason."""
     stations = read_table(spark, tables_dir, "weather_stations", ["station_id"])
     validated = validate_requests(load_requests(spark, tables_dir), stations)
-    write_table(validated.filter(~F.col("accepted")), job_dir(spark, tables_dir, "rejected_requests"))
+    publish(validated.filter(~F.col("accepted")), job_dir(spark, tables_dir, "rejected_requests"))
     return validated
 
 

@@ -16,7 +16,8 @@ from stormline.plans import forecast_jobs as fj
 from stormline.plans.forecast import FAMILIES
 from stormline.plans.requests import load_requests, validate_requests
 from stormline.session import job_dir
-from stormline.sources.tables import read_table, scan_table, write_table
+from stormline.sources.runs import publish
+from stormline.sources.tables import read_table
 
 LONGEST_HORIZON = 72
 
@@ -38,10 +39,11 @@ def serve_requests(validated: DataFrame, reports: DataFrame) -> DataFrame:
                          "temp", "hum")
 
 
-def unserved_requests(validated: DataFrame, reports: DataFrame) -> DataFrame:
-    """Accepted requests whose station has no forecasts in the requested family."""
+def unserved_requests(validated: DataFrame, models: DataFrame) -> DataFrame:
+    """Accepted requests whose station lacks a usable model of a measure in the requested family."""
     accepted = validated.filter(F.col("accepted"))
-    available = reports.select("station_id", "family").distinct()
+    available = (models.where(F.col("status").isin("ok", "constant")).groupBy("station_id", "family")
+                 .agg(F.count_distinct("measure").alias("_measures")).where("_measures = 2").drop("_measures"))
     return accepted.join(available, ["station_id", "family"], "left_anti")
 
 
@@ -64,11 +66,9 @@ def forecast_requests_served(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve the whole request log; accepted requests that cannot be served are written aside."""
     stations = read_table(spark, tables_dir, "weather_stations", ["station_id"])
     validated = validate_requests(load_requests(spark, tables_dir), stations)
-    reports = family_reports(fj.stored_models(spark, tables_dir))
-    write_table(unserved_requests(validated, reports), job_dir(spark, tables_dir, "unserved_requests"))
-    path = job_dir(spark, tables_dir, "served_requests")
-    write_table(serve_requests(validated, reports), path)
-    return scan_table(spark, path)
+    models = fj.stored_models(spark, tables_dir)
+    publish(unserved_requests(validated, models), job_dir(spark, tables_dir, "unserved_requests"))
+    return publish(serve_requests(validated, family_reports(models)), job_dir(spark, tables_dir, "served_requests"))
 
 
 def forecast_json(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stormline.session import job_dir
 from stormline.sources.archives import csv_records, typed
-from stormline.sources.tables import read_table, scan_table, write_table
+from stormline.sources.runs import publish
+from stormline.sources.tables import read_table
 
 LOG_SCHEMA = "station_id long, observed_at timestamp_ntz, temperature double, humidity double, remark string"
 
@@ -18,9 +19,8 @@ def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     Archives that can't be read are listed in the table ``unreadable_archives``.
     """
     archives = read_table(spark, tables_dir, "weather_archives", ["file_name", "content"])
-    path = job_dir(spark, tables_dir, "archive_records")
-    write_table(csv_records(archives.withColumnRenamed("file_name", "archive")), path)
-    records = scan_table(spark, path)
-    write_table(records.where(F.col("error").isNotNull()).select("archive", "error"),
-                job_dir(spark, tables_dir, "unreadable_archives"))
+    records = publish(csv_records(archives.withColumnRenamed("file_name", "archive")),
+                      job_dir(spark, tables_dir, "archive_records"))
+    publish(records.where(F.col("error").isNotNull()).select("archive", "error"),
+            job_dir(spark, tables_dir, "unreadable_archives"))
     return typed(records, LOG_SCHEMA)

@@ -18,13 +18,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormline.functions.expressions import keyed_uniform
@@ -32,7 +33,7 @@ from stormline.operators.metrics import accuracy_pct
 from stormline.operators.tables import round_labels
 from stormline.plans import classify as cl
 from stormline.session import ensure_checkpoint_dir, job_dir
-from stormline.sources.tables import write_table
+from stormline.sources.runs import input_version, latest_run, new_run, publish, record_run
 
 SEED = cl.SEED
 TUNE_SHARE = 0.7
@@ -96,11 +97,25 @@ def prepare_split(spark: SparkSession, tables_dir: str, seed: int = SEED) -> Spl
 
 
 def split_clean(clean: DataFrame, seed: int = SEED) -> Split:
-    """Balance, split 70/30 and assemble features; the hold-out is drawn from train."""
-    balanced = cl.balanced_samples(clean, seed)
-    split = cl.split_samples(balanced, seed=seed)
-    assembled = VectorAssembler(inputCols=cl.FEATURES, outputCol="features").transform(split)
-    # The balanced, split rows are computed once and reused for every subset below.
+    """Balance, then split 70/30 into training and test rows."""
+    return prepared(cl.split_samples(cl.balanced_samples(clean, seed), seed=seed), seed)
+
+
+def split_natural(clean: DataFrame, seed: int = SEED) -> Split:
+    """Split 70/30, then balance the training rows only; the test rows keep the real class ratio."""
+    rows = cl.split_samples(clean, seed=seed)
+    train = cl.balanced_samples(rows.where("split = 'train'"), seed)
+    return prepared(train.unionByName(rows.where("split = 'test'")), seed)
+
+
+def features() -> VectorAssembler:
+    return VectorAssembler(inputCols=cl.FEATURES, outputCol="features")
+
+
+def prepared(split: DataFrame, seed: int = SEED) -> Split:
+    """Assemble the features of rows marked ``train`` or ``test``; the hold-out is drawn from train."""
+    assembled = features().transform(split)
+    # The split rows are computed once and reused for every subset below.
     feats = assembled.select(cl.KEY, "features", F.col(cl.LABEL).cast("double").alias("label"),
                              "split").persist(StorageLevel.MEMORY_AND_DISK)
     counts = feats.groupBy("split").count().collect()
@@ -130,14 +145,16 @@ def partitions_for(rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> i
     return max(1, -(-rows // rows_per_partition))
 
 
-def score(model, df: DataFrame) -> DataFrame:
+def predict(model, df: DataFrame, *others: Column) -> DataFrame:
     """Raw class-1 score, class-1 probability and predicted class of each row."""
-    out = model.transform(df)
-    return out.select(cl.KEY,
-                      vector_to_array("rawPrediction")[1].alias("score"),
-                      vector_to_array("probability")[1].alias("probability"),
-                      F.col("prediction").cast("int").alias("prediction"),
-                      F.col("label").cast("int").alias("label"))
+    return model.transform(df).select(cl.KEY, vector_to_array("rawPrediction")[1].alias("score"),
+                                      vector_to_array("probability")[1].alias("probability"),
+                                      F.col("prediction").cast("int").alias("prediction"), *others)
+
+
+def score(model, df: DataFrame) -> DataFrame:
+    """Predictions beside the true class."""
+    return predict(model, df, F.col("label").cast("int").alias("label"))
 
 
 def _auc(scored: DataFrame) -> float | None:
@@ -257,7 +274,9 @@ EVALUATION_SCHEMA = ("preset string, best_params string, validation_auc double,
 
 def classification_experiment(spark: SparkSession, tables_dir: str,
                               preset: str = DEFAULT_PRESET) -> DataFrame:
-    return experiment(spark, cl.load_samples(spark, tables_dir), tables_dir, preset)
+    """The whole job on the stored table; the tuned model is saved for later predictions."""
+    return experiment(spark, cl.load_samples(spark, tables_dir), tables_dir, preset,
+                      input_version(spark, tables_dir, ["contact_samples"]))
 
 
 def classification_from_csv(spark: SparkSession, path: str, preset: str = DEFAULT_PRESET) -> DataFrame:
@@ -265,23 +284,73 @@ def classification_from_csv(spark: SparkSession, path: str, preset: str = DEFAUL
     return experiment(spark, cl.load_samples_csv(spark, path), path, preset)
 
 
-def experiment(spark: SparkSession, samples: DataFrame, source: str, preset: str) -> DataFrame:
-    """The whole job: counts before and after cleaning are written for ``source``, then one evaluation row."""
+def experiment(spark: SparkSession, samples: DataFrame, source: str, preset: str, inputs: str = "") -> DataFrame:
+    """The whole job: counts before and after cleaning are written for ``source``, then one evaluation row.
+
+    The tuned model is saved as made from the input version ``inputs``.
+    """
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; expected one of {sorted(PRESETS)}")
     clean = cl.clean_samples(samples).persist(StorageLevel.MEMORY_AND_DISK)
-    write_table(cl.class_counts(samples, clean), job_dir(spark, source, "class_counts"))
-    write_table(cl.balanced_class_counts(cl.balanced_samples(clean)),
-                job_dir(spark, source, "balanced_class_counts"))
+    publish(cl.class_counts(samples, clean), job_dir(spark, source, "class_counts"))
+    publish(cl.balanced_class_counts(cl.balanced_samples(clean)), job_dir(spark, source, "balanced_class_counts"))
     split = split_clean(clean)
     try:
-        row = evaluation_row(tune(spark, preset, split))
+        tuned = tune(spark, preset, split)
+        row = evaluation_row(tuned)
     finally:
         split.release()
         clean.unpersist()
+    folder = job_dir(spark, source, f"classifiers/{preset}")
+    path = new_run(folder)
+    PipelineModel([features(), tuned.model]).write().save(path)
+    record_run(spark, folder, path, inputs)
     return spark.createDataFrame([row], EVALUATION_SCHEMA)
 
 
+def saved_classifier(spark: SparkSession, tables_dir: str, preset: str = DEFAULT_PRESET) -> PipelineModel:
+    """The tuned model as saved; the job that tunes it runs first if the samples changed since."""
+    folder, inputs = job_dir(spark, tables_dir, f"classifiers/{preset}"), input_version(spark, tables_dir, ["contact_samples"])
+    if latest_run(spark, folder, inputs) is None:
+        classification_experiment(spark, tables_dir, preset)
+    return PipelineModel.load(latest_run(spark, folder, inputs))
+
+
+def unlabelled_predictions(spark: SparkSession, tables_dir: str, preset: str = DEFAULT_PRESET) -> DataFrame:
+    """Score and class of every sample without a class, by the saved model.
+
+    Samples that lack a feature after the cast of the text feature give no row.
+    """
+    samples = cl.load_samples(spark, tables_dir)
+    return predict(saved_classifier(spark, tables_dir, preset), cl.complete_samples(samples.where(F.col(cl.LABEL).isNull())))
+
+
+def confusion(scored: DataFrame) -> dict:
+    """Test rows by predicted and true class, and the rates that follow from them."""
+    def rows(prediction: int, label: int) -> Column:
+        return F.count_if((F.col("prediction") == prediction) & (F.col("label") == label))
+
+    def percent(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, F.round(100.0 * part / whole, 3))
+
+    tp, fp, tn, fn = rows(1, 1), rows(1, 0), rows(0, 0), rows(0, 1)
+    return scored.agg(tp.alias("tp"), fp.alias("fp"), tn.alias("tn"), fn.alias("fn"),
+                      percent(tp + tn, tp + fp + tn + fn).alias("accuracy_pct"), percent(tp, tp + fp).alias("precision_pct"),
+                      percent(tp, tp + fn).alias("recall_pct")).first().asDict()
+
+
+def natural_rate_evaluation(spark: SparkSession, tables_dir: str, preset: str = DEFAULT_PRESET) -> DataFrame:
+    """The tuned preset judged on test rows at the real class ratio, where its false alarms show."""
+    split = split_natural(cl.clean_samples_job(spark, tables_dir))
+    try:
+        scored = tune(spark, preset, split).scored_test
+        row = {"preset": preset, **confusion(scored), "auc": _auc(scored)}
+    finally:
+        split.release()
+    return spark.createDataFrame([row], "preset string, tp bigint, fp bigint, tn bigint, fn bigint, accuracy_pct double, "
+                                        "precision_pct double, recall_pct double, auc double")
+
+
 def preset_job(preset: str):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         return classification_experiment(spark, tables_dir, preset)
@@ -315,11 +384,9 @@ def scored_test_rows(spark: SparkSession, tables_dir: str, preset: str = DEFAULT
     split = prepare_split(spark, tables_dir)
     try:
         t = tune(spark, preset, split)
-        path = job_dir(spark, tables_dir, f"scored_test_rows_{preset}")
-        write_table(t.scored_test, path)
+        return publish(t.scored_test, job_dir(spark, tables_dir, f"scored_test_rows_{preset}"))
     finally:
         split.release()
-    return spark.read.parquet(path)
 
 
 def preset_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from stormline.functions.expressions import present, strip_ws
 from stormline.operators.tables import align_by_position
 from stormline.session import job_dir
 from stormline.sources.archives import archive_files, csv_records, typed
-from stormline.sources.tables import read_table, scan_table, table_path, with_file_order, write_csv, write_table
+from stormline.sources.runs import publish
+from stormline.sources.tables import read_table, table_path, with_file_order, write_csv
 
 HUMIDITY = "humidity_wide"
 TEMPERATURE = "temperature_wide"
@@ -125,9 +126,7 @@ def wide_observations_job(spark: SparkSession, tables_dir: str,
                           cities: Sequence[str] | None = None) -> DataFrame:
     """Combine the exports by datetime; write the table and a comma-separated copy."""
     hum, temp, chosen = _exports(spark, tables_dir, cities)
-    path = job_dir(spark, tables_dir, "wide_observations")
-    write_table(wide_observations(hum, temp, chosen), path)
-    out = scan_table(spark, path)
+    out = publish(wide_observations(hum, temp, chosen), job_dir(spark, tables_dir, "wide_observations"))
     write_csv(out, job_dir(spark, tables_dir, "wide_observations_csv"))
     return out
 

@@ -44,7 +44,6 @@ def test_regressions_on_sums_recover_an_arma_model():
     rows = np.arange(10, 1000)
     columns = np.column_stack([np.ones(len(rows)), *[x[rows - i] for i in range(4)], *[eps[rows - i] for i in (1, 2, 3)]])
     moments = columns.T @ columns
-    assert np.allclose(arima.moment_matrix(moments[np.triu_indices(8)], 8), moments)
     fits = {(f["p"], f["q"]): f for f in arima.candidates(moments, 0)}
     assert abs(fits[1, 1]["ar"][0] - 0.6) < 0.1 and abs(fits[1, 1]["ma"][0] - 0.3) < 0.1
     design = columns[:, [0, 2, 5]]
