@@ -62,19 +62,29 @@ def _trained(spark: SparkSession, tables_dir: str, families: tuple[str, ...], in
             for family in families}
 
 
+def _stored(spark: SparkSession, tables_dir: str, families: tuple[str, ...], inputs: str) -> dict[str, DataFrame]:
+    """The newest models of those ``families`` that were trained on the input version ``inputs``."""
+    paths = {f: latest_run(spark, job_dir(spark, tables_dir, f"models/{f}"), inputs) for f in families}
+    return {f: fc.load_models(spark, path) for f, path in paths.items() if path}
+
+
 def forecast_training_run(spark: SparkSession, tables_dir: str,
                           families: tuple[str, ...] = fc.FAMILIES) -> DataFrame:
-    """Readings to observations to models of ``families``, all stored; returns a summary of the models."""
-    models = _trained(spark, tables_dir, families, input_version(spark, tables_dir, READING_TABLES))
-    return reduce(DataFrame.unionByName, models.values()).select(
+    """Readings to observations to models of ``families``, all stored.
+
+    Returns a summary of all stored models of the present readings, those of a family
+    that this run left alone included.
+    """
+    inputs = input_version(spark, tables_dir, READING_TABLES)
+    _trained(spark, tables_dir, families, inputs)
+    return reduce(DataFrame.unionByName, _stored(spark, tables_dir, fc.FAMILIES, inputs).values()).select(
         "station_id", "measure", "family", "status", "n_obs", "last_ts")
 
 
 def stored_models(spark: SparkSession, tables_dir: str, family: str | None = None) -> DataFrame:
     """The stored models of one family or both, trained first unless they belong to the present readings."""
     inputs, wanted = input_version(spark, tables_dir, READING_TABLES), (family,) if family else fc.FAMILIES
-    paths = {f: latest_run(spark, job_dir(spark, tables_dir, f"models/{f}"), inputs) for f in wanted}
-    found = {f: fc.load_models(spark, path) for f, path in paths.items() if path}
+    found = _stored(spark, tables_dir, wanted, inputs)
     missing = tuple(f for f in wanted if f not in found)
     if missing:
         found |= _trained(spark, tables_dir, missing, inputs)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -98,3 +99,52 @@ def test_any_estimator_and_grid_can_be_tuned(spark, tuned):
                          grid, split, name="logistic")
     assert [c[1] for c in t.candidates] == grid
     assert t.scored_test.count() == split.n_test
+
+
+@pytest.fixture
+def two_candidates(monkeypatch):
+    """Every preset with the ends of its grid only, so that all of them can be fitted."""
+    monkeypatch.setattr(tuning, "PRESETS", {name: (kind, [(axis, [values[-1]]) for axis, values in axes[1:]] + [
+        (axes[0][0], [axes[0][1][0], axes[0][1][2]])]) for name, (kind, axes) in tuning.PRESETS.items()})
+
+
+def test_every_preset_ranks_test_rows(spark, two_candidates):
+    rows = {r.preset: r for r in tuning.preset_comparison(spark, tables("sf0.01")).collect()}
+    assert set(rows) == set(GRID_SIZES) and min(r.auc_rank for r in rows.values()) == 1
+    for preset, row in rows.items():
+        assert row.n_candidates == 2 and row.auc >= (0.65 if preset.startswith("tree") else 0.7)
+
+
+def test_saved_classifier_predicts_unlabelled_samples(spark, two_candidates, monkeypatch, tmp_path):
+    source = spark.read.parquet(f"{tables('odd')}/contact_samples.parquet")
+    source.unionByName(source.where("class IS NULL").limit(20)).write.parquet(f"{tmp_path}/contact_samples.parquet")
+    d = str(tmp_path)
+    report = tuning.classification_experiment(spark, d).collect()
+    assert len(report) == 1 and report[0].auc >= 0.7
+    monkeypatch.setattr(tuning, "tune", None)  # the saved model is enough
+    first = sorted(tuning.unlabelled_predictions(spark, d).collect())
+    other = spark.newSession()
+    other.conf.set("stormline.warehouse.dir", spark.conf.get("stormline.warehouse.dir"))
+    again = sorted(tuning.unlabelled_predictions(other, d).collect())
+    assert first == again and first
+    unlabelled = {r[cl.KEY]: r for r in source.where("class IS NULL").collect()}
+    whole = {key for key, r in unlabelled.items()
+             if all(r[c] is not None for c in cl.FEATURES) and re.fullmatch(r"\s*[+-]?\d{1,9}(\.\d*)?\s*", r[cl.TEXT_FEATURE])}
+    assert [r.sample_id for r in first] == sorted(whole)
+    assert all((r.probability > 0.5) == (r.prediction == 1) for r in first)
+
+
+def test_evaluation_at_the_real_class_ratio(spark, two_candidates):
+    d = tables("sf0.01")
+    row = tuning.natural_rate_evaluation(spark, d).first()
+    clean = cl.clean_samples(cl.load_samples(spark, d))
+    test = dict(cl.split_samples(clean).where("split = 'test'").groupBy(cl.LABEL).count().collect())
+    assert (row.tp + row.fn, row.fp + row.tn) == (test[1], test[0]) and row.auc >= 0.7
+    assert row.precision_pct == round(100 * row.tp / (row.tp + row.fp), 3)
+    assert row.recall_pct == round(100 * row.tp / (row.tp + row.fn), 3)
+
+
+def test_rates_without_rows_are_null(spark):
+    scored = spark.createDataFrame([(0, 0), (0, 0)], "prediction int, label int")
+    assert tuning.confusion(scored) == {"tp": 0, "fp": 0, "tn": 2, "fn": 0, "accuracy_pct": 100.0,
+                                        "precision_pct": None, "recall_pct": None}
