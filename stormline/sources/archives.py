@@ -38,11 +38,13 @@ def _records(name: str, content: bytes) -> Iterator[tuple]:
                     filled = (line for line in lines if line)
                     for position, line in enumerate(filled):
                         yield name, member, position, dict(zip(header, line)), None
-    except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, csv.Error) as problem:
+    except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, csv.Error,
+            RuntimeError, NotImplementedError) as problem:  # the last two: encrypted, or an unknown compression
         yield name, None, None, None, f"{type(problem).__name__}: {problem}"
 
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(2 ** 31 - 1)
     columns, rows = ["archive", "member", "row_idx", "fields", "error"], []
     for batch in batches:
         for name, content in zip(batch["archive"], batch["content"]):

@@ -14,12 +14,11 @@ Progress (offsets and deduplication state) lives in a checkpoint under the
 session's shared folder, so a restarted job resumes where it stopped.  Runs use
 ``availableNow``: process everything that has arrived, then stop.
 
-Deduplication state: incidents remember every id seen, because a copy may
-arrive at any distance and the log has no reliable time to bound it by.
-Readings and requests are the large inputs; their copies are exact, so they
-share ``received_at`` (``requested_at``), and they arrive in that order.  Their
-deduplication therefore keeps ids only within a watermark on that time, which
-bounds the state.
+The observation table differs in steps 2 and 3: each batch is merged into the stored
+table, of which only the days with new readings are written again.
+
+Deduplication remembers every id seen, because a copy may arrive at any distance from
+the first.
 """
 
 from __future__ import annotations
@@ -192,13 +191,47 @@ def request_validation_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Hourly observations -----------------------------------------------------------
 
-CONTRIBUTION_SCHEMA = ("station_id long, ts timestamp_ntz, sum_temp double, n_temp long, "
-                       "sum_hum double, n_hum long")
+SUMS = ["sum_temp", "n_temp", "sum_hum", "n_hum"]
+SUMS_SCHEMA = ("station_id long, ts timestamp_ntz, sum_temp double, n_temp long, sum_hum double, n_hum long, "
+               "merged_batch long, day date, slot int")
+
+
+def _stored_sums(spark: SparkSession, out_dir: str) -> DataFrame:
+    try:
+        return spark.read.schema(SUMS_SCHEMA).parquet(f"{out_dir}/sums")
+    except AnalysisException:  # nothing merged yet
+        return spark.createDataFrame([], SUMS_SCHEMA)
+
+
+def _newest(stored: DataFrame) -> DataFrame:
+    """The slot of each day that holds its newest sums."""
+    return stored.groupBy("day").agg(F.max_by("slot", "merged_batch").alias("slot"))
+
+
+def merge_sums(part: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Add a batch's sums and counts per station and hour to the stored ones.
+
+    Each day has two slots.  The new sums go to the one that does not hold the newest
+    older ones, so a batch that stops half-way and runs again starts from the same rows.
+    """
+    part = part.withColumn("day", F.to_date("ts")).persist()
+    stored = _stored_sums(part.sparkSession, out_dir).where(F.col("merged_batch") < batch_id)
+    touched = stored.join(part.select("day").distinct(), "day", "left_semi")
+    newest = _newest(touched)
+    columns = ["station_id", "ts", "day"]
+    merged = (touched.join(newest, ["day", "slot"]).select(*columns, *SUMS).unionByName(part.select(*columns, *SUMS))
+              .groupBy(*columns).agg(*[F.sum(c).alias(c) for c in SUMS]))
+    placed = merged.join(newest, "day", "left").select(
+        "station_id", "ts", *SUMS, F.lit(batch_id).cast("long").alias("merged_batch"), "day",
+        (1 - F.coalesce("slot", F.lit(1))).alias("slot"))
+    (placed.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "slot").parquet(f"{out_dir}/sums"))
+    part.unpersist()
 
 
 def observations_stream_run(temperature: DataFrame, humidity: DataFrame, stations: DataFrame,
                             out_dir: str) -> None:
-    """Merge arriving readings into per-(station, hour) sums and counts.
+    """Merge arriving readings into the stored sums and counts per station and hour.
 
     Invalid readings go to a quarantine as they arrive.  Late readings, by any
     delay, add to their own hour; resent copies are found by their id, so the state
@@ -210,7 +243,6 @@ def observations_stream_run(temperature: DataFrame, humidity: DataFrame, station
 
     both = distinct(temperature, "temp").unionByName(distinct(humidity, "hum"))
     checked = rd.with_reason(both, stations)
-    parts_path = f"{out_dir}/contributions"
     quarantine_path = f"{out_dir}/quarantine"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -224,22 +256,18 @@ def observations_stream_run(temperature: DataFrame, humidity: DataFrame, station
             F.count(F.when(is_t, F.lit(1))).alias("n_temp"),
             F.sum(F.when(is_h, F.col("value"))).alias("sum_hum"),
             F.count(F.when(is_h, F.lit(1))).alias("n_hum"))
-        _write_batch(part, parts_path, batch_id)
+        merge_sums(part, out_dir, batch_id)
         batch.unpersist()
 
     _run(checked.writeStream.foreachBatch(per_batch), f"{out_dir}/checkpoint")
 
 
 def observations_current(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The hourly observation table: every contribution merged by station and hour."""
-    parts = _read_parts(spark, f"{out_dir}/contributions", CONTRIBUTION_SCHEMA)
-    merged = parts.groupBy("station_id", "ts").agg(
-        F.sum("sum_temp").alias("sum_temp"), F.sum("n_temp").alias("n_temp"),
-        F.sum("sum_hum").alias("sum_hum"), F.sum("n_hum").alias("n_hum"))
-    return (merged.filter((F.col("n_temp") > 0) & (F.col("n_hum") > 0))
+    """The hourly observation table as of the last complete run."""
+    stored = _stored_sums(spark, out_dir)
+    return (stored.join(_newest(stored), ["day", "slot"]).filter((F.col("n_temp") > 0) & (F.col("n_hum") > 0))
             .select("station_id", "ts", (F.col("sum_temp") / F.col("n_temp")).alias("temp"),
-                    (F.col("sum_hum") / F.col("n_hum")).alias("hum"),
-                    F.col("n_temp").cast("bigint"), F.col("n_hum").cast("bigint")))
+                    (F.col("sum_hum") / F.col("n_hum")).alias("hum"), "n_temp", "n_hum"))
 
 
 def observations_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

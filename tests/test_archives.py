@@ -45,6 +45,25 @@ def test_own_headers_quoted_line_breaks_and_broken_archives(spark):
     assert [os.path.basename(r.archive) for r in failed] == ["c.zip"]
 
 
+def test_unreadable_archives_leave_the_others_alone(spark, tmp_path):
+    # Made-up archives: the headers of two are altered to say "encrypted" and "compressed by method 99".
+    with zipfile.ZipFile(tmp_path / "long.zip", "w") as zf:
+        zf.writestr("a.csv", f"n,remark\n1,{'x' * 300_000}\n2,after\n")
+    with zipfile.ZipFile(tmp_path / "plain.zip", "w") as zf:
+        zf.writestr("a.csv", "n,remark\n3,whole\n")
+    plain = (tmp_path / "plain.zip").read_bytes()
+    listed = plain.index(b"PK\x01\x02")
+    for name, local, central, value in (("encrypted", 6, 8, 1), ("method", 8, 10, 99)):
+        changed = bytearray(plain)
+        changed[local] = changed[listed + central] = value
+        (tmp_path / f"{name}.zip").write_bytes(changed)
+    records = csv_records(archive_files(spark, str(tmp_path))).collect()
+    assert sorted(r.fields["n"] for r in records if r.error is None) == ["1", "2", "3"]
+    assert max(len(r.fields["remark"]) for r in records if r.error is None) == 300_000
+    assert sorted((os.path.basename(r.archive), r.error.split(":")[0]) for r in records if r.error) == [
+        ("encrypted.zip", "RuntimeError"), ("method.zip", "NotImplementedError")]
+
+
 def test_station_logs_are_read_whole(spark):
     logs = archive_ingest(spark, tables("sf0.01")).cache()
     archives = spark.read.parquet(os.path.join(tables("sf0.01"), "weather_archives.parquet"))

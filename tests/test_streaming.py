@@ -1,6 +1,7 @@
 """Streams fed in chunks, stopped and restarted, end equal to the batch jobs."""
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -115,6 +116,27 @@ def test_observation_stream_matches_batch(spark):
     assert _same(quarantined, batch_q, ["measure", "reading_id", "reason"])
 
 
+def test_a_repeated_batch_is_merged_once(spark, tmp_path):
+    def part(*rows):
+        return spark.createDataFrame([(s, dt.datetime(2024, 1, d, 5), float(n), n, float(n), n) for s, d, n in rows],
+                                     "station_id long, ts timestamp_ntz, sum_temp double, n_temp long, sum_hum double, n_hum long")
+
+    def current():
+        return {(r.station_id, r.ts.day): r.n_temp for r in st.observations_current(spark, out).collect()}
+
+    out = str(tmp_path)
+    st.merge_sums(part((1, 1, 2), (1, 2, 3)), out, 0)
+    st.merge_sums(part((1, 1, 10), (2, 1, 1)), out, 1)
+    assert current() == {(1, 1): 12, (2, 1): 1, (1, 2): 3}
+    for _ in range(2):  # stopped after its sums were written, and run again
+        st.merge_sums(part((1, 1, 100), (1, 3, 7)), out, 2)
+        assert current() == {(1, 1): 112, (2, 1): 1, (1, 2): 3, (1, 3): 7}
+    st.merge_sums(part((1, 1, 1000)), out, 3)
+    assert current() == {(1, 1): 1112, (2, 1): 1, (1, 2): 3, (1, 3): 7}
+    slots = spark.read.parquet(f"{out}/sums").select("day", "slot").distinct().groupBy("day").count()
+    assert max(r["count"] for r in slots.collect()) == 2
+
+
 def test_registered_streams_read_the_tables(spark):
     d = tables("sf0.001")
     got = st.incident_counts_stream(spark, d)
