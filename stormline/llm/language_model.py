@@ -30,7 +30,7 @@ ENTRY_BITS = 12
 PROBES = 5
 #: A filter of at most this many bytes is broadcast.
 SENT_BYTES = 1 << 27
-#: Of a larger filter, pairs seen more than this often, and once in so many bytes of text, are broadcast.
+#: Exact levels of pairs seen more than this often, and once in so many bytes of text, are broadcast as well.
 OFTEN = 1_000
 OFTEN_TEXT = 1 << 22
 #: The end of a text counts as a word; no other word is empty.
@@ -127,16 +127,19 @@ class PairFilter:
         return found
 
 
-class OftenSeen:
-    """Levels of the most frequent pairs; -1 for all others, which have to be looked up."""
+class SentPairs:
+    """Exact levels of the most frequent pairs; for others those in the filter, or -1 if it was too large to send."""
 
-    def __init__(self, pairs: np.ndarray, levels: np.ndarray) -> None:
-        order = np.argsort(pairs)
+    def __init__(self, pairs: np.ndarray, levels: np.ndarray, others: PairFilter | None) -> None:
+        order, self.others = np.argsort(pairs), others
         self.pairs, self.known = np.r_[pairs[order], 0], np.r_[levels[order], -1]
 
     def levels(self, pairs: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.pairs[:-1], pairs)
-        return np.where(self.pairs[at] == pairs, self.known[at], -1)
+        found = np.where(self.pairs[at] == pairs, self.known[at], -1)
+        if self.others is not None:
+            found[found < 0] = self.others.levels(pairs[found < 0])
+        return found
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -292,11 +295,12 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: str, known_words
         for b in filters.toArrow().to_batches():
             for part, own in zip(b.column("part").to_pylist(), b.column("bits")):
                 bits[part] = np.frombuffer(own.as_buffer(), np.uint64)
-        held = PairFilter(bits)
+        others = PairFilter(bits)
         del bits
     else:
-        often = learnt.where("pair IS NOT NULL").select("pair", "level").toArrow()
-        held = OftenSeen(*(c.to_numpy() for c in often.columns))
+        others = None
+    often = learnt.where("pair IS NOT NULL").select("pair", "level").toArrow()
+    held = SentPairs(*(c.to_numpy() for c in often.columns), others)
     shared = spark.sparkContext.broadcast((held, codes, np.r_[np.log10(seen + 1.0), 0], np.r_[rest, 0],
                                            np.r_[variety, np.nan], np.r_[(seen + 1.0) / whole, np.nan]))
 

@@ -9,9 +9,10 @@ detections overlap, a detection that lies inside one of higher priority is dropp
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -133,20 +134,34 @@ def rules() -> list[Rule]:
     return named + [_rule(label, pattern, words, 2, 0.9) for label, pattern, words in SENTENCES]
 
 
+def _numbers(text: bytes, matches: Iterable[re.Match]) -> list[tuple[int, int]]:
+    """(first word, end word) of each match; the text has a space before every word."""
+    spans = [m.span() for m in matches]
+    if not spans:
+        return []
+    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+    return list(map(tuple, np.searchsorted(spaces, spans).tolist()))
+
+
 def detections(words: list[bytes], all_rules: list[Rule]) -> list[tuple[int, int, Rule]]:
-    """(first word, end word, rule) of every detection that no stronger one contains."""
+    """(first word, end word, rule) of every detection that no stronger one contains.
+
+    A detection is stronger by its priority, then by its length, then by its rule's place.
+    """
     present = set(words)
     text = b" " + b" ".join(words) + b" "
-    found = []
-    for rule in all_rules:
-        if not any(present.isdisjoint(k) for k in rule.keywords):
-            for m in rule.pattern.finditer(text):
-                first = text.count(b" ", 0, m.start())
-                found.append((first, first + m[0].count(b" "), rule))
-    kept: list[tuple[int, int, Rule]] = []
-    for one in sorted(found, key=lambda d: (-d[2].priority, d[0] - d[1], d[0])):
-        if not any(k[0] <= one[0] and one[1] <= k[1] for k in kept):
-            kept.append(one)
+    matches = [(m, rule) for rule in all_rules if not any(present.isdisjoint(k) for k in rule.keywords)
+               for m in rule.pattern.finditer(text)]
+    found = [(*span, rule) for span, (_, rule) in zip(_numbers(text, [m for m, _ in matches]), matches)]
+    found.sort(key=lambda d: (d[0], -d[1], -d[2].priority))
+    kept = []
+    for priority in sorted({d[2].priority for d in found}, reverse=True):
+        reached = -1  # the furthest end so far of a detection at least as strong that starts no later
+        for one in found:
+            if one[2].priority >= priority:
+                if one[2].priority == priority and one[1] > reached:
+                    kept.append(one)
+                reached = max(reached, one[1])
     return kept
 
 
@@ -174,7 +189,7 @@ def scan_licenses(docs: DataFrame, key: str, text: str) -> DataFrame:
                 if not any_keyword.isdisjoint(words):
                     joined = b" " + b" ".join(words) + b" "
                     for pattern, label in base:
-                        places = [joined.count(b" ", 0, m.start()) for m in pattern.finditer(joined)]
+                        places = [first for first, _ in _numbers(joined, pattern.finditer(joined))]
                         starts += places
                         base_labels |= {label} if places else set()
                     found = detections(words, all_rules)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import product
@@ -15,6 +16,8 @@ import corpus_pipeline
 from stormline.llm import (decontamination, language, language_model, licenses, mixing, personal_data, repeated_text,
                            simhash, training_order)
 
+from ..conftest import tables
+
 LONG = "one two three four five six seven eight nine ten eleven twelve "
 #: Made-up texts: copies, near copies, repeats, null, empty, very short, and not in Latin letters.
 TEXTS = [LONG * 30, LONG * 30, LONG * 29 + "thirteen " + LONG, "x" * 900, "ab" * 700, None, "", " \t\n", "word", "Ünï çödé " * 80,
@@ -153,6 +156,14 @@ def test_word_frequencies_and_held_out_gain(spark, docs):
     assert sum(r.score - r.base_score for r in scored if r.held_out) > 0
 
 
+def test_scores_do_not_depend_on_what_is_sent(spark, docs, monkeypatch):
+    monkeypatch.setattr(language_model, "OFTEN", 3)
+    rows = docs.selectExpr("doc_id", "text", "doc_id % 4 = 2 AS held")
+    sent, joined = ({r.doc_id: r.score for r in language_model.score_texts(rows, "doc_id", "text", "held", sent_bytes=b).collect()}
+                    for b in (1 << 27, 0))
+    assert sent.keys() == joined.keys() and all(math.isclose(sent[k], joined[k], rel_tol=1e-9) for k in sent)
+
+
 @pytest.mark.parametrize("bounds", [{}, {"known_words": 40}, {"known_words": 40, "sent_bytes": 0}])
 def test_every_word_pair_has_its_own_count(spark, bounds):
     chain = [f"w{i}" for i in range(6000)]
@@ -166,7 +177,8 @@ def test_every_word_pair_has_its_own_count(spark, bounds):
     for (a, _), n in pairs.items():
         after.setdefault(a, []).append(typical(n))
     whole = sum(words.values()) + len(words) + 1
-    for r in language_model.score_texts(rows, "k", "t", "h", **bounds).collect():
+    scored = language_model.score_texts(rows, "k", "t", "h", **bounds).collect()
+    for r in scored:
         tokens, want = ["", *texts[r.k].split(), ""], 0.0
         for a, b in zip(tokens, tokens[1:]):
             kinds = len(after[a])
@@ -259,6 +271,42 @@ def test_every_wording_of_a_licence_has_its_keywords():
     assert [d[2].label for d in found] == ["cc-by-4.0"]
 
 
+def _strongest(words, all_rules):
+    """Labelled spans by comparing every detection with every stronger one."""
+    text, found = b" " + b" ".join(words) + b" ", []
+    for rule in all_rules:
+        if all(k & set(words) for k in rule.keywords):
+            for m in rule.pattern.finditer(text):
+                first = text[:m.start()].count(b" ")
+                found.append((first, first + m[0].count(b" "), rule))
+    found.sort(key=lambda d: (-d[2].priority, d[0] - d[1], d[0]))
+    return {(a, b, r.label) for i, (a, b, r) in enumerate(found) if not any(x <= a and b <= y for x, y, _ in found[:i])}
+
+
+def test_overlapping_licence_notices():
+    draw, all_rules = random.Random(4), licenses.rules()
+    pieces = ("licensed under the terms of the|gnu|gnu general public license|version 3|or later|apache license|2 0|mit license|cc by|4 0|"
+              "spdx license identifier|bsd|license|the|lesser general public license|all rights reserved|plain words").split("|")
+    for n in (1, 5, 30, 200, 2000):
+        words = " ".join(draw.choices(pieces, k=n)).encode().split()
+        found = licenses.detections(words, all_rules)
+        assert {(a, b, r.label) for a, b, r in found} == _strongest(words, all_rules)
+
+
+def test_licence_phrases_equal_a_word_by_word_search(spark):
+    stored = spark.read.parquet(f"{tables('odd')}/documents.parquet")
+    rows = {r.doc_id: r for r in licenses.scan_licenses(stored, "doc_id", "text").collect()}
+    assert len(rows) == stored.count() and any(r.n_base > 1 for r in rows.values())
+    for key, text in pairs(stored):
+        words = ascii_words(text)
+        places = [(i, label) for phrase, label in licenses.BASE.items() for i in range(len(words))
+                  if words[i:i + phrase.count(" ") + 1] == phrase.split()]
+        starts, r = [i for i, _ in places], rows[key]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(starts), min(starts, default=None), max(starts, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in places}))
+        assert set(r.base_labels.split(",")) <= {*r.labels.split(","), ""}
+
+
 def test_licence_rows(spark):
     rows = spark.createDataFrame([(1, "A MIT License; the MIT license"), (2, None), (None, "CC BY")], "k long, t string")
     got = {r.k: tuple(r)[1:7] for r in licenses.scan_licenses(rows, "k", "t").collect()}
