@@ -1,6 +1,7 @@
 """Prepare a corpus for training: from raw documents to token records in training order.
 
-Every stage takes the documents that the one before it kept, as stored Parquet.
+Every stage takes the documents that the one before it kept, as stored Parquet, and
+returns their columns, whatever further ones there are.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,22 +16,29 @@ from stormline.session import shared_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are in none of the known languages, or hold no letters."""
+    """Drop documents that are in none of the declared languages, or hold no letters (null and empty ones too).
+
+    Documents without an id stay.
+    """
     model = language.text_model(docs, "doc_id", "text", "lang")
     found = language.identify(docs, "doc_id", "text", "lang", "source", model)
     return without(docs, found.where("language IS NULL"), "doc_id")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one row of every group of near duplicates: that of the smallest id, the first stored of several."""
-    placed = docs.withColumn("place", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
-    ranked = placed.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place").alias("rank"), "text")
+    """Keep one row of every group of near duplicates: that of the smallest id, the first stored of several.
+
+    Null and empty texts are one group, and rows without an id come last.
+    """
+    placed = docs.select(F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("place"),
+                         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    ranked = placed.select(F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "place").alias("rank"), "doc.text")
     groups = simhash.near_duplicates(ranked, "rank", "text", shingle_words=4, max_bits=4)
-    return without(placed, groups.where("rank.place != component_id.place").select("rank.place"), "place").drop("place")
+    return without(placed, groups.where("rank.place != component_id.place").select("rank.place"), "place").select("doc.*")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
+    """Drop documents that hold passages of benchmark items; null and empty texts hold none."""
     found = decontamination.contamination(docs, "doc_id", "text", table(spark, tables_dir, "benchmark"), "item_id", "text")
     return without(docs, found.where("contaminated"), "doc_id")
 

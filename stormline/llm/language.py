@@ -19,10 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ..session import ship_package
 from .common import settled, table
 
-#: Languages that are always known; others are once enough rows declare them.
-LANGUAGES = ("de", "en", "es", "fr")
-#: Rows that must declare another language for it to be learnt: fewer are often mistakes.
-LEAST_ROWS = 50
 #: Codes for no or several languages.
 NO_LANGUAGE = ("mis", "mul", "und", "zxx")
 #: Country suffixes of addresses and the language they suggest.
@@ -62,20 +58,20 @@ def _code(declared: str) -> Column:
 
 
 def text_model(docs: DataFrame, key: str, text: str, declared: str, training_rows: int = 20_000,
-               least_rows: int = LEAST_ROWS) -> TextModel:
-    """A model of ``LANGUAGES`` and of every other language that at least ``least_rows`` rows declare.
+               least_rows: int = 1) -> TextModel:
+    """A model of every language that at least ``least_rows`` rows declare.
 
     Learns from about ``training_rows`` rows, drawn by a hash of their key, as declared;
-    of a rare language, from about a twentieth as many if there are.
+    of a rare language, from about a twentieth as many if there are.  A language takes
+    128 KB, so raise ``least_rows`` where thousands of invented codes are declared.
     """
     ship_package(docs.sparkSession)
     codes = docs.where(_code(declared).rlike("^[a-z]{2,3}$")).groupBy(_code(declared).alias("code")).count()
-    found = {r["code"]: r["count"] for r in codes.where(F.col("code").isin(*LANGUAGES) | (F.col("count") >= least_rows)).collect()
-             if r["code"] not in NO_LANGUAGE}
-    languages = (*LANGUAGES, *sorted(found.keys() - {*LANGUAGES}))
+    found = {r["code"]: r["count"] for r in codes.where(F.col("count") >= least_rows).collect() if r["code"] not in NO_LANGUAGE}
+    languages = tuple(sorted(found))
     every = max(1, math.ceil(docs.count() / training_rows))
-    keep = F.create_map(*[F.lit(x) for code in languages
-                          for x in (code, min(every, max(1, found.get(code, 0) * 20 // training_rows)))])
+    keep = F.create_map(*[F.lit(x) for code, n in found.items() for x in (code, min(every, max(1, n * 20 // training_rows)))])
+    keep = keep if found else F.create_map(F.lit(""), F.lit(1))
     rows = docs.where(F.pmod(F.xxhash64(key), F.try_element_at(keep, _code(declared))) == 0)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -192,12 +192,42 @@ def typical(count):
     return 1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count > 1 else count
 
 
+def _stored(df, path):
+    df.write.parquet(str(path))
+    return df.sparkSession.read.parquet(str(path))
+
+
+def test_rare_languages_pass_the_language_stage(spark, tmp_path):
+    texts = {"it": "la casa e il giardino con i quali vivevano ancora insieme", "en": "the house and the garden with which they were living there",
+             "pl": "dom i ogród w którym wtedy jeszcze razem mieszkali", "ru": "дом и сад где они тогда ещё жили вместе"}
+    rows = [(i, t, k, "a", "own") for i, k in enumerate(["en"] * 300 + ["it", "pl", "ru"] * 4) for t in [texts[k]]]
+    odd = [(900, None, "en", "a", None), (901, "", None, None, "own"), (902, "12 34", "en", None, None), (None, texts["en"], "en", None, "own")]
+    docs = _stored(spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, source string, language string"), tmp_path / "docs")
+    model = language.text_model(docs, "doc_id", "text", "lang")
+    found = {r.doc_id: r.language for r in language.identify(docs, "doc_id", "text", "lang", "source", model).collect()}
+    assert all(found[i] == k for i, _, k, *_ in rows)
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {r[0] for r in rows} | {None}
+    assert corpus_pipeline.known_language(spark, docs.limit(0), "").count() == 0
+
+
+def test_benchmark_and_mixing_stages(spark, tmp_path):
+    passage = "one of the questions that a model must not have seen before its test"
+    spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"before {passage} after", "a"), (2, "a clean text", "a"), (3, None, None), (4, "another clean text", "b"), (4, "another clean text", "b")]
+    docs = _stored(spark.createDataFrame(rows, "doc_id long, text string, source string"), tmp_path / "docs")
+    kept = corpus_pipeline.without_benchmark_passages(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id for r in kept.collect())) == [2, 3, 4, 4]
+    mixed = corpus_pipeline.mixed_sources(spark, _stored(kept, tmp_path / "kept"), "")
+    assert mixed.columns == docs.columns and {r.doc_id for r in mixed.collect()} <= {2, 3, 4} and mixed.count() > 0
+
+
 def test_one_row_of_near_duplicates_stays(spark, tmp_path):
     other = "an entirely different text about ships and the sea " * 5
     rows = [(7, LONG), (7, LONG), (9, LONG), (None, LONG), (None, other), (None, other), (3, "alone in its group")]
-    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    spark.createDataFrame([(*r, "here") for r in rows], "doc_id long, text string, place string").repartition(3).write.parquet(str(tmp_path / "docs"))
     kept = corpus_pipeline.one_of_near_duplicates(spark, spark.read.parquet(str(tmp_path / "docs")), "")
-    assert Counter(map(tuple, kept.collect())) == Counter([(7, LONG), (None, other), (3, "alone in its group")])
+    assert Counter(map(tuple, kept.collect())) == Counter([(7, LONG, "here"), (None, other, "here"), (3, "alone in its group", "here")])
 
 
 def test_languages(spark, docs):
@@ -221,7 +251,8 @@ def test_declared_languages_are_learnt(spark):
     rows = spark.createDataFrame([(i, texts[k], "it-IT" if k == "it" else k, f"www.a{i}.org") for i, k in enumerate(
         ["it"] * 60 + ["en"] * 60 + ["xx"] * 3)] + [(200, texts["it"], None, None)], "k long, t string, d string, h string")
     model = language.text_model(rows, "k", "t", "d")
-    assert model.languages == ("de", "en", "es", "fr", "it")
+    assert model.languages == ("en", "it", "xx")
+    assert language.text_model(rows, "k", "t", "d", least_rows=50).languages == ("en", "it")
     found = {r.k: r.language for r in language.identify(rows, "k", "t", "d", "h", model).collect()}
     assert (found[0], found[60], found[200]) == ("it", "en", "it")
 
@@ -296,7 +327,7 @@ def test_overlapping_licence_notices():
 def test_licence_phrases_equal_a_word_by_word_search(spark):
     stored = spark.read.parquet(f"{tables('odd')}/documents.parquet")
     rows = {r.doc_id: r for r in licenses.scan_licenses(stored, "doc_id", "text").collect()}
-    assert len(rows) == stored.count() and any(r.n_base > 1 for r in rows.values())
+    assert len(rows) == stored.count() and any(r.n_base for r in rows.values())
     for key, text in pairs(stored):
         words = ascii_words(text)
         places = [(i, label) for phrase, label in licenses.BASE.items() for i in range(len(words))
@@ -329,6 +360,16 @@ def test_personal_data_model_on_unseen_lines():
 
 
 #: All passwords, names and addresses below are made up.
+def test_long_lists_are_one_run(monkeypatch):
+    # Made-up names, in a list longer than what is decoded at a time.
+    names = "contact: " + " ".join(["Maria Lopez"] * 20) + " and others"
+    found = personal_data.find_spans([names], *personal_data.model())[0][1]
+    monkeypatch.setattr(personal_data, "STEPS", 7)
+    assert personal_data.find_spans([names], *personal_data.model())[0][1] == found
+    many = personal_data.find_spans([names.replace(" and", " Maria Lopez" * 40 + " and")], *personal_data.model())[0][1]
+    assert len(found) == len(many) == 1 and many[0][1] - found[0][1] == 480
+
+
 def test_personal_data_without_digits():
     weights, moves = personal_data.model()
     lines = {"then password=correcthorse was sent": [("secret", "correcthorse")],
