@@ -36,3 +36,14 @@ def stuck(tmp_path_factory):
 def test_models_of_stuck_sensors_are_constant(spark, stuck):
     status = {(r.station_id, r.measure): r.status for r in forecast_jobs.arima_models(spark, stuck).collect()}
     assert status == {(s, m): "constant" if s in STUCK and m == "temp" else "ok" for s in (1, 2, 3) for m in ("temp", "hum")}
+
+
+#: Each job with the number of rows it gives for these tables.
+JOBS = [
+    (forecast_jobs.arima_forecast, 432),
+]
+
+
+@pytest.mark.parametrize("job,rows", JOBS, ids=[job.__name__ for job, _ in JOBS])
+def test_jobs_include_stuck_sensors(spark, stuck, job, rows):
+    assert job(spark, stuck).count() == rows
