@@ -41,6 +41,7 @@ def test_models_of_stuck_sensors_are_constant(spark, stuck):
 #: Each job with the number of rows it gives for these tables.
 JOBS = [
     (forecast_jobs.arima_forecast, 432),
+    (forecast_jobs.backtest_by_step, 288),
 ]
 
 
