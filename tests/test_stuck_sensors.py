@@ -42,6 +42,7 @@ def test_models_of_stuck_sensors_are_constant(spark, stuck):
 JOBS = [
     (forecast_jobs.arima_forecast, 432),
     (forecast_jobs.backtest_by_step, 288),
+    (forecast_jobs.family_comparison, 6),
 ]
 
 
