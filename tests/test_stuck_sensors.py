@@ -43,6 +43,7 @@ JOBS = [
     (forecast_jobs.arima_forecast, 432),
     (forecast_jobs.backtest_by_step, 288),
     (forecast_jobs.family_comparison, 6),
+    (forecast_jobs.forecast_backtest, 12),
 ]
 
 
