@@ -44,6 +44,7 @@ JOBS = [
     (forecast_jobs.backtest_by_step, 288),
     (forecast_jobs.family_comparison, 6),
     (forecast_jobs.forecast_backtest, 12),
+    (forecast_jobs.differencing_order, 6),
 ]
 
 
