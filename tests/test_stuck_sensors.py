@@ -8,7 +8,7 @@ import math
 import pandas as pd
 import pytest
 
-from stormline.plans import forecast_jobs
+from stormline.plans import forecast_jobs, served
 
 START, HOURS = dt.datetime(2024, 1, 1), 1500
 #: The means of 270.01 and 270.02 over many hours differ from them by rounding.
@@ -45,6 +45,7 @@ JOBS = [
     (forecast_jobs.family_comparison, 6),
     (forecast_jobs.forecast_backtest, 12),
     (forecast_jobs.differencing_order, 6),
+    (served.forecast_requests_served, 72),
 ]
 
 
