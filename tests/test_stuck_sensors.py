@@ -46,6 +46,7 @@ JOBS = [
     (forecast_jobs.forecast_backtest, 12),
     (forecast_jobs.differencing_order, 6),
     (served.forecast_requests_served, 72),
+    (served.forecast_json, 3),
 ]
 
 
