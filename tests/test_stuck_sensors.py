@@ -47,6 +47,7 @@ JOBS = [
     (forecast_jobs.differencing_order, 6),
     (served.forecast_requests_served, 72),
     (served.forecast_json, 3),
+    (forecast_jobs.forecast_report, 72),
 ]
 
 
