@@ -48,6 +48,7 @@ JOBS = [
     (served.forecast_requests_served, 72),
     (served.forecast_json, 3),
     (forecast_jobs.forecast_report, 72),
+    (forecast_jobs.forecast_training_run, 12),
 ]
 
 
