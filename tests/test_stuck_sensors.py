@@ -49,6 +49,7 @@ JOBS = [
     (served.forecast_json, 3),
     (forecast_jobs.forecast_report, 72),
     (forecast_jobs.forecast_training_run, 12),
+    (forecast_jobs.recent_window_forecast, 864),
 ]
 
 
