@@ -50,6 +50,7 @@ JOBS = [
     (forecast_jobs.forecast_report, 72),
     (forecast_jobs.forecast_training_run, 12),
     (forecast_jobs.recent_window_forecast, 864),
+    (forecast_jobs.reloaded_model_forecast, 432),
 ]
 
 
