@@ -8,7 +8,7 @@ import math
 import pandas as pd
 import pytest
 
-from stormline.plans import forecast_jobs, served
+from stormline.plans import backtests, forecast_jobs, served
 
 START, HOURS = dt.datetime(2024, 1, 1), 1500
 #: The means of 270.01 and 270.02 over many hours differ from them by rounding.
@@ -51,6 +51,7 @@ JOBS = [
     (forecast_jobs.forecast_training_run, 12),
     (forecast_jobs.recent_window_forecast, 864),
     (forecast_jobs.reloaded_model_forecast, 432),
+    (backtests.rolling_backtest, 36),
 ]
 
 
