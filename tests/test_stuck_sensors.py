@@ -52,6 +52,7 @@ JOBS = [
     (forecast_jobs.recent_window_forecast, 864),
     (forecast_jobs.reloaded_model_forecast, 432),
     (backtests.rolling_backtest, 36),
+    (forecast_jobs.station_forecast_error_map, 12),
 ]
 
 
