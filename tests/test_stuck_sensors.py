@@ -53,6 +53,7 @@ JOBS = [
     (forecast_jobs.reloaded_model_forecast, 432),
     (backtests.rolling_backtest, 36),
     (forecast_jobs.station_forecast_error_map, 12),
+    (backtests.selected_forecasts, 432),
 ]
 
 
