@@ -30,7 +30,7 @@ def test_interrupted_runs_are_never_read(spark, tmp_path):
 
 def test_models_follow_the_readings(spark, tmp_path, monkeypatch):
     for name in observation_jobs.READING_TABLES:
-        shutil.copy(f"{tables('sf0.001')}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{tables('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
     d = str(tmp_path)
     models = forecast_jobs.stored_models(spark, d, "arima")
     before = models.count()
