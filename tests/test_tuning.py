@@ -148,3 +148,15 @@ def test_rates_without_rows_are_null(spark):
     scored = spark.createDataFrame([(0, 0), (0, 0)], "prediction int, label int")
     assert tuning.confusion(scored) == {"tp": 0, "fp": 0, "tn": 2, "fn": 0, "accuracy_pct": 100.0,
                                         "precision_pct": None, "recall_pct": None}
+
+
+def test_shared_trees_score_like_their_own(spark, tuned):
+    split, _ = tuned
+    candidates = [{"maxDepth": depth, "maxBins": 20} for depth in (2, 5, 10, 30)]
+    shared = tuning.tune_grid(spark, lambda params: tuning.estimator("tree_deep", params), candidates, split)
+    own = [tuning._auc(tuning.score(tuning.estimator("tree_deep", params).fit(split.fit), split.validation)) for params in candidates]
+    assert [auc for _, _, auc in shared.candidates] == pytest.approx(own, abs=1e-12)
+
+
+def test_large_data_is_fitted_by_few_fits_at_once():
+    assert [tuning._fits_at_once(parts, 12, 8) for parts in (1, 6, 36, 200)] == [8, 6, 2, 2]
