@@ -5,20 +5,24 @@ unary: a pair of level q was added together with 1, 2, ..., q, and probing these
 turn until one is missing reads the level back.  It holds every pair of neighbouring
 words, in parts that are each as large as their pairs need.  A small filter is sent to
 every worker; of a larger one, each part meets the pairs that are looked up in it.
-Statistics of common words are broadcast, those of the long tail are joined.
+Statistics of common words are broadcast.  Those of the long tail are joined, once for
+each word of a few hundred texts.  Most pairs are of two common words, and travel as
+their ranks.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import ship_package
-from .common import row_hash, settled, table
+from .common import settled_small, table
 
 #: Words whose statistics are broadcast (2**18 words take 8 MB).
 KNOWN_WORDS = 1 << 18
@@ -35,7 +39,7 @@ OFTEN = 1_000
 OFTEN_TEXT = 1 << 22
 #: The end of a text counts as a word; no other word is empty.
 END = b""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 #: Pairs that a task counts before it passes them on.
 HELD_PAIRS = 1 << 21
 
@@ -167,35 +171,93 @@ def _learnt(**columns: np.ndarray | list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(size, t) for c, t in LEARNT.items()], list(LEARNT))
 
 
-def learn_pairs(texts: DataFrame, parts: int, often: int) -> DataFrame:
-    """Rows as in ``LEARNT`` from every pair of neighbouring words; a word may have several."""
+def common_words(texts: DataFrame, most: int) -> np.ndarray:
+    """Hashes of up to ``most`` words that are frequent in many texts, the commonest first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, held, size = Numbers({}), [], 0
+        seen: Counter[bytes] = Counter()
 
-        def counted() -> pa.RecordBatch:
-            before, pairs = (np.concatenate(x) for x in zip(*held))
-            pairs, first, n = np.unique(pairs.view(np.uint64), return_index=True, return_counts=True)
+        def repeated() -> pa.RecordBatch:
+            found = [(word_hash(w), n) for w, n in seen.most_common(most) if n > 1]
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in np.array(found, np.int64).reshape(-1, 2).T.copy()], ["word", "n"])
+
+        for b in batches:
+            for text in b.column(0):
+                seen.update((text.as_py() or "").encode().lower().split())
+                seen[END] += 1
+                if len(seen) > CACHED_WORDS:
+                    yield repeated()
+                    seen.clear()
+        yield repeated()
+
+    found = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return found.orderBy(F.desc("n"), "word").limit(most).select("word").toArrow().column(0).to_numpy()
+
+
+def packed(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of each number, the lowest bytes first: those above are alike and compress well."""
+    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def unpacked(data: pa.Buffer, width: int) -> np.ndarray:
+    low = np.frombuffer(data, np.uint8).reshape(width, -1)
+    values = np.zeros((low.shape[1], 8), np.uint8)
+    values[:, :width] = low.T
+    return values.view("<i8")[:, 0].astype(np.int64)
+
+
+def learn_pairs(texts: DataFrame, parts: int, often: int, common: np.ndarray) -> DataFrame:
+    """Rows as in ``LEARNT`` from every pair of neighbouring words; a word may have several.
+
+    Pairs of ``common`` words are sent to their part by rank, which takes a few bytes.
+    """
+    size_of = max(len(common), 1)
+    width = -(-(size_of * size_of).bit_length() // 8)
+    shared = texts.sparkSession.sparkContext.broadcast((common, {w: i for i, w in enumerate(common.tolist())}))
+    columns = {"part": pa.int64(), "words": pa.list_(pa.int64()), "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int64()),
+               "ranks": pa.binary(), "ranked": pa.binary()}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, lookup = shared.value
+        numbers, ranks, others, size = Numbers(lookup), [], [], 0
+
+        def sent(part: np.ndarray, **found: list | pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(part), *(pa.array(found[c], t) if c in found else pa.nulls(len(part), t) for c, t in [*columns.items()][1:])],
+                list(columns))
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            both, times = np.unique(np.concatenate(ranks), return_counts=True)
+            if len(both):
+                part = part_of(pair_hash(common[both // size_of], common[both % size_of]), parts)
+                order = np.argsort(part, kind="stable")
+                both, times, part = both[order], times[order], part[order]
+                runs = [*_runs(part)]
+                yield sent(part[[a for a, _ in runs]], ranks=[packed(np.diff(both[a:b], prepend=0), width) for a, b in runs],
+                           ranked=[packed(times[a:b], 4) for a, b in runs])
+            before, pairs = (np.concatenate(x) for x in zip(*others))
+            pairs, first, times = np.unique(pairs.view(np.uint64), return_index=True, return_counts=True)
             part = part_of(pairs, parts)
-            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
             offsets = pa.array(np.r_[starts, len(part)].astype(np.int32))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(part[starts]), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (before[first], pairs.view(np.int64), n))],
-                ["part", "words", "pairs", "times"])
+            yield sent(part[starts], **{c: pa.ListArray.from_arrays(offsets, pa.array(x)) for c, x in (
+                ("words", before[first]), ("pairs", pairs.view(np.int64)), ("times", times))})
 
         for b in batches:
             for _, words, sizes in numbers.texts(b, 0):
-                words = np.array(numbers.rare, np.int64)[-words - 1]
-                before = _previous(words, sizes, word_hash(END))
-                held.append((before, pair_hash(before, words)))
+                before = _previous(words, sizes, numbers[END])
+                code = np.r_[common, np.array(numbers.rare[::-1], np.int64)]  # rare words count from the end
+                known = (before >= 0) & (words >= 0)
+                ranks.append(before[known] * size_of + words[known])
+                others.append((code[before[~known]], pair_hash(code[before[~known]], code[words[~known]])))
                 size += len(words)
                 if size > HELD_PAIRS:
-                    yield counted()
-                    held, size = [], 0
-        if held:
-            yield counted()
+                    yield from counted()
+                    ranks, others, size = [], [], 0
+        if size:
+            yield from counted()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, rows, words, size = None, [], [], 0
+        common, part, rows, words, size = shared.value[0], None, [], [], 0
 
         def of_part() -> Iterator[pa.RecordBatch]:
             before, pairs, times = (np.concatenate(x) for x in zip(*rows))
@@ -222,20 +284,26 @@ def learn_pairs(texts: DataFrame, parts: int, often: int) -> DataFrame:
                         yield of_words()
                         words, size = [], 0
                 part = number
-                rows.append([b.column(c).slice(start, end - start).flatten().to_numpy() for c in ("words", "pairs", "times")])
+                own = b.slice(start, end - start)
+                rows.append([own.column(c).flatten().to_numpy() for c in ("words", "pairs", "times")])
+                ranked = [(np.cumsum(unpacked(x.as_buffer(), width)), unpacked(n.as_buffer(), 4))
+                          for x, n in zip(own.column("ranks"), own.column("ranked")) if x.is_valid]
+                if ranked:
+                    both, times = (np.concatenate(x) for x in zip(*ranked))
+                    before = common[both // size_of]
+                    rows.append([before, pair_hash(before, common[both % size_of]), times])
         if rows:
             yield from of_part()
             yield of_words()
 
-    dealt = texts.mapInArrow(count, "part long, words array<long>, pairs array<long>, times array<long>").repartition("part")
-    return dealt.sortWithinPartitions("part").mapInArrow(
-        learn, "part long, bits binary, word long, n long, followed double, variety long, pair long, level long")
+    dealt = texts.mapInArrow(count, "part long, words array<long>, pairs array<long>, times array<long>, ranks binary, ranked binary")
+    return settled_small(dealt.repartition("part").sortWithinPartitions("part"), learn,
+                         "part long, bits binary, word long, n long, followed double, variety long, pair long, level long")
 
 
 def looked_up(asked: DataFrame, filters: DataFrame, parts: int) -> DataFrame:
-    """The rows of ``asked`` whose ``pair`` is in the filter, with its typical ``count``."""
-    columns = [c for c in asked.columns if c != "count"]
-    kinds = ", ".join(f"{c} {asked.schema[c].dataType.simpleString()}" for c in columns)
+    """The rows of ``asked`` whose ``pair`` is in the filter, with its ``level``."""
+    columns, kinds = asked.columns, ", ".join(f"{c} {t}" for c, t in asked.dtypes)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held = None, None
@@ -249,13 +317,13 @@ def looked_up(asked: DataFrame, filters: DataFrame, parts: int) -> DataFrame:
                 if start < end and part == b.column("part")[start]:
                     levels[start:end] = held.levels(b.column("pair").slice(start, end - start).to_numpy())
             seen = pa.array(np.flatnonzero(levels))
-            yield pa.RecordBatch.from_arrays([*(b.column(c).take(seen) for c in columns), pa.array(count_at(levels[levels > 0]).astype(float))],
-                                             [*columns, "count"])
+            yield pa.RecordBatch.from_arrays([*(b.column(c).take(seen) for c in columns), pa.array(levels[levels > 0])],
+                                             [*columns, "level"])
 
     part = F.shiftright(F.shiftrightunsigned("pair", 32) * F.lit(parts).cast("long"), 32)
-    both = asked.drop("count").withColumn("part", part).unionByName(filters, allowMissingColumns=True)
+    both = asked.withColumn("part", part).unionByName(filters, allowMissingColumns=True)
     return (both.repartition("part").sortWithinPartitions("part", F.col("bits").isNull())
-            .mapInArrow(look, f"{kinds}, count double"))
+            .mapInArrow(look, f"{kinds}, level long"))
 
 
 def score_texts(docs: DataFrame, key: str, text: str, held_out: str, known_words: int = KNOWN_WORDS,
@@ -270,23 +338,24 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: str, known_words
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select(F.col(key).alias("key"), row_hash(key, text).alias("row"),
-                       F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.col(text).alias("text"))
 
     training = rows.where("NOT held_out").select("text")
     size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(LEAST_PARTS, size // PART_TEXT)
-    learnt = settled(learn_pairs(training, parts, max(OFTEN, size // OFTEN_TEXT)))
+    common = common_words(training, known_words)
+    learnt = learn_pairs(training, parts, max(OFTEN, size // OFTEN_TEXT), common)
     # Every word, the end included, comes before another as often as it occurs.
-    counts = settled(learnt.where("word IS NOT NULL").groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "followed", "variety")]))
+    counts = settled_small(learnt.where("word IS NOT NULL").groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "followed", "variety")]))
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
     whole = total + distinct + 1
     # Witten-Bell smoothing: the more kinds of followers, the more weight on word frequencies.
     counts = counts.select("word", "n", F.col("variety").cast("double").alias("variety"),
                            F.log10(F.col("variety") / (F.col("followed") + F.col("variety"))).alias("rest"))
-    known = counts.orderBy(F.desc("n"), "word").limit(known_words).toArrow()
-    codes, seen, variety, rest = (known.column(c).to_numpy() for c in ("word", "n", "variety", "rest"))
-    lookup = spark.sparkContext.broadcast({w: i for i, w in enumerate(codes.tolist())})
+    ranked = spark.createDataFrame(pa.table({"word": common, "rank": np.arange(len(common))}))
+    known = counts.join(F.broadcast(ranked), "word").toArrow().sort_by("rank")
+    statistics = spark.sparkContext.broadcast(tuple(known.column(c).to_numpy() for c in ("n", "variety", "rest")))
+    lookup = spark.sparkContext.broadcast({w: i for i, w in enumerate(common.tolist())})
 
     filters = learnt.where("bits IS NOT NULL").select("part", "bits")
     sent = (filters.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= sent_bytes
@@ -300,73 +369,82 @@ def score_texts(docs: DataFrame, key: str, text: str, held_out: str, known_words
     else:
         others = None
     often = learnt.where("pair IS NOT NULL").select("pair", "level").toArrow()
-    held = SentPairs(*(c.to_numpy() for c in often.columns), others)
-    shared = spark.sparkContext.broadcast((held, codes, np.r_[np.log10(seen + 1.0), 0], np.r_[rest, 0],
-                                           np.r_[variety, np.nan], np.r_[(seen + 1.0) / whole, np.nan]))
+    shared = spark.sparkContext.broadcast((SentPairs(*(c.to_numpy() for c in often.columns), others), common))
+
+    def gains(before: np.ndarray, words: np.ndarray, level: np.ndarray, n: np.ndarray, variety: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """What each word's log-probability gains over its frequency from the word before it."""
+        seen = (level > 0) & (variety[before] > 0) & (n[words] > 0)
+        likely = np.where(seen, variety[before] * (n[words] + 1.0) / whole, 1.0)
+        return rest[before] + np.where(seen, np.log10(1 + count_at(level) / likely), 0.0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, codes, logs, rest, variety, share = shared.value
-        numbers = Numbers(lookup.value)
+        (held, common), (n, variety, rest) = shared.value, statistics.value
+        numbers, logs = Numbers(lookup.value), np.r_[np.log10(n + 1.0), 0]
         for b in batches:
-            for at, words, sizes in numbers.texts(b, 3):
-                before = _previous(words, sizes, numbers[END])
+            for at, words, sizes in numbers.texts(b, 2):
+                before, text = _previous(words, sizes, numbers[END]), np.repeat(np.arange(len(sizes)), sizes)
                 # Words that are not known have negative numbers and count from the end.
-                code = np.r_[codes, np.array(numbers.rare[::-1], np.int64)]
-                pair, first, place = np.unique(pair_hash(code[before], code[words]), return_index=True, return_inverse=True)
-                level = held.levels(pair)
-                last = len(codes)
-                varied = variety[np.where(before[first] >= 0, before[first], last)]
-                shared_by = share[np.where(words[first] >= 0, words[first], last)]
-                typical = count_at(level).astype(float)
-                rare_pair = np.isnan(varied * shared_by)
-                gain = np.where(rare_pair | (level <= 0), 0.0, np.log10(1 + np.maximum(typical, 0) / (varied * shared_by)))[place]
-                own = np.where(words >= 0, words, last)
-                starts = np.cumsum(sizes) - sizes
-                rare = np.flatnonzero(words < 0)
-                unsettled = np.flatnonzero(((level < 0) | rare_pair & (level > 0))[place])
-                offsets, open_offsets = (np.r_[np.searchsorted(x, starts), len(x)].astype(np.int32) for x in (rare, unsettled))
-                of = place[unsettled]
-                asked = pa.StructArray.from_arrays(
-                    [pa.array(code[before[unsettled]]), pa.array(code[words[unsettled]]), pa.array(pair[of]), pa.array(typical[of]),
-                     pa.array(varied[of], from_pandas=True), pa.array(shared_by[of], from_pandas=True)],
-                    ["word", "next", "pair", "count", "variety", "share"])
-                sums = [np.add.reduceat(x, starts) for x in ((words >= 0).astype(np.int64), logs[own], rest[own] + gain)]
+                code = np.r_[common, np.array(numbers.rare[::-1], np.int64)]
+                pair, place = np.unique(pair_hash(code[before], code[words]), return_inverse=True)
+                found = held.levels(pair)
+                asked = np.flatnonzero(found < 0)
+                found[asked] = -1 - np.arange(len(asked))
+                level = found[place]
+                # The rest of the work on a word waits until it, the one before and their pair are all known.
+                waits = (before < 0) | (words < 0) | (level < 0)
+                rare = np.unique(np.r_[words[words < 0], before[before < 0]])
+                gain = np.zeros(len(words))
+                gain[~waits] = gains(before[~waits], words[~waits], level[~waits], n, variety, rest)
+                own = {"key": b.column(0).slice(at, len(sizes)), "held_out": b.column(1).slice(at, len(sizes)), "n_tokens": sizes,
+                       "n_seen": np.bincount(text, words >= 0).astype(np.int64),
+                       "own": np.bincount(text, logs[np.maximum(words, -1)]), "gain": np.bincount(text, gain),
+                       "waiting": np.bincount(text, waits).astype(np.int32), "level": level[waits].astype(np.int32),
+                       **{c: np.where(x < 0, -1 - np.searchsorted(rare, x), x).astype(np.int32) for c, x in (("before", before[waits]), ("word", words[waits]))},
+                       "rare": code[rare], "asked": pair[asked]}
                 yield pa.RecordBatch.from_arrays(
-                    [*b.slice(at, len(sizes)).columns[:3], pa.array(sizes), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(offsets, code[words[rare]]), pa.ListArray.from_arrays(open_offsets, asked)],
-                    ["key", "row", "held_out", "n_tokens", "n_seen", "own", "paired", "rare", "asked"])
-
-    scored = settled(rows.mapInArrow(score, f"key {rows.schema['key'].dataType.simpleString()}, row long, held_out boolean, "
-                                            "n_tokens long, n_seen long, own double, paired double, rare array<long>, asked array<struct<"
-                                            "word: long, next: long, pair: long, count: double, variety: double, share: double>>"))
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    asked = scored.select("row", F.inline("asked")).groupBy("row", "word", "next", "pair", "count", "variety", "share").agg(
-        F.count("*").alias("times"))
-    if not sent:
-        asked = settled(looked_up(asked.where("count < 0"), filters, parts).unionByName(asked.where("count > 0")))
-
-    def completed(asked: DataFrame, word: str, column: str, value: Column) -> DataFrame:
-        """Fill in what was not broadcast; common words take no part in the join."""
-        values = counts.select(F.col("word").alias(word), value.alias(column))
-        return asked.where(F.col(column).isNotNull()).unionByName(
-            asked.where(F.col(column).isNull()).drop(column).join(values, word))
-
-    asked = completed(completed(asked, "next", "share", (F.col("n") + 1) / F.lit(float(whole))), "word", "variety", F.col("variety"))
-    gains = asked.select("row", F.lit(0.0).alias("tail"), F.lit(0).cast("long").alias("n_tail"), (
-        F.col("times") * F.log10(1 + F.col("count") / (F.col("variety") * F.col("share")))).alias("gain"))
-    # Copies of a row have the same words; each copy needs them once.
-    copies = scored.groupBy("row").agg(F.count("*").alias("copies"))
-    tail = (rare.join(counts, "word")
-            .select("row", (F.col("times") * F.log10(F.col("n") + 1.0)).alias("tail"), F.col("times").alias("n_tail"),
-                    (F.col("times") * F.col("rest")).alias("gain"))
-            .unionByName(gains).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("tail", "n_tail", "gain")])
-            .join(copies, "row").select("row", *[(F.col(c) / F.col("copies")).alias(c) for c in ("tail", "n_tail", "gain")]))
-    base = F.col("own") + F.coalesce("tail", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(whole))
-    return scored.join(tail, "row", "left").select(
-        F.col("key").alias(key), "held_out", "n_tokens",
-        (F.col("n_seen") + F.coalesce(F.col("n_tail").cast("long"), F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("paired") + F.coalesce("gain", F.lit(0.0))).alias("score"))
+                    [pa.array([uuid.uuid4().int >> 65]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x))
+                                                           for x in own.values())], ["texts", *own])
+
+    kind = rows.schema["key"].dataType.simpleString()
+    scored = settled_small(rows, score, (
+        f"texts long, key array<{kind}>, held_out array<boolean>, n_tokens array<long>, n_seen array<long>, own array<double>, gain array<double>, "
+        "waiting array<int>, level array<int>, before array<int>, word array<int>, rare array<long>, asked array<long>"))
+    answers = (scored.select("texts", F.posexplode("rare").alias("place", "word")).join(counts, "word")
+               .groupBy("texts").agg(F.collect_list(F.struct("place", "n", "variety", "rest")).alias("words")))
+    both = scored.drop("rare", "asked").join(answers, "texts", "left")
+    if sent:
+        both = both.withColumn("pairs", F.lit(None).cast("array<struct<place: int, level: bigint>>"))
+    else:
+        levels = looked_up(scored.select("texts", F.posexplode("asked").alias("place", "pair")), filters, parts)
+        both = both.join(levels.groupBy("texts").agg(F.collect_list(F.struct("place", "level")).alias("pairs")), "texts", "left")
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = statistics.value
+        for b in batches:
+            for i in range(b.num_rows):
+                row = {c: b.column(c)[i].values for c in b.schema.names if c != "texts"}
+                sizes, level, before, word = (row[c].to_numpy() for c in ("n_tokens", "level", "before", "word"))
+                # Rare words count from the end again; those never seen in training keep zeros.
+                tail = np.zeros((3, -min(before.min(initial=0), word.min(initial=0))))
+                if row["words"] is not None:
+                    place, *values = (x.to_numpy() for x in row["words"].flatten())
+                    tail[:, -1 - place] = values
+                n, variety, rest = (np.r_[x, y] for x, y in zip(known, tail))
+                found = np.zeros(1 - level.min(initial=0), np.int64)
+                if row["pairs"] is not None:
+                    place, levels = (x.to_numpy() for x in row["pairs"].flatten())
+                    found[place] = levels
+                level = np.where(level < 0, found[np.maximum(-1 - level, 0)], level)
+                text = np.repeat(np.arange(len(sizes)), row["waiting"].to_numpy())
+                late = np.where(word < 0, n[word], 0) if len(word) else np.zeros(0)
+                seen, own, gain = (np.bincount(text, x, len(sizes)) for x in (late > 0, np.log10(late + 1), gains(before, word, level, n, variety, rest)))
+                base = row["own"].to_numpy() + own - sizes * np.log10(whole)
+                yield pa.RecordBatch.from_arrays(
+                    [row["key"], row["held_out"], row["n_tokens"], pa.array(row["n_seen"].to_numpy() + seen.astype(np.int64)),
+                     pa.array(np.full(len(sizes), total)), pa.array(base), pa.array(base + row["gain"].to_numpy() + gain)], names)
+
+    names = [key, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return both.mapInArrow(complete, f"`{key}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -15,6 +17,7 @@ import xxhash
 import corpus_pipeline
 from stormline.llm import (decontamination, language, language_model, licenses, mixing, personal_data, repeated_text,
                            simhash, training_order)
+from stormline.session import ensure_checkpoint_dir
 
 from ..conftest import tables
 
@@ -164,6 +167,16 @@ def test_scores_do_not_depend_on_what_is_sent(spark, docs, monkeypatch):
     assert sent.keys() == joined.keys() and all(math.isclose(sent[k], joined[k], rel_tol=1e-9) for k in sent)
 
 
+def test_scoring_keeps_less_than_the_texts(spark):
+    """Words outside the broadcast ones must not take many times their own bytes of disk."""
+    texts = [" ".join(f"word{(i * 7919 + k * k) % 20011}" for k in range(3000)) for i in range(150)]
+    rows = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "k long, t string, h boolean")
+    kept = Path(urlparse(ensure_checkpoint_dir(spark)).path)
+    before = sum(f.stat().st_size for f in kept.rglob("part-*"))
+    assert language_model.score_texts(rows, "k", "t", "h", known_words=100).count() == len(texts)
+    assert 0 < sum(f.stat().st_size for f in kept.rglob("part-*")) - before < 1.5 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("bounds", [{}, {"known_words": 40}, {"known_words": 40, "sent_bytes": 0}])
 def test_every_word_pair_has_its_own_count(spark, bounds):
     chain = [f"w{i}" for i in range(6000)]
