@@ -5,6 +5,7 @@ import re
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from stormline.operators.metrics import binary_auc
@@ -160,3 +161,23 @@ def test_shared_trees_score_like_their_own(spark, tuned):
 
 def test_large_data_is_fitted_by_few_fits_at_once():
     assert [tuning._fits_at_once(parts, 12, 8) for parts in (1, 6, 36, 200)] == [8, 6, 2, 2]
+
+
+def test_alike_samples_are_tuned_as_one_row(spark):
+    columns = [f"x{i}" for i in range(3)]
+    few = spark.range(600).select(*[F.expr(f"double(pmod(hash(id, {i}), 5))").alias(c) for i, c in enumerate(columns)], "id")
+    few = few.withColumn("label", F.expr("double(x0 + pmod(hash(id), 4) > 4)"))
+    rows = few.select(F.explode(F.sequence(F.lit(0), F.expr("id % 40"))).alias("copy"), "*")
+    rows = rows.select(F.expr("id * 100 + copy").alias(cl.KEY), *columns, "label")
+    features = VectorAssembler(inputCols=columns, outputCol="features").transform(rows).cache()
+    held = F.col(cl.KEY) % 3 == 0
+    split = tuning.Split(features, features, features.where(~held), features.where(held), features.count(), features.count())
+    for part in ("fit", "validation", "train"):
+        counted = split.counted(part)
+        assert counted.count() <= 250 and counted.agg(F.sum("weight")).first()[0] == getattr(split, part).count()
+    for preset, grown in (("tree_deep", "maxDepth"), ("boosted_deep", "maxIter")):
+        candidates = [{grown: 2, "maxBins": 10}, {grown: 4, "maxBins": 10}]
+        tuned = tuning.tune_grid(spark, lambda params: tuning.estimator(preset, params), candidates, split)
+        own = [tuning._auc(tuning.score(tuning.estimator(preset, params).fit(split.fit), split.validation)) for params in candidates]
+        assert [auc for _, _, auc in tuned.candidates] == pytest.approx(own, abs=1e-9)
+    split.release()
