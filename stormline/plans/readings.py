station_positional_pairs: count readings per day, without numbering them first

Symptom: The query shuffled several times the size of its input.
Evidence: To learn where each hour's numbers start, all readings were deduplicated, shuffled and sorted a second time. Most hours hold one reading, so the table of hourly counts was nearly as long as the readings and was shuffled twice and joined to them.
Fix: Number each measure's readings per station and day, and take the daily counts from the readings as they are, with only the columns that counting needs. The measure's name is no longer shuffled with every reading.
Effect: at 1 GB of input CPU 1053 -> 587 s, shuffle 5.84 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 906 -> 336 MB; at 6 GB of input CPU 4579 -> 2428 s, shuffle 35.93 -> 21.85 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 5.62 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 915 -> 609 s, shuffle 5.57 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 940 -> 336 MB.

@@ -10,7 +10,7 @@ Scale notes: the station registry is joined with Spark's size-checked automatic
 broadcast (or a sort-merge join with adaptive skew splitting beyond the
 threshold).  One station may hold a large share of all readings, so nothing is
 grouped by station alone: aggregations key on (station, hour) or finer, and the
-positional numbering of a station's readings is done per hour with per-hour
+positional numbering of a station's readings is done per day with per-day
 offsets instead of one window over the whole station.  Resent copies are
 dropped by a deduplication that aggregates partially in each map task, so a
 reading resent many times never piles up in one task.
@@ -174,32 +174,36 @@ def positional_index(rows: DataFrame, keys: list[str], order: list[str],
                      bucket: str, name: str = "row_idx") -> DataFrame:
     """0-based position of each row within ``keys`` in ``order``.
 
-    ``bucket`` must be a column that ``order`` sorts first (e.g. the hour of the
+    ``bucket`` must be a column that ``order`` sorts first (e.g. the day of the
     timestamp).  Rows are counted per (keys, bucket), the buckets' running offsets
     are computed on that small table, and each row is numbered inside its own
     bucket only, so a key holding a large share of the rows is still spread over
     many tasks.
     """
-    inner = Window.partitionBy(*keys, bucket).orderBy(*order)
-    local = rows.withColumn("_rn", F.row_number().over(inner))
-    counts = local.groupBy(*keys, bucket).agg(F.max("_rn").alias("_n"))
+    counts = rows.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(*keys).orderBy(bucket)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     offsets = counts.select(*keys, bucket, (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
-    numbered = local.join(offsets, [*keys, bucket])
+    inner = Window.partitionBy(*keys, bucket).orderBy(*order)
+    numbered = rows.withColumn("_rn", F.row_number().over(inner)).join(offsets, [*keys, bucket])
     return numbered.select(*rows.columns, (F.col("_offset") + F.col("_rn") - 1).alias(name))
 
 
 def station_positional_pairs(checked: DataFrame) -> DataFrame:
     """Pair each station's i-th valid temperature and i-th valid humidity reading."""
-    # Copies are dropped with map-side partial aggregation before any shuffle.
-    valid = valid_hourly_readings(checked).dropDuplicates(["measure", "reading_id"])
-    numbered = positional_index(valid, ["station_id", "measure"], ["observed_at", "reading_id"],
-                                "ts")
-    temp = numbered.filter(F.col("measure") == "temp").select(
-        "station_id", "row_idx", F.col("value").alias("temp"))
-    hum = numbered.filter(F.col("measure") == "hum").select(
-        "station_id", "row_idx", F.col("observed_at").alias("ts"), F.col("value").alias("hum"))
+    valid = valid_hourly_readings(checked)
+
+    def numbered(measure: str) -> DataFrame:
+        # Copies are dropped with map-side partial aggregation before any shuffle.
+        rows = (valid.filter(F.col("measure") == measure)
+                .select("reading_id", "station_id", "observed_at", "value")
+                .dropDuplicates(["reading_id"])
+                .withColumn("day", F.to_date("observed_at")))
+        return positional_index(rows, ["station_id"], ["observed_at", "reading_id"], "day")
+
+    temp = numbered("temp").select("station_id", "row_idx", F.col("value").alias("temp"))
+    hum = numbered("hum").select("station_id", "row_idx", F.col("observed_at").alias("ts"),
+                                 F.col("value").alias("hum"))
     return temp.join(hum, ["station_id", "row_idx"]).select(
         "station_id", "row_idx", "ts", "temp", "hum")
 

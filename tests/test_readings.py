@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from stormline.plans import observation_jobs as jobs
-from stormline.plans import reference_sql
+from stormline.plans import readings, reference_sql
 from tests.conftest import assert_same_rows, tables
 
 CASES = [
@@ -29,7 +31,6 @@ def test_matches_reference_sql(spark, name, job, sf):
 
 def test_quarantine_and_observations_partition_readings(spark):
     d = tables("odd")
-    from stormline.plans import readings
     checked = readings.checked_readings(spark, d)
     quarantined = checked.filter("reason is not null").select("measure", "reading_id").distinct()
     valid = checked.filter("reason is null").select("measure", "reading_id").distinct()
@@ -67,3 +68,27 @@ def test_positional_pairs_exact_across_many_partitions(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_positional_pairs_number_readings_once_per_measure(spark):
+    df = jobs.station_positional_pairs(spark, tables("sf0.001"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("row_number()") == 2
+
+
+def test_positional_pairs_across_days_and_copies(spark):
+    def at(day, hour, minute=0):
+        return dt.datetime(2024, 1, day, hour, minute)
+
+    # Made-up readings: late rows come first, some are sent twice, some lack a station, a time or a value.
+    rows = [("temp", 5, 1, at(2, 0), 283.0), ("temp", 9, 1, at(1, 23, 59), 282.0), ("temp", 7, 1, at(1, 23, 59), 281.0),
+            ("temp", 5, 1, at(2, 0), 283.0), ("temp", 1, 1, at(4, 3), 284.0), ("temp", 2, None, at(1, 0), 280.0),
+            ("temp", 3, 1, None, 280.0), ("temp", 4, 1, at(1, 0), None), ("temp", 6, 2, at(1, 0), 290.0),
+            ("hum", 5, 1, at(3, 1), 41.0), ("hum", 6, 1, at(3, 0), 40.0), ("hum", 7, 1, at(5, 0), 42.0),
+            ("hum", 7, 1, at(5, 0), 42.0), ("hum", 8, 1, at(1, 0), 101.0)]
+    sent = spark.createDataFrame([(*r, at(9, 0), "b1") for r in rows],
+                                 "measure string, reading_id long, station_id long, observed_at timestamp_ntz, "
+                                 "value double, received_at timestamp_ntz, batch string")
+    stations = spark.createDataFrame([(1,), (2,)], "station_id long")
+    pairs = readings.station_positional_pairs(readings.with_reason(sent, stations))
+    assert sorted(tuple(r) for r in pairs.collect()) == [
+        (1, 0, at(3, 0), 281.0, 40.0), (1, 1, at(3, 1), 282.0, 41.0), (1, 2, at(5, 0), 283.0, 42.0)]
