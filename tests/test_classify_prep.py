@@ -48,6 +48,30 @@ def test_auc_known_answer(spark):
     assert abs(out.auc - 7.5 / 9) < 1e-12
 
 
+def test_auc_does_not_depend_on_ranges(spark):
+    rows = [("a", float(i % 97), i % 3 == 0) for i in range(500)] + [("b", float(-i), i % 2 == 0) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, score double, hit boolean").withColumn("label", F.col("hit").cast("int"))
+    def brute(group):
+        pos, neg = ([s for g, s, hit in rows if g == group and hit is wanted] for wanted in (True, False))
+        return len(pos), len(neg), sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    for ranges in (None, 1, 7, 64):
+        got = {r.g: (r.n_pos, r.n_neg, r.auc) for r in binary_auc(df, "score", "label", ["g"], ranges=ranges).collect()}
+        assert got == {"a": brute("a"), "b": brute("b")}
+
+
+def test_auc_of_missing_keys_scores_and_labels(spark):
+    rows = [("a", None, 1), ("a", 1.0, 0), ("a", 2.0, 1), ("a", 2.0, None), (None, 1.0, 1), ("no score", None, 0),
+            ("no label", 1.0, None), ("one class", 1.0, 1), ("one class", 1.0, 1)]
+    df = spark.createDataFrame(rows, "g string, score double, label int")
+    got = {r.g: (r.n_pos, r.n_neg, r.auc) for r in binary_auc(df, "score", "label", ["g"]).collect()}
+    assert got == {"a": (2, 1, 0.5), "no label": (0, 0, None), "one class": (2, 0, None)}
+
+
+def test_feature_screen_reads_the_samples_once(spark):
+    plan = cl.feature_auc_screen_job(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1
+
+
 def test_undersample_edge_cases(spark):
     def run(sizes):
         rows = [Row(sample_id=i * 10 + c, label=c) for c, n in sizes.items() for i in range(n)]
